@@ -250,3 +250,103 @@ def export_year_totals(export: DataFrame) -> DataFrame:
 def export_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Year totals from the raw export: clean-up followed by lenient year totals."""
     return wide.sort_by_key(export_year_totals(tables.read_table(spark, folder, tables.EXPORT_LINES)), "year")
+
+
+# ------------------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables; they state each result
+# independently of the Spark plans above and are compared with them in the tests.
+
+_COUNT_CELLS_SQL = r"""
+WITH d AS (
+  SELECT line_id, file_name, line_no,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM count_lines WHERE NOT starts_with(line, 'JMÉNO,')
+), f AS (SELECT *, string_split(text, ',') AS fields FROM d),
+c AS (
+  SELECT line_id, file_name, line_no, text, fields[1] AS name, (1900 + k)::INTEGER AS year,
+         fields[k + 2] AS cell,
+         CASE WHEN regexp_full_match(trim(fields[k + 2], ' '), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(fields[k + 2], ' ') AS BIGINT) END AS count
+  FROM f, range(117) t(k)
+)
+"""
+
+LENIENT_YEAR_TOTALS_SQL = _COUNT_CELLS_SQL + "SELECT year, sum(count)::BIGINT AS total FROM c GROUP BY year ORDER BY year"
+
+SELECTED_YEAR_TOTALS_SQL = _COUNT_CELLS_SQL + "SELECT year, sum(count)::BIGINT AS total FROM c WHERE year IN (2016) GROUP BY year"
+
+PREFIX_YEAR_TOTALS_SQL = (
+    _COUNT_CELLS_SQL + "SELECT year, sum(count)::BIGINT AS total FROM c WHERE starts_with(text, 'MA') GROUP BY year"
+)
+
+NAME_YEAR_COUNTS_SQL = _COUNT_CELLS_SQL + "SELECT line_id, name, year, count FROM c"
+
+NAME_TOTALS_SQL = (
+    _COUNT_CELLS_SQL
+    + "SELECT name, sum(count)::BIGINT AS total, count(DISTINCT line_id)::BIGINT AS lines FROM c GROUP BY name"
+)
+
+FILE_YEAR_TOTALS_SQL = (
+    _COUNT_CELLS_SQL + "SELECT file_name, year, sum(count)::BIGINT AS total FROM c GROUP BY file_name, year"
+)
+
+INITIAL_YEAR_TOTALS_SQL = (
+    _COUNT_CELLS_SQL
+    + "SELECT substring(name, 1, 1) AS initial, year, sum(count)::BIGINT AS total FROM c WHERE name <> '' GROUP BY 1, 2"
+)
+
+BAD_COUNT_LINES_SQL = _COUNT_CELLS_SQL + r"""
+, per_line AS (
+  SELECT line_id, file_name, line_no, any_value(text) AS text, any_value(len(string_split(text, ','))) AS n_fields,
+         bool_or(cell IS NOT NULL AND count IS NULL) AS bad_cell
+  FROM c GROUP BY line_id, file_name, line_no
+)
+SELECT line_id, file_name, line_no,
+       CASE WHEN text = '' THEN 'empty' WHEN n_fields < 118 THEN 'short' WHEN bad_cell THEN 'bad_cell' END AS reason
+FROM per_line WHERE text = '' OR n_fields < 118 OR bad_cell
+"""
+
+_CSV_FIELDS_SQL = r"""list_transform(regexp_extract_all(',' || {text}, ',("(?:[^"]|"")*"|[^,]*)', 1),
+  lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END)"""
+
+HEADED_PREFIX_TOTAL_SQL = r"""
+WITH d AS (
+  SELECT CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM count_lines WHERE line_no <> 1
+), f AS (SELECT """ + _CSV_FIELDS_SQL.format(text="text") + r""" AS fields FROM d)
+SELECT 2016 AS year,
+       sum(CASE WHEN regexp_full_match(trim(fields[118], ' '), '[+-]?[0-9]+')
+                THEN TRY_CAST(trim(fields[118], ' ') AS BIGINT) END)::BIGINT AS total
+FROM f WHERE starts_with(fields[1], 'MA') HAVING count(*) > 0
+"""
+
+EXPORT_YEAR_TOTALS_SQL = r"""
+WITH d AS (
+  SELECT CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM export_lines
+), f AS (SELECT """ + _CSV_FIELDS_SQL.format(text="text") + r""" AS fields FROM d WHERE text <> ''),
+c AS (
+  SELECT (1900 + k)::INTEGER AS year,
+         CASE WHEN regexp_full_match(trim(fields[k + 4], ' '), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(fields[k + 4], ' ') AS BIGINT) END AS count
+  FROM f, range(117) t(k) WHERE fields[1] <> 'JMÉNO'
+)
+SELECT year, sum(count)::BIGINT AS total FROM c GROUP BY year ORDER BY year
+"""
+
+EXPORT_CLEANUP_SQL = r"""
+WITH d AS (
+  SELECT line_id, file_name, line_no,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM export_lines
+), f AS (SELECT line_id, file_name, line_no, """ + _CSV_FIELDS_SQL.format(text="text") + r""" AS fields FROM d WHERE text <> ''),
+k AS (
+  SELECT line_id, file_name, line_no,
+         CASE WHEN len(fields) >= 5 THEN list_concat(fields[1:1], fields[4:len(fields) - 2]) ELSE fields[1:1] END AS kept
+  FROM f
+)
+SELECT line_id, file_name, line_no,
+       array_to_string(list_transform(kept, lambda x: CASE WHEN regexp_matches(x, '[,"\r\n]')
+                                                     THEN '"' || replace(x, '"', '""') || '"' ELSE x END), ',') AS line
+FROM k
+"""

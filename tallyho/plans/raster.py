@@ -143,3 +143,134 @@ def render_latency(spark: SparkSession, folder: str) -> DataFrame:
         "completed_at",
         (F.unix_micros("completed_at") - F.unix_micros("requested_at")).alias("latency_us"),
     )
+
+
+# ------------------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables, compared with the plans in tests.
+# The escape loop is a recursive CTE keyed on the pixel, so only each pixel's latest
+# step is kept.
+
+VALID_REQUESTS_SQL = r"""
+SELECT * FROM render_requests
+WHERE width >= 1 AND height >= 1 AND max_iterations >= 1
+  AND zoom IS NOT NULL AND isfinite(zoom) AND zoom > 0
+  AND offset_x IS NOT NULL AND isfinite(offset_x) AND offset_y IS NOT NULL AND isfinite(offset_y)
+"""
+
+REQUEST_CHECKS_SQL = r"""
+SELECT work_id, reason IS NULL AS valid, reason FROM (
+  SELECT work_id,
+    CASE WHEN width < 1 THEN 'width' WHEN height < 1 THEN 'height' WHEN max_iterations < 1 THEN 'max_iterations'
+         WHEN zoom IS NULL OR NOT isfinite(zoom) OR zoom <= 0 THEN 'zoom'
+         WHEN offset_x IS NULL OR NOT isfinite(offset_x) OR offset_y IS NULL OR NOT isfinite(offset_y) THEN 'offset'
+    END AS reason
+  FROM render_requests)
+"""
+
+PLANE_POINTS_SQL = r"""
+WITH v AS (""" + VALID_REQUESTS_SQL + r""")
+SELECT work_id, x::INTEGER AS x, y::INTEGER AS y,
+       (x - width::DOUBLE / 2.0) * 4.0 / (width * zoom) + offset_x AS cx,
+       (y - height::DOUBLE / 2.0) * 4.0 / (height * zoom) + offset_y AS cy
+FROM v, range(width) xs(x), range(height) ys(y)
+"""
+
+_ORBIT_SQL = r"""
+WITH RECURSIVE pts AS (
+  SELECT p.work_id, p.x, p.y, p.cx, p.cy, v.max_iterations AS cap
+  FROM (""" + PLANE_POINTS_SQL + r""") p JOIN (""" + VALID_REQUESTS_SQL + r""") v USING (work_id)
+), orbit(work_id, x, y, cx, cy, cap, a, b, n) USING KEY (work_id, x, y) AS (
+  SELECT work_id, x, y, cx, cy, cap, 0::DOUBLE, 0::DOUBLE, 0 FROM pts
+  UNION
+  SELECT work_id, x, y, cx, cy, cap, a * a - b * b + cx, 2.0 * a * b + cy, n + 1
+  FROM orbit WHERE a * a + b * b < 4 AND n < cap
+), px AS (
+  SELECT work_id, x, y, n::INTEGER AS iterations, cap,
+         (CASE WHEN n = cap THEN 0 ELSE 255 - (n * 255) // cap END)::INTEGER AS grey
+  FROM orbit
+)
+"""
+
+RENDERED_PIXELS_SQL = _ORBIT_SQL + "SELECT work_id, x, y, iterations, grey FROM px"
+
+RENDER_SUMMARY_SQL = _ORBIT_SQL + r"""
+SELECT work_id, count(*)::BIGINT AS pixels, sum(iterations)::BIGINT AS total_iterations,
+       count(*) FILTER (WHERE iterations = cap)::BIGINT AS at_cap
+FROM px GROUP BY work_id
+"""
+
+ITERATION_HISTOGRAM_SQL = _ORBIT_SQL + (
+    "SELECT work_id, iterations, count(*)::BIGINT AS pixels FROM px GROUP BY work_id, iterations"
+)
+
+SCANLINE_ARRAYS_SQL = _ORBIT_SQL + r"""
+SELECT work_id, y, any_value(w.width) AS width, list(iterations ORDER BY x) AS pixels
+FROM px JOIN render_requests w USING (work_id) GROUP BY work_id, y
+"""
+
+ITERATION_FRAMES_SQL = _ORBIT_SQL + r"""
+SELECT work_id, any_value(w.width) AS width, any_value(w.height) AS height, list(iterations ORDER BY y, x) AS pixels
+FROM px JOIN render_requests w USING (work_id) GROUP BY work_id
+"""
+
+GREY_FRAMES_SQL = _ORBIT_SQL + r"""
+SELECT work_id, any_value(w.width) AS width, any_value(w.height) AS height, list(grey ORDER BY y, x) AS grey
+FROM px JOIN render_requests w USING (work_id) GROUP BY work_id
+"""
+
+_RECEIVED_ROWS_SQL = r"""
+WITH v AS (""" + VALID_REQUESTS_SQL + r"""),
+r AS (
+  SELECT s.*, v.width AS req_width, v.height AS req_height, v.max_iterations AS cap, v.requested_at,
+         (s.y >= 0 AND s.y < v.height AND len(s.pixels) = v.width) AS usable
+  FROM scanline_results s JOIN v USING (work_id)
+), chosen AS (
+  SELECT work_id, y, any_value(req_width) AS width, any_value(req_height) AS height, any_value(cap) AS cap,
+         any_value(requested_at) AS requested_at, arg_min(pixels, received_at) AS pixels,
+         min(received_at) AS received_at, count(*) AS copies
+  FROM r WHERE usable GROUP BY work_id, y
+), frames AS (
+  SELECT work_id, any_value(width) AS width, any_value(height) AS height, any_value(cap) AS cap,
+         any_value(requested_at) AS requested_at, count(*) AS rows_received,
+         flatten(list(pixels ORDER BY y)) AS pixels, max(received_at) AS completed_at
+  FROM chosen GROUP BY work_id
+)
+"""
+
+COMPLETE_FRAMES_SQL = _RECEIVED_ROWS_SQL + (
+    "SELECT work_id, width, height, pixels, completed_at FROM frames WHERE rows_received = height"
+)
+
+COMPLETE_GREY_FRAMES_SQL = _RECEIVED_ROWS_SQL + r"""
+SELECT work_id, width, height,
+       list_transform(pixels, lambda n: (CASE WHEN n = cap THEN 0 ELSE 255 - floor(n * 255 / cap) END)::INTEGER) AS grey
+FROM frames WHERE rows_received = height
+"""
+
+RENDER_LATENCY_SQL = _RECEIVED_ROWS_SQL + r"""
+SELECT work_id, requested_at, completed_at, (epoch_us(completed_at) - epoch_us(requested_at))::BIGINT AS latency_us
+FROM frames WHERE rows_received = height
+"""
+
+FRAME_STATUS_SQL = r"""
+WITH v AS (""" + VALID_REQUESTS_SQL + r"""),
+r AS (
+  SELECT s.work_id, s.y, (s.y >= 0 AND s.y < v.height AND len(s.pixels) = v.width) AS usable
+  FROM scanline_results s JOIN v USING (work_id)
+), agg AS (
+  SELECT work_id, count(DISTINCT y) FILTER (WHERE usable) AS rows_received,
+         count(*) FILTER (WHERE usable) - count(DISTINCT y) FILTER (WHERE usable) AS duplicates,
+         count(*) FILTER (WHERE NOT usable) AS bad_rows
+  FROM r GROUP BY work_id
+)
+SELECT v.work_id, v.height, coalesce(rows_received, 0)::BIGINT AS rows_received,
+       (v.height - coalesce(rows_received, 0))::BIGINT AS rows_missing,
+       coalesce(duplicates, 0)::BIGINT AS duplicates, coalesce(bad_rows, 0)::BIGINT AS bad_rows,
+       v.height = coalesce(rows_received, 0) AS complete
+FROM v LEFT JOIN agg USING (work_id)
+"""
+
+ORPHAN_SCANLINES_SQL = r"""
+SELECT work_id, y, received_at, worker FROM scanline_results
+WHERE work_id NOT IN (SELECT work_id FROM render_requests)
+"""

@@ -71,3 +71,45 @@ def initial_counts_by_arrival_hour(spark: SparkSession, folder: str) -> DataFram
 def initial_counts_distinct_files(spark: SparkSession, folder: str) -> DataFrame:
     """Initial counts where a file delivered more than once counts once (latest delivery)."""
     return initial_counts_of(ops.latest_delivery(_text_lines(spark, folder)))
+
+
+# ------------------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables, compared with the plans in tests.
+
+_TOKENS_SQL = r"""
+WITH tok AS (
+  SELECT line_id, file_name, dir, line_no, arrived_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token
+  FROM text_lines
+)
+"""
+
+TOKEN_POSITIONS_SQL = r"""
+SELECT line_id, (generate_subscripts(t, 1))::INTEGER AS position, unnest(t) AS token
+FROM (SELECT line_id, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM text_lines)
+"""
+
+INITIAL_COUNTS_SQL = _TOKENS_SQL + "SELECT substring(token, 1, 1) AS initial, count(*)::BIGINT AS total FROM tok GROUP BY 1"
+
+WORD_COUNTS_SQL = _TOKENS_SQL + "SELECT token AS word, count(*)::BIGINT AS total FROM tok GROUP BY 1"
+
+INITIAL_COUNTS_PER_FILE_SQL = (
+    _TOKENS_SQL + "SELECT file_name, substring(token, 1, 1) AS initial, count(*)::BIGINT AS total FROM tok GROUP BY 1, 2"
+)
+
+INITIAL_COUNTS_BY_DIR_SQL = (
+    _TOKENS_SQL + "SELECT dir, substring(token, 1, 1) AS initial, count(*)::BIGINT AS total FROM tok GROUP BY 1, 2"
+)
+
+INITIAL_COUNTS_BY_ARRIVAL_HOUR_SQL = _TOKENS_SQL + r"""
+SELECT strftime(timezone('UTC', arrived_at), '%Y-%m-%d--%H') AS bucket, substring(token, 1, 1) AS initial,
+       count(*)::BIGINT AS total
+FROM tok GROUP BY 1, 2
+"""
+
+LATEST_DELIVERY_INITIAL_COUNTS_SQL = r"""
+WITH latest AS (
+  SELECT line FROM text_lines
+  QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY arrived_at DESC, line_id DESC) = 1
+), tok AS (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM latest)
+SELECT substring(token, 1, 1) AS initial, count(*)::BIGINT AS total FROM tok GROUP BY 1
+"""
