@@ -14,10 +14,12 @@ from tallyho.sources import tables
 def tokenize(lines: DataFrame, column: str = "line", keep: Sequence[str] = (), positions: bool = False) -> DataFrame:
     """One row per token occurrence: ``keep`` columns, [``position`` (1-based)], ``token``.
 
-    The scan is spread over all cores first when it has few partitions: tokenizing is the
-    costly step, and a table stored in a few row groups is otherwise read by a few tasks.
+    A batch scan is spread over all cores first when it has few partitions: tokenizing is
+    the costly step, and a table stored in a few row groups is otherwise read by a few
+    tasks. A stream is left as its file source splits it.
     """
-    spread = tables.spread(lines.select(*keep, column))
+    selected = lines.select(*keep, column)
+    spread = selected if lines.isStreaming else tables.spread(selected)
     arr = T.tokens(F.col(column))
     if positions:
         return spread.select(*keep, F.posexplode(arr).alias("position", "token")).withColumn(

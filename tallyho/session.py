@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +31,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that must cut lineage or keep streaming state write below this folder, never to a
-    machine-local temporary folder. The setting is read from the session; a session that
-    has none (a test, a notebook) must set it before calling a job that needs it.
+    machine-local temporary folder. The setting is read from the session. Only a local-mode
+    session without the setting (a test, a notebook) gets a fresh local folder, which is
+    then recorded in the session; on a cluster a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tallyho-checkpoints-"))
     return root.rstrip("/")
 
 
