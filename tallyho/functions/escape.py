@@ -57,6 +57,57 @@ def escape_counts(cx: np.ndarray, cy: np.ndarray, cap: np.ndarray) -> np.ndarray
     return out
 
 
+def plane_axis(index: np.ndarray, size: np.ndarray, zoom: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """``(index - size/2.0) * 4.0 / (size * zoom) + offset`` in IEEE doubles, in this order
+    (the same operations as the Spark column expression, hence the same points)."""
+    size = size.astype(np.float64)
+    return (index.astype(np.float64) - size / 2.0) * 4.0 / (size * zoom) + offset
+
+
+PIXELS_PER_CHUNK = 500_000
+
+
+def scanline_counts(rows: pd.DataFrame) -> list[np.ndarray]:
+    """Iteration counts of whole image rows: one int32 array of length ``width`` per row.
+
+    ``rows`` has ``y, width, height, max_iterations, zoom, offset_x, offset_y``. The rows'
+    pixels are computed together, in chunks of about ``PIXELS_PER_CHUNK`` pixels.
+    """
+    widths = rows["width"].to_numpy(dtype=np.int64)
+    out: list[np.ndarray] = []
+    start = 0
+    while start < len(rows):
+        stop = start + 1
+        budget = widths[start]
+        while stop < len(rows) and budget + widths[stop] <= PIXELS_PER_CHUNK:
+            budget += widths[stop]
+            stop += 1
+        part = rows.iloc[start:stop]
+        w = widths[start:stop]
+        reps = lambda col: np.repeat(part[col].to_numpy(), w)
+        x = np.concatenate([np.arange(n) for n in w]) if len(w) > 1 else np.arange(w[0])
+        cx = plane_axis(x, reps("width"), reps("zoom"), reps("offset_x"))
+        cy = plane_axis(reps("y"), reps("height"), reps("zoom"), reps("offset_y"))
+        counts = escape_counts(cx, cy, reps("max_iterations"))
+        out.extend(np.split(counts, np.cumsum(w)[:-1]))
+        start = stop
+    return out
+
+
+VIEW_PARAMETERS = ["zoom", "offset_x", "offset_y"]
+
+
+def render_rows(batches):
+    """``mapInPandas`` body: image rows in; the same rows, without the view parameters
+    (zoom and offsets), with their ``pixels`` out. Other columns pass through."""
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        out = pdf.drop(columns=VIEW_PARAMETERS)
+        out["pixels"] = scanline_counts(pdf)
+        yield out
+
+
 @F.pandas_udf(T.IntegerType())
 def escape_time_udf(cx: pd.Series, cy: pd.Series, cap: pd.Series) -> pd.Series:
     """Pandas UDF over ``(cx, cy, cap)`` columns; the cap may differ from row to row."""

@@ -14,9 +14,10 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyho.functions import raster as R
-from tallyho.functions.escape import escape_time_udf
+from tallyho.functions.escape import escape_time_udf, render_rows
 
 REQUEST_COLUMNS = ("work_id", "width", "height", "max_iterations", "zoom", "offset_x", "offset_y")
 PIXELS_PER_PARTITION = 200_000
@@ -59,7 +60,7 @@ def scanline_grid(requests: DataFrame, partitions: int | None = None) -> DataFra
     The explicit partition count keeps adaptive execution from merging these tiny rows
     into one task: a row's size says nothing of its cost.
     """
-    valid = valid_requests(requests)
+    valid = requests.filter(_problem(requests).isNull())
     n = partitions or partitions_for(valid)
     rows = valid.withColumn("y", F.explode(F.sequence(F.lit(0), F.col("height") - 1)))
     return rows.repartition(n, "work_id", "y")
@@ -89,24 +90,31 @@ def shade(pixels: DataFrame, n: str = "iterations", cap: str = "max_iterations")
     return pixels.withColumn("grey", R.grey_level(F.col(n), F.col(cap)))
 
 
+def render_scanlines(requests: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Iteration counts of every image row of every valid request, as one array per row:
+    ``keep…, work_id, width, height, max_iterations, y, pixels``.
+
+    Each task renders its image rows together in NumPy (see ``escape.scanline_counts``);
+    no aggregation is needed to pack a row, as the row is the unit of work.
+    """
+    grid = scanline_grid(requests.select(*keep, *REQUEST_COLUMNS), partitions)
+    rows = grid.select(*keep, *REQUEST_COLUMNS, F.col("y").cast("int").alias("y"))
+    fields = [f for f in rows.schema.fields if f.name not in ("zoom", "offset_x", "offset_y")]
+    schema = T.StructType(fields + [T.StructField("pixels", T.ArrayType(T.IntegerType()))])
+    return rows.mapInPandas(render_rows, schema)
+
+
 def render_pixels(requests: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every pixel of every valid request with its iteration count and grey level."""
-    rendered = shade(escape_time(pixel_grid(requests, partitions)))
-    return rendered.select(
-        "work_id", F.col("x").cast("int"), F.col("y").cast("int"), "iterations", "grey", "width", "height", "max_iterations"
-    )
-
+    rows = render_scanlines(requests, partitions)
+    pixels = rows.select("work_id", "y", "width", "height", "max_iterations", F.posexplode("pixels").alias("x", "iterations"))
+    return shade(pixels).select("work_id", F.col("x").cast("int"), "y", "iterations", "grey", "width", "height", "max_iterations")
 
-def assemble_scanlines(pixels: DataFrame, value: str = "iterations") -> DataFrame:
-    """Pack pixels into one array per image row, in ``x`` order.
 
-    Pixels arrive hash-partitioned on ``(work_id, y)``, so this grouping needs no further
-    exchange; each group is one image row (``width`` values).
-    """
-    grouped = pixels.groupBy("work_id", "y").agg(
-        F.first("width").alias("width"), F.sort_array(F.collect_list(F.struct("x", value))).alias("px")
-    )
-    return grouped.select("work_id", "y", "width", F.transform("px", lambda p: p[value]).alias("pixels"))
+def shade_scanlines(rows: DataFrame) -> DataFrame:
+    """Replace each row's iteration counts by grey levels."""
+    cap = F.col("max_iterations")
+    return rows.withColumn("pixels", F.transform("pixels", lambda n: R.grey_level(n, cap)))
 
 
 def assemble_frames(scanlines: DataFrame, column: str = "pixels") -> DataFrame:
@@ -116,6 +124,9 @@ def assemble_frames(scanlines: DataFrame, column: str = "pixels") -> DataFrame:
     keep very large images as scanline or pixel tables instead.
     """
     grouped = scanlines.groupBy("work_id").agg(
-        F.first("width").alias("width"), F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_list(F.struct("y", column))).alias("r")
+        F.first("width").alias("width"),
+        F.first("height").alias("height"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sort_array(F.collect_list(F.struct("y", column))).alias("r"),
     )
-    return grouped.select("work_id", "width", "rows", F.flatten(F.transform("r", lambda r: r[column])).alias(column))
+    return grouped.select("work_id", "width", "height", "rows", F.flatten(F.transform("r", lambda r: r[column])).alias(column))

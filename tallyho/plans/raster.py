@@ -41,19 +41,17 @@ def render(spark: SparkSession, folder: str) -> DataFrame:
     return raster.render_pixels(_requests(spark, folder)).select("work_id", "x", "y", "iterations", "grey")
 
 
-def render_scanlines_of(requests: DataFrame) -> DataFrame:
-    return raster.assemble_scanlines(raster.render_pixels(requests))
-
-
 def render_scanlines(spark: SparkSession, folder: str) -> DataFrame:
     """One array of iteration counts per valid request and image row."""
-    return render_scanlines_of(_requests(spark, folder)).select("work_id", "y", "width", "pixels")
+    return raster.render_scanlines(_requests(spark, folder)).select("work_id", "y", "width", "pixels")
 
 
-def render_frames_of(requests: DataFrame, value: str = "iterations") -> DataFrame:
-    frames = raster.assemble_frames(raster.assemble_scanlines(raster.render_pixels(requests), value))
-    heights = raster.valid_requests(requests).select("work_id", "height")
-    return frames.join(heights, "work_id").select("work_id", "width", "height", "pixels")
+def render_frames_of(requests: DataFrame, grey: bool = False) -> DataFrame:
+    """One row-major frame per valid request, of iteration counts or grey levels."""
+    rows = raster.render_scanlines(requests)
+    if grey:
+        rows = raster.shade_scanlines(rows)
+    return raster.assemble_frames(rows).select("work_id", "width", "height", "pixels")
 
 
 def render_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,22 +61,27 @@ def render_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_grey_frames(spark: SparkSession, folder: str) -> DataFrame:
     """One row-major frame of grey levels per valid request (the served image)."""
-    return render_frames_of(_requests(spark, folder), "grey").withColumnRenamed("pixels", "grey")
+    return render_frames_of(_requests(spark, folder), grey=True).withColumnRenamed("pixels", "grey")
 
 
 def render_png(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid request's grey frame encoded as a PNG file: ``work_id, png``."""
-    frames = render_frames_of(_requests(spark, folder), "grey")
+    frames = render_frames_of(_requests(spark, folder), grey=True)
     return frames.select("work_id", png.grey_png_udf("width", "height", "pixels").alias("png"))
 
 
 def render_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid request: pixels, total iterations and pixels that reached the cap."""
-    px = raster.render_pixels(_requests(spark, folder))
-    return px.groupBy("work_id").agg(
-        F.count(F.lit(1)).alias("pixels"),
-        F.sum(F.col("iterations").cast("bigint")).alias("total_iterations"),
-        F.count(F.when(F.col("iterations") == F.col("max_iterations"), 1)).alias("at_cap"),
+    rows = raster.render_scanlines(_requests(spark, folder))
+    cap = F.col("max_iterations")
+    per_row = rows.select(
+        "work_id",
+        F.size("pixels").cast("bigint").alias("n"),
+        F.aggregate("pixels", F.lit(0).cast("bigint"), lambda acc, v: acc + v).alias("it"),
+        F.size(F.filter("pixels", lambda v: v == cap)).cast("bigint").alias("cap_n"),
+    )
+    return per_row.groupBy("work_id").agg(
+        F.sum("n").alias("pixels"), F.sum("it").alias("total_iterations"), F.sum("cap_n").alias("at_cap")
     )
 
 
@@ -104,8 +107,9 @@ def default_view_requests(requests: DataFrame) -> DataFrame:
 def render_default_view(spark: SparkSession, folder: str) -> DataFrame:
     """The default view rendered once, with the number of requests asking for it."""
     view = default_view_requests(_requests(spark, folder))
-    pixels = raster.shade(raster.escape_time(raster.pixel_grid(view, partitions=spark.sparkContext.defaultParallelism * 2)))
-    return pixels.select(F.col("x").cast("int"), F.col("y").cast("int"), "iterations", "grey", "requests")
+    rows = raster.render_scanlines(view, partitions=spark.sparkContext.defaultParallelism * 2, keep=("requests",))
+    pixels = raster.shade(rows.select("requests", "y", "max_iterations", F.posexplode("pixels").alias("x", "iterations")))
+    return pixels.select(F.col("x").cast("int"), "y", "iterations", "grey", "requests")
 
 
 # ------------------------------------------------------------------ received image rows
