@@ -271,6 +271,27 @@ c AS (
 )
 """
 
+STRICT_YEAR_TOTALS_SQL = _COUNT_CELLS_SQL + r"""
+SELECT year, (CASE WHEN (SELECT count(*) FROM c WHERE count IS NULL) > 0 THEN error('malformed count line')
+                   ELSE sum(count) END)::BIGINT AS total
+FROM c GROUP BY year ORDER BY year
+"""
+
+STRICT_PREFIX_LINES_TOTAL_SQL = r"""
+WITH d AS (
+  SELECT CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM count_lines WHERE NOT starts_with(line, 'JMÉNO,') AND starts_with(line, 'MA')
+), f AS (SELECT string_split(text, ',') AS fields FROM d),
+c AS (
+  SELECT len(list_filter(fields[2:118], lambda x: NOT coalesce(regexp_full_match(trim(x, ' '), '[+-]?[0-9]+')
+                                                   AND TRY_CAST(trim(x, ' ') AS BIGINT) IS NOT NULL, false))) AS bad,
+         CASE WHEN regexp_full_match(trim(fields[118], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(fields[118], ' ') AS BIGINT) END AS v
+  FROM f
+)
+SELECT 2016 AS year, (CASE WHEN max(bad) > 0 THEN error('malformed count line') ELSE sum(v) END)::BIGINT AS total
+FROM c HAVING count(*) > 0
+"""
+
 LENIENT_YEAR_TOTALS_SQL = _COUNT_CELLS_SQL + "SELECT year, sum(count)::BIGINT AS total FROM c GROUP BY year ORDER BY year"
 
 SELECTED_YEAR_TOTALS_SQL = _COUNT_CELLS_SQL + "SELECT year, sum(count)::BIGINT AS total FROM c WHERE year IN (2016) GROUP BY year"

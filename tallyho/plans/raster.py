@@ -245,6 +245,10 @@ COMPLETE_FRAMES_SQL = _RECEIVED_ROWS_SQL + (
     "SELECT work_id, width, height, pixels, completed_at FROM frames WHERE rows_received = height"
 )
 
+COMPLETE_STREAM_FRAMES_SQL = _RECEIVED_ROWS_SQL + (
+    "SELECT work_id, width, height, pixels FROM frames WHERE rows_received = height"
+)
+
 COMPLETE_GREY_FRAMES_SQL = _RECEIVED_ROWS_SQL + r"""
 SELECT work_id, width, height,
        list_transform(pixels, lambda n: (CASE WHEN n = cap THEN 0 ELSE 255 - floor(n * 255 / cap) END)::INTEGER) AS grey

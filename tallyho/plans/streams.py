@@ -100,3 +100,21 @@ def word_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     return hh.frequent(hh.summarize(tokens))
 
 
+
+
+# ------------------------------------------------------------------------- reference SQL
+# DuckDB statements for the final results, compared with the streams in tests.
+
+_TOKEN_COUNTS_SQL = r"""
+WITH tok AS (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM text_lines)
+"""
+
+PER_TOKEN_INITIAL_UPDATES_SQL = _TOKEN_COUNTS_SQL + r"""
+SELECT initial, unnest(range(1, n + 1))::BIGINT AS total
+FROM (SELECT substring(token, 1, 1) AS initial, count(*) AS n FROM tok GROUP BY 1)
+"""
+
+PER_TOKEN_WORD_UPDATES_SQL = _TOKEN_COUNTS_SQL + r"""
+SELECT word, unnest(range(1, n + 1))::BIGINT AS total
+FROM (SELECT token AS word, count(*) AS n FROM tok GROUP BY 1)
+"""

@@ -2,7 +2,8 @@
 
 Rows are joined with the static table of requests (only valid requests, only usable rows)
 and grouped by ``work_id`` into a stateful operator. Its state per request is the rows
-received so far; when the last missing row arrives the frame is emitted once and the state
+received so far (within a micro-batch the earliest receipt of a row wins, across batches the
+first one seen); when the last missing row arrives the frame is emitted once and the state
 shrinks to a marker, so later copies of its rows emit nothing. State is kept in Spark's
 state store and checkpointed with the stream, so a restart neither loses rows of incomplete
 frames nor emits a frame twice. A request's state is at most one frame.
@@ -51,6 +52,7 @@ def _collect_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     width = height = None
     for pdf in batches:
         width, height = int(pdf["req_width"].iloc[0]), int(pdf["req_height"].iloc[0])
+        pdf = pdf.sort_values("received_at", kind="stable")
         for y, px in zip(pdf["y"], pdf["pixels"]):
             have.setdefault(int(y), [int(v) for v in px])
     if height is not None and len(have) == height:
@@ -65,7 +67,7 @@ def _collect_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def frames_from_stream(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
     """Streaming frames: each complete frame once, as soon as its last row has arrived."""
     rows = fr.usable_rows(scanlines, requests).filter(F.col("usable"))
-    rows = rows.select("work_id", "y", "pixels", "req_width", "req_height")
+    rows = rows.select("work_id", "y", "pixels", "received_at", "req_width", "req_height")
     return rows.groupBy("work_id").applyInPandasWithState(
         _collect_rows, FRAME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -180,3 +180,16 @@ def test_prefix_filter_reaches_scan(spark, small):
 def test_no_python_in_year_totals(spark, small):
     plan = counts.totals_by_year_lenient(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("folder_name", ["small", "odd"])
+@pytest.mark.parametrize(
+    "query,sql",
+    [(counts.totals_by_year, counts.STRICT_YEAR_TOTALS_SQL), (counts.prefix_year_total_lines, counts.STRICT_PREFIX_LINES_TOTAL_SQL)],
+    ids=lambda v: getattr(v, "__name__", None),
+)
+def test_strict_queries_match_reference_sql(spark, request, folder_name, query, sql):
+    from tests.oracle import assert_same_or_both_fail
+
+    folder = request.getfixturevalue(folder_name)
+    assert_same_or_both_fail(query(spark, folder), folder, sql)
