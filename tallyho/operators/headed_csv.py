@@ -38,6 +38,14 @@ def header_names(header: str) -> list[str]:
     return next(csv.reader(io.StringIO(header)))
 
 
+def name_candidates(lines: DataFrame, prefix: str) -> DataFrame:
+    """Lines whose first CSV field can start with ``prefix``: the line itself starts with
+    it, or the field is quoted. An exact superset, and a filter Parquet can apply."""
+    if not prefix:
+        return lines
+    return lines.filter(F.col("line").startswith(prefix) | F.col("line").startswith('"'))
+
+
 def parse_headed(lines: DataFrame, header: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records of all files as a wide DataFrame named by ``header``; cells stay strings.
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyho.session import checkpoint_root
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
@@ -58,7 +60,15 @@ def summarize(tokens: DataFrame, k: int = DEFAULT_COUNTERS, column: str = "token
 
 
 def frequent(summary: DataFrame, fraction: float = DEFAULT_REPORT_FRACTION) -> DataFrame:
-    """Items whose estimate reaches ``fraction`` of all tokens: ``word, total``."""
+    """Items whose estimate reaches ``fraction`` of all tokens: ``word, total``.
+
+    The summary (at most ``k`` rows per task) is checkpointed to the shared checkpoint
+    folder first, so the total and the filter read it instead of tokenizing twice.
+    """
+    spark = summary.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    summary = summary.checkpoint(eager=True)
     total = summary.filter(F.col("word").isNull()).select(F.max("count")).scalar()
     return summary.filter(F.col("word").isNotNull() & (F.col("count") >= F.lit(fraction) * total)).select(
         "word", F.col("count").alias("total")

@@ -152,7 +152,7 @@ def prefix_year_total_of(lines: DataFrame, prefix: str = DEFAULT_PREFIX, year: i
     """
     header = headed_csv.header_line(lines)
     name_col = headed_csv.header_names(header)[0]
-    records = headed_csv.parse_headed(lines, header)
+    records = headed_csv.parse_headed(headed_csv.name_candidates(lines, prefix), header)
     chosen = wide.select_years(wide.filter_prefix(records, name_col, prefix), [year], name_column=name_col)
     counted = wide.wide_counts(chosen, name_col)
     summed = counted.agg(F.sum(F.col(f"`{year}`")).alias("total"), F.count(F.lit(1)).alias("rows"))
@@ -172,7 +172,7 @@ def prefix_year_pairs_of(lines: DataFrame, prefix: str = DEFAULT_PREFIX, year: i
     """
     header = headed_csv.header_line(lines)
     name_col = headed_csv.header_names(header)[0]
-    records = headed_csv.parse_headed(lines, header)
+    records = headed_csv.parse_headed(headed_csv.name_candidates(lines, prefix), header)
     chosen = wide.select_years(wide.filter_prefix(records, name_col, prefix), [year], name_column=name_col)
     pairs = wide.unpivot_years(wide.wide_counts(chosen, name_col), name_col)
     return wide.sum_by_key(wide.select_years(pairs, [year]), "year")

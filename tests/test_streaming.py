@@ -183,3 +183,20 @@ def test_initial_counts_job_modes_agree(spark, tmp_path, interval):
     else:
         got = ssinks.read_tuple_lines(spark, out, "initial", "total")
     assert {r["initial"]: r["total"] for r in got.collect()} == {"A": 3, "M": 1, "Š": 1, "x": 1}
+
+
+def test_frequent_words_stream_within_bounds(spark, tmp_path):
+    from tallyho.streaming import frequent
+
+    words = [f"w{i % 37}" if i % 3 else f"r{i}" for i in range(3000)] + ["hot"] * 900
+    df = text_rows(spark, [[" ".join(words[j : j + 50]) for j in range(0, len(words), 50)][i::3] for i in range(3)])
+    src = str(tmp_path / "src")
+    write_parts(df, src, 3)
+    tokens = text_ops.tokenize(stream_parquet(spark, src, max_files_per_trigger=1))
+    state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
+    running.run_to_end(lambda: frequent.start_frequent_words(tokens, state, ck, k=40))
+    exact = Counter(words)
+    n = len(words)
+    est = {r["word"]: r["count"] for r in frequent.latest_summary(spark, state).filter(F.col("word").isNotNull()).collect()}
+    assert len(est) <= 40 and all(0 <= exact[w] - c <= n / 41 for w, c in est.items())
+    assert est["hot"] >= 900 - n / 41
