@@ -6,7 +6,7 @@ view; invalid requests are never rendered and can be listed with their reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import png
@@ -149,6 +149,64 @@ def render_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ service analytics
+
+
+def client_render_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: requests sent, valid ones, and the pixels and iterations they cost.
+
+    The rendered rows are reduced to one row per request first, so the join with the
+    requests and the grouping by client move one row per request: a client sending a third
+    of all requests costs no more shuffle than any other.
+    """
+    requests = _requests(spark, folder)
+    rows = raster.render_scanlines(requests)
+    cap = F.col("max_iterations")
+    per_request = rows.groupBy("work_id").agg(
+        F.sum(F.size("pixels")).cast("bigint").alias("pixels"),
+        F.sum(F.aggregate("pixels", F.lit(0).cast("bigint"), lambda acc, v: acc + v)).alias("iterations"),
+        F.sum(F.size(F.filter("pixels", lambda v: v == cap))).cast("bigint").alias("at_cap"),
+    )
+    joined = requests.select("work_id", "client").join(per_request, "work_id", "left")
+    return joined.groupBy("client").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("pixels").alias("valid_requests"),
+        F.coalesce(F.sum("pixels"), F.lit(0)).cast("bigint").alias("pixels"),
+        F.coalesce(F.sum("iterations"), F.lit(0)).cast("bigint").alias("iterations"),
+        F.coalesce(F.sum("at_cap"), F.lit(0)).cast("bigint").alias("at_cap"),
+    )
+
+
+def worker_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per worker tag: image rows received, usable, repeated copies, unusable, orphans.
+
+    A copy is repeated when an earlier usable copy of the same image row was received;
+    unusable rows belong to a valid request but have a bad ``y`` or length; orphans belong
+    to no request; rows of invalid requests count as ``invalid_request``.
+    """
+    scan = _scanlines(spark, folder)
+    requests = _requests(spark, folder)
+    side = requests.select(
+        "work_id",
+        raster._problem(requests).isNull().alias("valid"),
+        F.col("width").alias("req_width"),
+        F.col("height").alias("req_height"),
+    )
+    rows = scan.join(side, "work_id", "left")
+    usable = F.col("valid") & (F.col("y") >= 0) & (F.col("y") < F.col("req_height")) & (F.size("pixels") == F.col("req_width"))
+    rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
+    first = F.row_number().over(Window.partitionBy("work_id", "y", "usable").orderBy("received_at", "worker"))
+    ranked = rows.withColumn("copy", first)
+    return ranked.groupBy("worker").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("usable"), 1)).alias("usable"),
+        F.count(F.when(F.col("usable") & (F.col("copy") > 1), 1)).alias("repeats"),
+        F.count(F.when(~F.col("usable") & F.col("valid"), 1)).alias("unusable"),
+        F.count(F.when(F.col("valid").isNull(), 1)).alias("orphans"),
+        F.count(F.when(~F.col("valid"), 1)).alias("invalid_request"),
+    )
+
+
 # ------------------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the tables, compared with the plans in tests.
 # The escape loop is a recursive CTE keyed on the pixel, so only each pixel's latest
@@ -282,3 +340,31 @@ ORPHAN_SCANLINES_SQL = r"""
 SELECT work_id, y, received_at, worker FROM scanline_results
 WHERE work_id NOT IN (SELECT work_id FROM render_requests)
 """
+
+CLIENT_RENDER_LOAD_SQL = _ORBIT_SQL + r"""
+, per_request AS (
+  SELECT work_id, count(*) AS pixels, sum(iterations) AS iterations, count(*) FILTER (WHERE iterations = cap) AS at_cap
+  FROM px GROUP BY work_id
+)
+SELECT client, count(*)::BIGINT AS requests, count(p.work_id)::BIGINT AS valid_requests,
+       coalesce(sum(pixels), 0)::BIGINT AS pixels, coalesce(sum(iterations), 0)::BIGINT AS iterations,
+       coalesce(sum(at_cap), 0)::BIGINT AS at_cap
+FROM render_requests r LEFT JOIN per_request p USING (work_id) GROUP BY client
+"""
+
+WORKER_RECEIPTS_SQL = r"""
+WITH v AS (""" + VALID_REQUESTS_SQL + r"""),
+r AS (
+  SELECT s.*, (v.work_id IS NOT NULL) AS valid, (rr.work_id IS NULL) AS orphan,
+         coalesce(v.work_id IS NOT NULL AND s.y >= 0 AND s.y < v.height AND len(s.pixels) = v.width, false) AS usable
+  FROM scanline_results s LEFT JOIN v USING (work_id) LEFT JOIN render_requests rr ON rr.work_id = s.work_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY work_id, y, usable ORDER BY received_at, worker) AS copy FROM r
+)
+SELECT worker, count(*)::BIGINT AS rows, count(*) FILTER (WHERE usable)::BIGINT AS usable,
+       count(*) FILTER (WHERE usable AND copy > 1)::BIGINT AS repeats,
+       count(*) FILTER (WHERE NOT usable AND valid)::BIGINT AS unusable,
+       count(*) FILTER (WHERE orphan)::BIGINT AS orphans,
+       count(*) FILTER (WHERE NOT valid AND NOT orphan)::BIGINT AS invalid_request
+FROM ranked GROUP BY worker
+"""

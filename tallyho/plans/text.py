@@ -73,6 +73,45 @@ def initial_counts_distinct_files(spark: SparkSession, folder: str) -> DataFrame
     return initial_counts_of(ops.latest_delivery(_text_lines(spark, folder)))
 
 
+# ------------------------------------------------------------------------- deliveries
+
+
+def deliveries_of(lines: DataFrame) -> DataFrame:
+    """One row per delivery of a file (a file name and the time it was found):
+    ``dir, file_name, modified_at, arrived_at, lines``. Pre-aggregated map-side, so a file
+    holding a tenth of all lines shuffles one row per task."""
+    return lines.groupBy("dir", "file_name", "arrived_at").agg(
+        F.max("modified_at").alias("modified_at"), F.count(F.lit(1)).alias("lines")
+    )
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Files delivered more than once: ``file_name, deliveries, lines, first_arrived_at,
+    last_arrived_at`` (lines summed over all deliveries)."""
+    per_delivery = deliveries_of(_text_lines(spark, folder))
+    files = per_delivery.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("lines").alias("lines"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
+    )
+    return files.filter(F.col("deliveries") > 1)
+
+
+LATE_AFTER_HOURS = 24  # a delivery arriving more than a day after the file was modified is late
+
+
+def late_text_files(spark: SparkSession, folder: str, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Deliveries found more than ``hours`` after their file was modified:
+    ``dir, file_name, modified_at, arrived_at, lag_hours, lines``."""
+    per_delivery = deliveries_of(_text_lines(spark, folder))
+    lag_us = F.unix_micros("arrived_at") - F.unix_micros("modified_at")
+    late = per_delivery.filter(lag_us > F.lit(hours * 3_600_000_000))
+    return late.select(
+        "dir", "file_name", "modified_at", "arrived_at", (lag_us / F.lit(3_600_000_000.0)).alias("lag_hours"), "lines"
+    )
+
+
 # ------------------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the tables, compared with the plans in tests.
 
@@ -113,3 +152,20 @@ WITH latest AS (
 ), tok AS (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM latest)
 SELECT substring(token, 1, 1) AS initial, count(*)::BIGINT AS total FROM tok GROUP BY 1
 """
+
+DUPLICATE_DELIVERIES_SQL = r"""
+WITH d AS (SELECT file_name, arrived_at, count(*) AS lines FROM text_lines GROUP BY dir, file_name, arrived_at)
+SELECT file_name, count(*)::BIGINT AS deliveries, sum(lines)::BIGINT AS lines,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM d GROUP BY file_name HAVING count(*) > 1
+"""
+
+LATE_TEXT_FILES_SQL = r"""
+WITH d AS (
+  SELECT dir, file_name, arrived_at, max(modified_at) AS modified_at, count(*) AS lines
+  FROM text_lines GROUP BY dir, file_name, arrived_at
+)
+SELECT dir, file_name, modified_at, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(modified_at)) / 3600000000.0 AS lag_hours, lines::BIGINT AS lines
+FROM d WHERE epoch_us(arrived_at) - epoch_us(modified_at) > 24 * 3600000000
+"""

@@ -139,6 +139,7 @@ def test_png_round_trip(spark):
         (plans.render_grey_frames, plans.GREY_FRAMES_SQL),
         (plans.render_summary, plans.RENDER_SUMMARY_SQL),
         (plans.iteration_histogram, plans.ITERATION_HISTOGRAM_SQL),
+        (plans.client_render_load, plans.CLIENT_RENDER_LOAD_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
@@ -155,6 +156,7 @@ def test_render_matches_reference_sql(spark, small, query, sql):
         (plans.frame_status, plans.FRAME_STATUS_SQL),
         (plans.orphan_scanlines, plans.ORPHAN_SCANLINES_SQL),
         (plans.render_latency, plans.RENDER_LATENCY_SQL),
+        (plans.worker_receipts, plans.WORKER_RECEIPTS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )

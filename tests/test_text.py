@@ -55,6 +55,8 @@ def test_latest_delivery_counts_once(spark):
         (text.initial_counts_by_dir, text.INITIAL_COUNTS_BY_DIR_SQL),
         (text.initial_counts_by_arrival_hour, text.INITIAL_COUNTS_BY_ARRIVAL_HOUR_SQL),
         (text.initial_counts_distinct_files, text.LATEST_DELIVERY_INITIAL_COUNTS_SQL),
+        (text.duplicate_deliveries, text.DUPLICATE_DELIVERIES_SQL),
+        (text.late_text_files, text.LATE_TEXT_FILES_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
