@@ -21,6 +21,7 @@ from tallyho.functions.escape import escape_time_udf, render_rows
 
 REQUEST_COLUMNS = ("work_id", "width", "height", "max_iterations", "zoom", "offset_x", "offset_y")
 PIXELS_PER_PARTITION = 200_000
+MAX_WAVES = 20  # at most this many partitions per core: beyond it tasks grow instead
 
 
 def _problem(df: DataFrame):
@@ -48,10 +49,12 @@ def quarantine(requests: DataFrame) -> DataFrame:
 
 def partitions_for(requests: DataFrame, pixels_per_partition: int = PIXELS_PER_PARTITION) -> int:
     """Number of render partitions: total pixels / ``pixels_per_partition``, at least the
-    default parallelism. Costs one small aggregate over the (valid) requests."""
-    spark = requests.sparkSession
+    default parallelism and at most ``MAX_WAVES`` times it (so the shuffle's block count
+    stays bounded on a very large input; each task then renders more rows, still in
+    bounded chunks). Costs one small aggregate over the (valid) requests."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
     total = requests.agg(F.sum(F.col("width").cast("bigint") * F.col("height"))).first()[0] or 0
-    return max(spark.sparkContext.defaultParallelism, math.ceil(total / pixels_per_partition))
+    return max(cores, min(math.ceil(total / pixels_per_partition), cores * MAX_WAVES))
 
 
 def scanline_grid(requests: DataFrame, partitions: int | None = None) -> DataFrame:

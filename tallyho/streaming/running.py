@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,25 +58,26 @@ class PerRecordUpdates:
     """``foreachBatch`` function emitting one running total per record of each key.
 
     ``state`` holds one totals table per batch; batch ``b`` reads ``batch=b-1`` and writes
-    ``batch=b``, so a replayed batch recomputes the same rows from the same start.
+    ``batch=b``, so a replayed batch recomputes the same rows from the same start. The
+    updates go to ``bucket=<hour>/batch=<id>`` with overwrite, so a replay replaces them.
     """
 
     def __init__(self, key: str, output: str, state: str, chunk: int = UPDATE_CHUNK):
         self.key, self.output, self.state, self.chunk = key, output, state, chunk
 
-    def previous(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
-        path = f"{self.state}/batch={batch_id - 1}"
-        if batch_id == 0:
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(path)
-
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         key = self.key
-        key_type = dict(df.dtypes)[key]
         counts = df.groupBy(key, sinks.BUCKET_COLUMN).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-        prev = self.previous(spark, batch_id, f"`{key}` {key_type}, total bigint")
-        start = counts.join(prev, key, "left").select(key, sinks.BUCKET_COLUMN, "n", F.coalesce("total", F.lit(0)).alias("base"))
+        if batch_id == 0:
+            start = counts.withColumn("base", F.lit(0).cast("bigint"))
+            merged = counts.groupBy(key).agg(F.sum("n").alias("total"))
+        else:
+            prev = spark.read.parquet(f"{self.state}/batch={batch_id - 1}")
+            start = counts.join(prev, key, "left").select(key, sinks.BUCKET_COLUMN, "n", F.coalesce("total", F.lit(0)).alias("base"))
+            merged = prev.join(counts.select(key, "n"), key, "full_outer").select(
+                key, (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total")
+            )
         c = self.chunk
         chunks = start.select(
             key, sinks.BUCKET_COLUMN, "n", "base", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / c).cast("bigint"))).alias("c")
@@ -89,10 +90,11 @@ class PerRecordUpdates:
                 F.sequence(F.col("base") + F.col("c") * c + 1, F.col("base") + F.least((F.col("c") + 1) * c, F.col("n")))
             ).alias("total"),
         )
-        ssinks.write_batch_lines(updates, batch_id, self.output, key, "total")
-        merged = prev.join(counts.select(key, "n"), key, "full_outer").select(
-            key, (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total")
-        )
+        hours = [r[0] for r in counts.select(sinks.BUCKET_COLUMN).distinct().collect()]
+        for hour in hours:
+            lines = updates.filter(F.col(sinks.BUCKET_COLUMN) == hour) if len(hours) > 1 else updates
+            lines = lines.select(sinks.tuple_text(F.col(key), F.col("total")).alias("value"))
+            lines.write.mode("overwrite").text(f"{self.output}/{sinks.BUCKET_COLUMN}={hour}/{ssinks.BATCH_COLUMN}={batch_id}")
         merged.write.mode("overwrite").parquet(f"{self.state}/batch={batch_id}")
         counts.unpersist()
 

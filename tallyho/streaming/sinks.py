@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyho.sources import sinks
 
 BATCH_COLUMN = "batch"
-TUPLE_PATTERN = r"(?s)^\((.*),(-?[0-9]+|null)\)\z"
 
 
 def batch_hour() -> Column:
@@ -42,13 +41,17 @@ def write_batch_lines(df: DataFrame, batch_id: int, path: str, key: str, value:
 
 
 def read_tuple_lines(spark, path: str, key: str, value: str, key_type: str = "string") -> DataFrame:
-    """Read ``(key,value)`` lines written by the sinks, with their bucket and batch."""
+    """Read ``(key,value)`` lines written by the sinks, with their bucket and batch.
+
+    The value follows the last comma, so a key may itself hold commas or parentheses.
+    """
     raw = spark.read.text(path)
+    line = F.col("value")
+    tail = F.substring_index(line, ",", -1)
+    number = F.substr(tail, F.lit(1), F.length(tail) - 1)
     parsed = raw.select(
-        F.regexp_extract("value", TUPLE_PATTERN, 1).cast(key_type).alias(key),
-        F.when(F.regexp_extract("value", TUPLE_PATTERN, 2) != "null", F.regexp_extract("value", TUPLE_PATTERN, 2))
-        .cast("bigint")
-        .alias(value),
+        F.substr(line, F.lit(2), F.length(line) - F.length(tail) - 2).cast(key_type).alias(key),
+        F.when(number != "null", number).cast("bigint").alias(value),
         *[c for c in (sinks.BUCKET_COLUMN, BATCH_COLUMN) if c in raw.columns],
     )
     return parsed
