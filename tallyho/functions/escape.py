@@ -8,6 +8,12 @@ fused multiply-add changes a result.
 SQL cannot leave a loop early, which makes a pure SQL version of this cost ``cap`` steps
 per pixel. Here all points of a batch step together; points that stop are frozen with a
 mask and dropped from the arrays every few steps, so the work is the sum of the counts.
+
+Points inside the main cardioid or the period-2 bulb never escape (their orbits are
+attracted to a fixed point or a 2-cycle), so they reach the cap whatever it is; they are
+recognised by the classic closed-form tests, shrunk by a safety margin so that points near
+the boundary, where convergence is slow, still run the loop. In typical views such points
+carry most of the iterations.
 """
 
 from __future__ import annotations
@@ -24,36 +30,67 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEPS_BETWEEN_COMPACTION = 8
+INTERIOR_MARGIN = 0.999  # shrink factor of the cardioid and bulb tests
+
+
+def in_main_bulbs(cx: np.ndarray, cy: np.ndarray) -> np.ndarray:
+    """True for points well inside the main cardioid or the period-2 bulb."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        xs = cx - 0.25
+        y2 = cy * cy
+        q = xs * xs + y2
+        cardioid = q * (q + xs) < 0.25 * y2 * INTERIOR_MARGIN
+        bulb = (cx + 1.0) * (cx + 1.0) + y2 < 0.0625 * INTERIOR_MARGIN
+    return cardioid | bulb
 
 
 def escape_counts(cx: np.ndarray, cy: np.ndarray, cap: np.ndarray) -> np.ndarray:
-    """Iteration count of every point, as int32."""
-    size = len(cx)
-    out = np.zeros(size, dtype=np.int32)
-    pos = np.arange(size)
+    """Iteration count of every point, as int32.
+
+    Each step runs in place on preallocated arrays (no temporaries), in the order
+    ``zy = (2.0*zx)*zy + cy`` then ``zx = (zx*zx - zy*zy) + cx`` with the squares of the
+    old values, which is the scalar loop's arithmetic exactly.
+    """
     cx = np.asarray(cx, dtype=np.float64)
     cy = np.asarray(cy, dtype=np.float64)
-    cap = np.asarray(cap, dtype=np.int64)
+    cap = np.asarray(cap, dtype=np.int32)
+    out = np.zeros(len(cx), dtype=np.int32)
+    inside = in_main_bulbs(cx, cy) & (cap >= 1)
+    out[inside] = cap[inside]
+    pos = np.flatnonzero(~inside)
+    cx, cy, cap = cx[pos], cy[pos], cap[pos]
+    size = pos.size
     zx = np.zeros(size)
     zy = np.zeros(size)
-    n = np.zeros(size, dtype=np.int64)
+    n = np.zeros(size, dtype=np.int32)
     live = np.ones(size, dtype=bool)
+    zx2, zy2, tmp = np.empty(size), np.empty(size), np.empty(size)
+    ok = np.empty(size, dtype=bool)
     with np.errstate(over="ignore", invalid="ignore"):
         while pos.size:
             for _ in range(STEPS_BETWEEN_COMPACTION):
-                zx2 = zx * zx
-                zy2 = zy * zy
-                live &= (zx2 + zy2 < 4.0) & (n < cap)
+                np.multiply(zx, zx, out=zx2)
+                np.multiply(zy, zy, out=zy2)
+                np.add(zx2, zy2, out=tmp)
+                np.less(tmp, 4.0, out=ok)
+                live &= ok
+                np.less(n, cap, out=ok)
+                live &= ok
                 n += live
-                t = zx2 - zy2 + cx
-                zy = 2.0 * zx * zy + cy
-                zx = t
+                np.multiply(zx, 2.0, out=tmp)
+                np.multiply(tmp, zy, out=zy)
+                np.add(zy, cy, out=zy)
+                np.subtract(zx2, zy2, out=zx)
+                np.add(zx, cx, out=zx)
             dead = ~live
             if dead.any():
                 out[pos[dead]] = n[dead]
                 keep = live
                 pos, cx, cy, cap, zx, zy, n = pos[keep], cx[keep], cy[keep], cap[keep], zx[keep], zy[keep], n[keep]
-                live = np.ones(pos.size, dtype=bool)
+                size = pos.size
+                live = np.ones(size, dtype=bool)
+                zx2, zy2, tmp = np.empty(size), np.empty(size), np.empty(size)
+                ok = np.empty(size, dtype=bool)
     return out
 
 
@@ -64,7 +101,7 @@ def plane_axis(index: np.ndarray, size: np.ndarray, zoom: np.ndarray, offset: np
     return (index.astype(np.float64) - size / 2.0) * 4.0 / (size * zoom) + offset
 
 
-PIXELS_PER_CHUNK = 500_000
+PIXELS_PER_CHUNK = 131_072  # points stepped together: large enough to amortise NumPy calls
 
 
 def scanline_counts(rows: pd.DataFrame) -> list[np.ndarray]:

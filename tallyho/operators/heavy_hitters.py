@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyho.session import checkpoint_root
+from tallyho.session import scratch_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -62,13 +62,14 @@ def summarize(tokens: DataFrame, k: int = DEFAULT_COUNTERS, column: str = "token
 def frequent(summary: DataFrame, fraction: float = DEFAULT_REPORT_FRACTION) -> DataFrame:
     """Items whose estimate reaches ``fraction`` of all tokens: ``word, total``.
 
-    The summary (at most ``k`` rows per task) is checkpointed to the shared checkpoint
-    folder first, so the total and the filter read it instead of tokenizing twice.
+    The summary (at most ``k`` rows per task) is written once to a fresh folder below the
+    shared checkpoint folder, so the total and the filter read it instead of tokenizing
+    twice (a plain ``checkpoint()`` would compute it twice: once to count, once to save).
     """
     spark = summary.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    summary = summary.checkpoint(eager=True)
+    path = scratch_folder(spark, "token-summary")
+    summary.write.parquet(path)
+    summary = spark.read.parquet(path)
     total = summary.filter(F.col("word").isNull()).select(F.max("count")).scalar()
     return summary.filter(F.col("word").isNotNull() & (F.col("count") >= F.lit(fraction) * total)).select(
         "word", F.col("count").alias("total")

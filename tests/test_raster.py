@@ -182,3 +182,20 @@ def test_default_view_counts_requests(spark):
 def test_scanlines_need_no_second_shuffle(spark, small):
     plan = plans.render_scanlines(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "ObjectHashAggregate" not in plan, plan
+
+
+def test_interior_shortcut_matches_loop_near_boundaries():
+    from tallyho.functions.escape import in_main_bulbs
+
+    rng = np.random.default_rng(11)
+    t = rng.uniform(0, 2 * np.pi, 4000)
+    r = rng.uniform(0.97, 1.03, 4000)
+    # Points scattered around the cardioid boundary (c = e^it/2 - e^2it/4) and the bulb circle.
+    card = (np.exp(1j * t) / 2 - np.exp(2j * t) / 4) * r + 0.25 * (1 - r)
+    bulb = -1 + 0.25 * r * np.exp(1j * t)
+    pts = np.concatenate([card, bulb])
+    cap = np.full(pts.size, 2000)
+    got = escape_counts(pts.real, pts.imag, cap)
+    assert in_main_bulbs(pts.real, pts.imag).sum() > 1000
+    assert got.tolist() == [scalar_escape(p.real, p.imag, 2000) for p in pts]
+    assert escape_counts(np.array([0.0]), np.array([0.0]), np.array([0])).tolist() == [0]
