@@ -44,12 +44,17 @@ def in_main_bulbs(cx: np.ndarray, cy: np.ndarray) -> np.ndarray:
     return cardioid | bulb
 
 
-def escape_counts(cx: np.ndarray, cy: np.ndarray, cap: np.ndarray) -> np.ndarray:
+WORKING_SET = 65_536  # points stepped together; refilled from the queue as points stop
+
+
+def escape_counts(cx: np.ndarray, cy: np.ndarray, cap: np.ndarray, working_set: int = WORKING_SET) -> np.ndarray:
     """Iteration count of every point, as int32.
 
-    Each step runs in place on preallocated arrays (no temporaries), in the order
-    ``zy = (2.0*zx)*zy + cy`` then ``zx = (zx*zx - zy*zy) + cx`` with the squares of the
-    old values, which is the scalar loop's arithmetic exactly.
+    Points are stepped together in a working set of about ``working_set`` points; whenever
+    half of it has stopped, it is refilled from the points still waiting, so the slow tail
+    of long orbits is stepped alongside new points instead of alone. Each step runs in place
+    in the order ``zy = (2.0*zx)*zy + cy`` then ``zx = (zx*zx - zy*zy) + cx`` with the
+    squares of the old values, which is the scalar loop's arithmetic exactly.
     """
     cx = np.asarray(cx, dtype=np.float64)
     cy = np.asarray(cy, dtype=np.float64)
@@ -57,41 +62,47 @@ def escape_counts(cx: np.ndarray, cy: np.ndarray, cap: np.ndarray) -> np.ndarray
     out = np.zeros(len(cx), dtype=np.int32)
     inside = in_main_bulbs(cx, cy) & (cap >= 1)
     out[inside] = cap[inside]
-    pos = np.flatnonzero(~inside)
-    cx, cy, cap = cx[pos], cy[pos], cap[pos]
-    size = pos.size
-    zx = np.zeros(size)
-    zy = np.zeros(size)
-    n = np.zeros(size, dtype=np.int32)
-    live = np.ones(size, dtype=bool)
-    zx2, zy2, tmp = np.empty(size), np.empty(size), np.empty(size)
-    ok = np.empty(size, dtype=bool)
+    queue = np.flatnonzero(~inside)
+    taken = 0
+    pos = np.empty(0, dtype=np.int64)
+    acx, acy, zx, zy = (np.empty(0) for _ in range(4))
+    acap = np.empty(0, dtype=np.int32)
+    n = np.empty(0, dtype=np.int32)
     with np.errstate(over="ignore", invalid="ignore"):
-        while pos.size:
+        while True:
+            if pos.size <= working_set // 2 and taken < queue.size:
+                new = queue[taken : taken + working_set - pos.size]
+                taken += new.size
+                zeros = np.zeros(new.size)
+                pos = np.concatenate([pos, new])
+                acx, acy = np.concatenate([acx, cx[new]]), np.concatenate([acy, cy[new]])
+                acap = np.concatenate([acap, cap[new]])
+                zx, zy = np.concatenate([zx, zeros]), np.concatenate([zy, zeros])
+                n = np.concatenate([n, np.zeros(new.size, dtype=np.int32)])
+            if pos.size == 0:
+                return out
+            size = pos.size
+            live = np.ones(size, dtype=bool)
+            zx2, zy2, tmp = np.empty(size), np.empty(size), np.empty(size)
+            ok = np.empty(size, dtype=bool)
             for _ in range(STEPS_BETWEEN_COMPACTION):
                 np.multiply(zx, zx, out=zx2)
                 np.multiply(zy, zy, out=zy2)
                 np.add(zx2, zy2, out=tmp)
                 np.less(tmp, 4.0, out=ok)
                 live &= ok
-                np.less(n, cap, out=ok)
+                np.less(n, acap, out=ok)
                 live &= ok
                 n += live
                 np.multiply(zx, 2.0, out=tmp)
                 np.multiply(tmp, zy, out=zy)
-                np.add(zy, cy, out=zy)
+                np.add(zy, acy, out=zy)
                 np.subtract(zx2, zy2, out=zx)
-                np.add(zx, cx, out=zx)
-            dead = ~live
-            if dead.any():
+                np.add(zx, acx, out=zx)
+            if not live.all():
+                dead = ~live
                 out[pos[dead]] = n[dead]
-                keep = live
-                pos, cx, cy, cap, zx, zy, n = pos[keep], cx[keep], cy[keep], cap[keep], zx[keep], zy[keep], n[keep]
-                size = pos.size
-                live = np.ones(size, dtype=bool)
-                zx2, zy2, tmp = np.empty(size), np.empty(size), np.empty(size)
-                ok = np.empty(size, dtype=bool)
-    return out
+                pos, acx, acy, acap, zx, zy, n = pos[live], acx[live], acy[live], acap[live], zx[live], zy[live], n[live]
 
 
 def plane_axis(index: np.ndarray, size: np.ndarray, zoom: np.ndarray, offset: np.ndarray) -> np.ndarray:
@@ -101,7 +112,7 @@ def plane_axis(index: np.ndarray, size: np.ndarray, zoom: np.ndarray, offset: np
     return (index.astype(np.float64) - size / 2.0) * 4.0 / (size * zoom) + offset
 
 
-PIXELS_PER_CHUNK = 131_072  # points stepped together: large enough to amortise NumPy calls
+PIXELS_PER_CHUNK = 1_000_000  # pixels whose coordinates are built at once
 
 
 def scanline_counts(rows: pd.DataFrame) -> list[np.ndarray]:
