@@ -120,6 +120,38 @@ def shade_scanlines(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pixels", F.transform("pixels", lambda n: R.grey_level(n, cap)))
 
 
+def assemble_scanlines(pixels: DataFrame, value: str = "iterations") -> DataFrame:
+    """Pack a pixel table into one array per image row, in ``x`` order.
+
+    For pixel tables from elsewhere; rendering produces packed rows directly. Pixels that
+    arrive hash-partitioned on ``(work_id, y)`` need no further exchange.
+    """
+    grouped = pixels.groupBy("work_id", "y").agg(
+        F.first("width").alias("width"),
+        F.first("height").alias("height"),
+        F.sort_array(F.collect_list(F.struct("x", value))).alias("px"),
+    )
+    return grouped.select("work_id", "y", "width", "height", F.transform("px", lambda p: p[value]).alias("pixels"))
+
+
+def escape_time_sql(points: DataFrame) -> DataFrame:
+    """``escape_time`` written with SQL's ``aggregate`` over ``sequence(1, cap)``.
+
+    It cannot leave the loop early, so it costs ``cap`` steps per point; kept as an
+    independent JVM-side statement of the same arithmetic, to check the NumPy kernel.
+    """
+    cap = F.col("max_iterations")
+    start = F.struct(F.lit(0.0).alias("zx"), F.lit(0.0).alias("zy"), F.lit(0).alias("n"))
+
+    def step(acc, _):
+        zx, zy, n = acc["zx"], acc["zy"], acc["n"]
+        go = (zx * zx + zy * zy < F.lit(4.0)) & (n < cap)
+        nxt = F.struct((zx * zx - zy * zy + F.col("cx")).alias("zx"), (F.lit(2.0) * zx * zy + F.col("cy")).alias("zy"), (n + 1).alias("n"))
+        return F.when(go, nxt).otherwise(acc)
+
+    return points.withColumn("iterations", F.aggregate(F.sequence(F.lit(1), cap), start, step)["n"])
+
+
 def assemble_frames(scanlines: DataFrame, column: str = "pixels") -> DataFrame:
     """Concatenate one image's rows, in ``y`` order, into one row-major array.
 

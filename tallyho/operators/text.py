@@ -40,6 +40,11 @@ def with_initial(tokens: DataFrame, column: str = "token") -> DataFrame:
     return tokens.withColumn("initial", T.first_char(F.col(column))).drop(column)
 
 
+def first_char(df: DataFrame, column: str = "token") -> DataFrame:
+    """Replace ``column`` by its first code point, keeping the column's name."""
+    return df.withColumn(column, T.first_char(F.col(column)))
+
+
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "total") -> DataFrame:
     """Row count per key; partial counts are combined map-side, so a hot key (one file
     holding a tenth of all rows, one initial holding a third) costs one row per task in

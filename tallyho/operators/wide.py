@@ -78,6 +78,25 @@ def _where(keep: Iterable[str]) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
+def parse_wide_lines(
+    lines: DataFrame, years: Sequence[int] = C.YEARS, strict: bool = True, column: str = "line", name: str = C.NAME_FIELD
+) -> DataFrame:
+    """Data lines split on commas into a wide table: ``name``, then one bigint per year.
+
+    Cells are taken by position (field 2 holds ``years[0]``). Strict mode fails the job on
+    a short line or a malformed cell; lenient mode makes them NULL. Surplus cells are
+    ignored. Header lines must have been removed (see :func:`skip_header`).
+    """
+    fields = C.split_fields(C.strip_cr(F.col(column)))
+    cells = []
+    for i, year in enumerate(years):
+        value = C.count_value(F.try_element_at(fields, F.lit(i + 2)))
+        if strict:
+            value = F.when(value.isNull(), F.raise_error(F.concat(F.lit(f"malformed count line (year {year}): "), F.col(column)))).otherwise(value)
+        cells.append(value.alias(str(year)))
+    return lines.select(fields[0].alias(name), *cells)
+
+
 def select_year_cells(lines: DataFrame, years: Sequence[int], keep: Sequence[str] = ()) -> DataFrame:
     """Long form restricted to ``years`` before expanding: only the chosen cells are
     extracted, so a filter on year costs one cell per line instead of 117."""

@@ -76,31 +76,50 @@ def export_cleanup_job(export: DataFrame, output: str, mode: str = "overwrite")
     sinks.write_files_per_key(cleaned, output, "file_name", ["line_no"], mode=mode)
 
 
-def initial_counts_job(
+def run_text_job(
     spark: SparkSession,
     inputs: Sequence[str],
     output: str,
     discovery_interval: str | None = None,
     checkpoint: str | None = None,
+    key: str = "initial",
     max_records_per_file: int = 1_000_000,
 ):
-    """Token counts per initial over the text files below ``inputs``.
+    """Token counts over the text files below ``inputs``, per initial (``key="initial"``)
+    or per word (``key="word"``).
 
     Without ``discovery_interval`` the job reads what is there, appends the totals as
-    ``(initial,total)`` lines to the folder of the current hour and ends. With one (e.g.
+    ``(key,total)`` lines to the folder of the current hour and ends. With one (e.g.
     ``"10 seconds"``) it watches the folders for new files and appends each micro-batch's
     changed totals to hourly folders; it returns the running query. Both modes end with
-    the same last total per initial.
+    the same last total per key.
     """
+    if key not in ("initial", "word"):
+        raise ValueError("key must be 'initial' or 'word'")
+
+    def keyed(lines: DataFrame) -> DataFrame:
+        tokens = text_ops.tokenize(lines)
+        return text_ops.with_initial(tokens) if key == "initial" else tokens.withColumnRenamed("token", "word")
+
     if discovery_interval is None:
-        lines = files.read_lines(spark, inputs)
-        totals = text_ops.count_by(text_ops.with_initial(text_ops.tokenize(lines)), ["initial"])
-        sinks.write_bucketed(totals, output, "initial", "total", max_records_per_file=max_records_per_file)
+        totals = text_ops.count_by(keyed(files.read_lines(spark, inputs)), [key])
+        sinks.write_bucketed(totals, output, key, "total", max_records_per_file=max_records_per_file)
         return None
     if checkpoint is None:
         raise ValueError("a stream needs a checkpoint folder")
-    initials = text_ops.with_initial(text_ops.tokenize(watch_lines(spark, inputs)))
-    return running.start_running_totals(initials, "initial", output, checkpoint, processing_time=discovery_interval)
+    return running.start_running_totals(keyed(watch_lines(spark, inputs)), key, output, checkpoint, processing_time=discovery_interval)
+
+
+def initial_counts_job(
+    spark: SparkSession,
+    inputs: Sequence[str],
+    output: str,
+    discovery_interval: str | None = None,
+    checkpoint: str | None = None,
+    max_records_per_file: int = 1_000_000,
+):
+    """Token counts per initial: :func:`run_text_job` with ``key="initial"``."""
+    return run_text_job(spark, inputs, output, discovery_interval, checkpoint, "initial", max_records_per_file)
 
 
 def word_counts_job(spark: SparkSession, inputs: Sequence[str], output: str) -> None:

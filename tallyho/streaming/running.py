@@ -113,6 +113,28 @@ def start_per_record_updates(
     return _trigger(writer, processing_time).start()
 
 
+def running_count(
+    stream: DataFrame,
+    key: str,
+    output: str,
+    checkpoint: str,
+    per_record: bool = False,
+    state: str | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep a count per ``key`` of a stream of records (each record adds 1).
+
+    ``per_record=False`` emits each key's new total once per micro-batch that changed it;
+    ``per_record=True`` emits one running total per record, ``(k,1) … (k,n)``, and needs a
+    ``state`` folder for its totals table.
+    """
+    if not per_record:
+        return start_running_totals(stream, key, output, checkpoint, processing_time=processing_time)
+    if state is None:
+        raise ValueError("per-record updates need a state folder")
+    return start_per_record_updates(stream, key, output, checkpoint, state, processing_time=processing_time)
+
+
 def run_to_end(start: Callable[[], StreamingQuery]) -> None:
     """Start a stream with an ``availableNow`` trigger and wait until it has read everything."""
     query = start()

@@ -193,3 +193,15 @@ def test_strict_queries_match_reference_sql(spark, request, folder_name, query,
 
     folder = request.getfixturevalue(folder_name)
     assert_same_or_both_fail(query(spark, folder), folder, sql)
+
+
+def test_parse_wide_lines_strict_and_lenient(spark):
+    from tallyho.operators import wide
+
+    df = spark.createDataFrame([("MARIE,1, 2,+3",), ("A,1,x,3\r",), ("B,4",)], "line string")
+    lenient = [tuple(r) for r in wide.parse_wide_lines(df, years=(2014, 2015, 2016), strict=False).collect()]
+    assert lenient == [("MARIE", 1, 2, 3), ("A", 1, None, 3), ("B", 4, None, None)]
+    with pytest.raises(Exception, match="malformed count line"):
+        wide.parse_wide_lines(df, years=(2014, 2015, 2016)).collect()
+    ok = wide.parse_wide_lines(df.filter(df.line.startswith("MARIE")), years=(2014, 2015, 2016))
+    assert [tuple(r) for r in wide.sum_columns(ok).collect()] == [(1, 2, 3)]

@@ -199,3 +199,19 @@ def test_interior_shortcut_matches_loop_near_boundaries():
     assert in_main_bulbs(pts.real, pts.imag).sum() > 1000
     assert got.tolist() == [scalar_escape(p.real, p.imag, 2000) for p in pts]
     assert escape_counts(np.array([0.0]), np.array([0.0]), np.array([0])).tolist() == [0]
+
+
+def test_sql_escape_agrees_with_kernel(spark):
+    rng = random.Random(5)
+    pts = [(i, rng.uniform(-2.1, 0.7), rng.uniform(-1.2, 1.2), rng.choice([1, 7, 40, 120])) for i in range(400)]
+    df = spark.createDataFrame(pts, "id int, cx double, cy double, max_iterations int")
+    sql = {r["id"]: r["iterations"] for r in raster.escape_time_sql(df).collect()}
+    udf = {r["id"]: r["iterations"] for r in raster.escape_time(df).collect()}
+    assert sql == udf == {i: scalar_escape(x, y, c) for i, x, y, c in pts}
+
+
+def test_packing_pixels_equals_rendered_rows(spark, small):
+    req = spark.read.parquet(f"{small}/render_requests.parquet")
+    packed = {(r["work_id"], r["y"]): r["pixels"] for r in raster.assemble_scanlines(raster.render_pixels(req)).collect()}
+    rows = {(r["work_id"], r["y"]): r["pixels"] for r in raster.render_scanlines(req).collect()}
+    assert packed == rows
