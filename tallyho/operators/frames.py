@@ -6,8 +6,10 @@ in ``0 … height-1`` and it holds exactly the request's ``width`` values (the r
 and height are not trusted). Per image row the earliest usable copy is used; a frame is
 complete when every row has a usable copy.
 
-The received rows are hash-partitioned once on ``work_id``. The join with the requests and
-the per-frame grouping reuse that partitioning, so the pixel arrays cross the network once.
+Copies of one image row are combined before any shuffle (partial aggregation), so even if
+one row were received millions of times no task would hold more than one copy per input
+partition. The request side of the join is small; Spark's size check decides whether it
+is broadcast.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def _request_side(requests: DataFrame) -> DataFrame:
 def usable_rows(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
     """Received rows of valid requests with a ``usable`` flag; rows of unknown or invalid
     requests are dropped here."""
-    rows = scanlines.select("work_id", "y", "pixels", "received_at").repartition("work_id")
+    rows = scanlines.select("work_id", "y", "pixels", "received_at")
     joined = rows.join(_request_side(requests), "work_id")
     usable = (F.col("y") >= 0) & (F.col("y") < F.col("req_height")) & (F.size("pixels") == F.col("req_width"))
     return joined.withColumn("usable", usable)
@@ -47,27 +49,26 @@ def rows_per_frame(rows: DataFrame) -> DataFrame:
     the first), ``bad_rows`` (copies that are not usable), ``completed_at`` (latest receipt
     among chosen copies), ``pixels`` (row-major frame, only meaningful when complete).
 
-    One hash aggregate per request collects its usable copies; sorting them by
-    ``(y, received_at)`` and keeping the first of each ``y`` picks the earliest copy, so no
-    per-row aggregate (and no sort of all received rows) is needed.
+    The earliest copy of each image row is chosen first, by an aggregate that combines
+    copies map-side: however many times one row was received, each task passes on one
+    copy. Only then are a request's chosen rows packed, so a frame's group holds at most
+    ``height`` rows.
     """
     keys = [c for c in ("req_width", "req_height", "cap", "requested_at") if c in rows.columns]
-    good = F.col("usable")
-    frames = rows.groupBy("work_id", *keys).agg(
-        F.sort_array(F.collect_list(F.when(good, F.struct("y", "received_at", "pixels")))).alias("copies"),
-        F.count(F.when(~good, 1)).alias("bad_rows"),
+    per_y = rows.groupBy("work_id", "y", "usable", *keys).agg(
+        F.min_by("pixels", "received_at").alias("pixels"),
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    first = F.filter("copies", lambda c, i: (i == 0) | (c["y"] != F.col("copies")[i - 1]["y"]))
-    chosen = frames.withColumn("chosen", first)
-    return chosen.select(
-        "work_id",
-        *keys,
-        F.size("chosen").cast("bigint").alias("rows_received"),
-        (F.size("copies") - F.size("chosen")).cast("bigint").alias("duplicates"),
-        "bad_rows",
-        F.array_max(F.transform("chosen", lambda c: c["received_at"])).alias("completed_at"),
-        F.flatten(F.transform("chosen", lambda c: c["pixels"])).alias("pixels"),
+    good = F.col("usable")
+    frames = per_y.groupBy("work_id", *keys).agg(
+        F.count(F.when(good, 1)).alias("rows_received"),
+        F.coalesce(F.sum(F.when(good, F.col("copies") - 1)), F.lit(0)).alias("duplicates"),
+        F.coalesce(F.sum(F.when(~good, F.col("copies"))), F.lit(0)).alias("bad_rows"),
+        F.max(F.when(good, F.col("received_at"))).alias("completed_at"),
+        F.sort_array(F.collect_list(F.when(good, F.struct("y", "pixels")))).alias("r"),
     )
+    return frames.withColumn("pixels", F.flatten(F.transform("r", lambda r: r["pixels"]))).drop("r")
 
 
 def complete_frames(scanlines: DataFrame, requests: DataFrame) -> DataFrame:

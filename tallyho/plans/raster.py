@@ -6,7 +6,7 @@ view; invalid requests are never rendered and can be listed with their reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions import png
@@ -180,9 +180,12 @@ def client_render_load(spark: SparkSession, folder: str) -> DataFrame:
 def worker_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Per worker tag: image rows received, usable, repeated copies, unusable, orphans.
 
-    A copy is repeated when an earlier usable copy of the same image row was received;
-    unusable rows belong to a valid request but have a bad ``y`` or length; orphans belong
-    to no request; rows of invalid requests count as ``invalid_request``.
+    A copy is repeated when an earlier usable copy of the same image row was received (ties
+    on receipt time go to the smaller worker tag); unusable rows belong to a valid request
+    but have a bad ``y`` or length; orphans belong to no request; rows of invalid requests
+    count as ``invalid_request``. Repeats are usable rows minus first copies, and the first
+    copy of each image row is found by an aggregate that combines copies map-side, so a row
+    received very many times never gathers in one task.
     """
     scan = _scanlines(spark, folder)
     requests = _requests(spark, folder)
@@ -192,19 +195,33 @@ def worker_receipts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("width").alias("req_width"),
         F.col("height").alias("req_height"),
     )
-    rows = scan.join(side, "work_id", "left")
+    rows = scan.select("work_id", "y", "pixels", "received_at", "worker").join(side, "work_id", "left")
     usable = F.col("valid") & (F.col("y") >= 0) & (F.col("y") < F.col("req_height")) & (F.size("pixels") == F.col("req_width"))
-    rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
-    first = F.row_number().over(Window.partitionBy("work_id", "y", "usable").orderBy("received_at", "worker"))
-    ranked = rows.withColumn("copy", first)
-    return ranked.groupBy("worker").agg(
+    rows = rows.select("work_id", "y", "received_at", "worker", "valid", F.coalesce(usable, F.lit(False)).alias("usable"))
+    firsts = (
+        rows.filter("usable")
+        .groupBy("work_id", "y")
+        .agg(F.min_by("worker", F.struct("received_at", "worker")).alias("worker"))
+        .groupBy("worker")
+        .agg(F.count(F.lit(1)).alias("firsts"))
+    )
+    totals = rows.groupBy("worker").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("usable"), 1)).alias("usable"),
-        F.count(F.when(F.col("usable") & (F.col("copy") > 1), 1)).alias("repeats"),
         F.count(F.when(~F.col("usable") & F.col("valid"), 1)).alias("unusable"),
         F.count(F.when(F.col("valid").isNull(), 1)).alias("orphans"),
         F.count(F.when(~F.col("valid"), 1)).alias("invalid_request"),
     )
+    joined = totals.join(firsts, "worker", "left")
+    return joined.select(
+        "worker",
+        "rows",
+        "usable",
+        (F.col("usable") - F.coalesce("firsts", F.lit(0))).alias("repeats"),
+        "unusable",
+        "orphans",
+        "invalid_request",
+    )
 
 
 # ------------------------------------------------------------------------- reference SQL

@@ -215,3 +215,22 @@ def test_packing_pixels_equals_rendered_rows(spark, small):
     packed = {(r["work_id"], r["y"]): r["pixels"] for r in raster.assemble_scanlines(raster.render_pixels(req)).collect()}
     rows = {(r["work_id"], r["y"]): r["pixels"] for r in raster.render_scanlines(req).collect()}
     assert packed == rows
+
+
+def test_copies_are_combined_before_the_shuffle(spark, small):
+    for query in (plans.assemble_frames, plans.worker_receipts):
+        plan = query(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "partial_min_by" in plan and "Window" not in plan, plan
+
+
+def test_many_copies_of_one_row(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 11, 1)
+    req = requests(spark, [(1, 2, 2, 10, 1.0, 0.0, 0.0)])
+    rows = [(1, 0, 2, 2, [5, 5], t0 + dt.timedelta(seconds=i % 50 + 1), "w") for i in range(3000)]
+    rows += [(1, 0, 2, 2, [1, 2], t0, "w"), (1, 1, 2, 2, [3, 4], t0, "w")]
+    df = scanline_rows(spark, rows).repartition(6)
+    frames = fr.complete_frames(df, req).collect()
+    assert [(r["work_id"], r["pixels"]) for r in frames] == [(1, [1, 2, 3, 4])]
+    assert [tuple(r)[1:] for r in fr.frame_status(df, req).collect()] == [(2, 2, 0, 3000, 0, True)]
