@@ -205,3 +205,30 @@ def test_parse_wide_lines_strict_and_lenient(spark):
         wide.parse_wide_lines(df, years=(2014, 2015, 2016)).collect()
     ok = wide.parse_wide_lines(df.filter(df.line.startswith("MARIE")), years=(2014, 2015, 2016))
     assert [tuple(r) for r in wide.sum_columns(ok).collect()] == [(1, 2, 3)]
+
+
+def test_drop_positions_of_raw_export(spark):
+    from tallyho.operators import wide
+
+    df = spark.createDataFrame([("MARIE", "9", "9", "3", "0", "5", "9", "9")], "a string, b string, c string, d string, e string, f string, g string, h string")
+    assert [tuple(r) for r in wide.drop_positions(df).collect()] == [("MARIE", "3", "0", "5")]
+
+
+def test_wide_sum_gives_null_row_but_keyed_sum_no_rows(spark):
+    from tallyho.operators import wide
+
+    records = spark.createDataFrame([("MARIE", "3", "0", "5")], "`JMÉNO` string, `2014` string, `2015` string, `2016` string")
+    none = wide.filter_prefix(records, "JMÉNO", "ZZ")
+    assert [tuple(r) for r in wide.sum_columns(wide.wide_counts(none)).collect()] == [(None, None, None)]
+    assert wide.sum_by_key(wide.unpivot_years(wide.wide_counts(none)), "year").count() == 0
+    some = wide.filter_prefix(records, "JMÉNO", "MA")
+    assert wide.sum_columns(wide.wide_counts(some)).columns == ["sum(2014)", "sum(2015)", "sum(2016)"]
+
+
+def test_headed_files_with_a_second_file(spark):
+    df = lines_df(
+        spark,
+        {"a.csv": [FULL_HEADER] + [full_line(n, c) for n, c in NAMES], "b.csv": [FULL_HEADER, full_line("MARIE", {2014: "1", 2015: "1", 2016: "1"}), FULL_HEADER]},
+    )
+    assert [tuple(r) for r in counts.prefix_year_total_of(df, prefix="").collect()] == [(2016, 26 + 2016)]
+    assert [tuple(r) for r in counts.prefix_year_total_of(df).collect()] == [(2016, 13)]
