@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Arrow batches sent to Python are cut at this size as well as at 10,000 rows, so a batch of
+# whole frames (one array per image) stays small.
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A local session with the settings the jobs assume: UTC, AQE on, UI off."""
     builder = (
@@ -19,6 +24,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
