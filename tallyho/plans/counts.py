@@ -252,7 +252,7 @@ def export_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return wide.sort_by_key(export_year_totals(tables.read_table(spark, folder, tables.EXPORT_LINES)), "year")
 
 
-# ------------------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over views named after the tables; they state each result
 # independently of the Spark plans above and are compared with them in the tests.
 

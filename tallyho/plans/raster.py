@@ -224,7 +224,7 @@ def worker_receipts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over views named after the tables, compared with the plans in tests.
 # The escape loop is a recursive CTE keyed on the pixel, so only each pixel's latest
 # step is kept.

@@ -105,7 +105,7 @@ def word_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements for the final results, compared with the streams in tests.
 
 _TOKEN_COUNTS_SQL = r"""

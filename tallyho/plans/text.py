@@ -112,7 +112,7 @@ def late_text_files(spark: SparkSession, folder: str, hours: int = LATE_AFTER_HO
     )
 
 
-# ------------------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over views named after the tables, compared with the plans in tests.
 
 _TOKENS_SQL = r"""

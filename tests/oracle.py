@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare with Spark rows."""
+"""Run DuckDB SQL in DuckDB over the same Parquet tables and compare with Spark rows."""
 
 from __future__ import annotations
 
@@ -56,5 +56,5 @@ def assert_same_or_both_fail(df, folder: str, sql: str) -> None:
             df.collect()
         except Exception:
             return
-        raise AssertionError("the reference SQL fails but the query returned rows")
+        raise AssertionError("the DuckDB SQL fails but the query returned rows")
     assert_same(df, folder, sql)

@@ -1,4 +1,4 @@
-"""Count-file queries: unit cases on small tables built here, and reference SQL checks."""
+"""Count-file queries: unit cases on small tables built here, and DuckDB SQL checks."""
 
 import pytest
 
@@ -70,6 +70,7 @@ def test_prefix_total_headed_csv(spark, clean):
 
 
 def test_headed_csv_honours_quotes_and_rejects_other_headers(spark):
+    # Made-up files: a quoted name holding a comma, and a second file with a different header.
     quoted = lines_df(spark, {"a.csv": [FULL_HEADER, '"MA, X",' + ",".join(["1"] * 117), full_line("MARIE", {2016: " 5"})]})
     assert [tuple(r) for r in counts.prefix_year_total_of(quoted).collect()] == [(2016, 6)]
     mixed = lines_df(spark, {"a.csv": [FULL_HEADER, full_line("MARIE", {})], "b.csv": [HEADER, "MARIE,1,2,3"]})
@@ -78,6 +79,7 @@ def test_headed_csv_honours_quotes_and_rejects_other_headers(spark):
 
 
 def test_strict_totals_fail_on_bad_lines(spark):
+    # Malformed lines made up for the test: blank cell, short line, letter, quoted comma, empty.
     for bad in ["A,1,,3", "B,1,2", "C,1,x,3", '"E,F",1,2,3', ""]:
         df = lines_df(spark, {"a.csv": [FULL_HEADER, full_line("OK", {}), bad]})
         with pytest.raises(Exception, match="malformed count line"):
@@ -99,6 +101,7 @@ def test_lenient_cells(spark):
 
 
 def test_prefix_lines_strict_only_on_matching_lines(spark):
+    # Made-up lines: a malformed line that does not match the prefix, and a short one that does.
     ok = lines_df(spark, {"a.csv": [FULL_HEADER, full_line("MARIE", {2016: "4"}), "XX,bad", "MAREK," + ",".join(["1"] * 10)]})
     assert [tuple(r) for r in counts.prefix_year_lines_of(ok).collect()] == [(2016, 4)]
     bad = lines_df(spark, {"a.csv": [FULL_HEADER, full_line("MARIE", {1950: "n/a"})]})
@@ -107,6 +110,7 @@ def test_prefix_lines_strict_only_on_matching_lines(spark):
 
 
 def test_bad_line_reasons(spark):
+    # Made-up malformed lines: empty, spaces only, short, a bad cell; then a good line and a header.
     df = lines_df(spark, {"a.csv": [FULL_HEADER, "", "   ", "A,1,2", full_line("B", {1990: "x"}), full_line("C", {}), FULL_HEADER]})
     got = {r["line_no"]: r["reason"] for r in counts.bad_lines(df).collect()}
     assert got == {2: "empty", 3: "short", 4: "short", 5: "bad_cell"}
@@ -161,7 +165,7 @@ def test_select_years_reads_listed_years_only(spark, clean):
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
-def test_matches_reference_sql(spark, request, folder_name, query, sql):
+def test_matches_duckdb_sql(spark, request, folder_name, query, sql):
     folder = request.getfixturevalue(folder_name)
     assert_same(query(spark, folder), folder, sql)
 
@@ -188,7 +192,7 @@ def test_no_python_in_year_totals(spark, small):
     [(counts.totals_by_year, counts.STRICT_YEAR_TOTALS_SQL), (counts.prefix_year_total_lines, counts.STRICT_PREFIX_LINES_TOTAL_SQL)],
     ids=lambda v: getattr(v, "__name__", None),
 )
-def test_strict_queries_match_reference_sql(spark, request, folder_name, query, sql):
+def test_strict_queries_match_duckdb_sql(spark, request, folder_name, query, sql):
     from tests.oracle import assert_same_or_both_fail
 
     folder = request.getfixturevalue(folder_name)

@@ -53,6 +53,7 @@ def test_year_totals_job_writes_sorted_tsv(spark, count_files):
 
 
 def test_year_totals_job_fails_without_output(spark, count_files):
+    # A made-up malformed file.
     write(count_files / "in" / "c.csv", [FULL_HEADER, "BAD,1,x"])
     out = str(count_files / "bad-out")
     with pytest.raises(Exception, match="malformed count line"):

@@ -50,6 +50,7 @@ def test_four_by_four_fixture(spark):
 
 
 def test_invalid_requests_are_quarantined(spark):
+    # Made-up requests, each breaking one rule (and one valid request).
     df = requests(
         spark,
         [
@@ -85,6 +86,7 @@ def test_frames_from_shuffled_and_repeated_rows(spark):
     import datetime as dt
 
     t0 = dt.datetime(2024, 11, 1)
+    # Made-up received rows: shuffled, repeated, out of range, too short, of an invalid and of an unknown request.
     req = requests(spark, [(1, 2, 3, 10, 1.0, 0.0, 0.0), (2, 2, 2, 10, 1.0, 0.0, 0.0), (3, 0, 2, 10, 1.0, 0.0, 0.0)])
     rows = [
         (1, 2, 2, 3, [5, 6], t0 + dt.timedelta(seconds=3), "w"),
@@ -143,7 +145,7 @@ def test_png_round_trip(spark):
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
-def test_render_matches_reference_sql(spark, small, query, sql):
+def test_render_matches_duckdb_sql(spark, small, query, sql):
     assert_same(query(spark, small), small, sql)
 
 
@@ -160,7 +162,7 @@ def test_render_matches_reference_sql(spark, small, query, sql):
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
-def test_received_rows_match_reference_sql(spark, request, folder_name, query, sql):
+def test_received_rows_match_duckdb_sql(spark, request, folder_name, query, sql):
     folder = request.getfixturevalue(folder_name)
     assert_same(query(spark, folder), folder, sql)
 

@@ -60,7 +60,7 @@ def test_latest_delivery_counts_once(spark):
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
-def test_matches_reference_sql(spark, request, folder_name, query, sql):
+def test_matches_duckdb_sql(spark, request, folder_name, query, sql):
     folder = request.getfixturevalue(folder_name)
     assert_same(query(spark, folder), folder, sql)
 
