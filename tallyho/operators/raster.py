@@ -20,7 +20,7 @@ from tallyho.functions import raster as R
 from tallyho.functions.escape import escape_time_udf, render_rows
 
 REQUEST_COLUMNS = ("work_id", "width", "height", "max_iterations", "zoom", "offset_x", "offset_y")
-PIXELS_PER_PARTITION = 200_000
+PIXELS_PER_PARTITION = 750_000  # enough work per task to amortise its start; rows are hashed, so costs mix
 MAX_WAVES = 20  # at most this many partitions per core: beyond it tasks grow instead
 
 

@@ -236,3 +236,10 @@ def test_headed_files_with_a_second_file(spark):
     )
     assert [tuple(r) for r in counts.prefix_year_total_of(df, prefix="").collect()] == [(2016, 26 + 2016)]
     assert [tuple(r) for r in counts.prefix_year_total_of(df).collect()] == [(2016, 13)]
+
+
+def test_headed_prefix_total_pushes_prefilter_and_prunes(spark, small):
+    plan = counts.prefix_year_total(spark, small)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "StringStartsWith(line,MA)" in scan and 'StringStartsWith(line,")' in scan
+    assert "ReadSchema: struct<line_no:int,line:string>" in scan
