@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import cells as C
@@ -127,6 +127,23 @@ def initial_year_totals(spark: SparkSession, folder: str) -> DataFrame:
     return wide.sum_by_key(long, ["initial", "year"]).select("initial", "year", "total")
 
 
+TOP_NAMES = 10  # names reported per year
+
+
+def top_names_by_year(spark: SparkSession, folder: str, top: int = TOP_NAMES) -> DataFrame:
+    """The ``top`` names with the highest valid count in each year (lenient parsing):
+    ``year, rank, name, total``; ties go to the smaller name.
+
+    Counts are summed per name and year first (combined map-side), so each year's ranking
+    sorts one row per distinct name, however many lines and files repeat it.
+    """
+    long = wide.unpivot_lines(_parsed(_count_lines(spark, folder)), keep=())
+    totals = wide.sum_by_key(long.filter(F.col("count").isNotNull()), ["year", "name"])
+    order = Window.partitionBy("year").orderBy(F.col("total").desc(), F.col("name"))
+    ranked = totals.withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= top).select("year", F.col("rank").cast("int").alias("rank"), "name", "total")
+
+
 # ------------------------------------------------------------------------- checks
 
 
@@ -371,3 +388,10 @@ SELECT line_id, file_name, line_no,
                                                      THEN '"' || replace(x, '"', '""') || '"' ELSE x END), ',') AS line
 FROM k
 """
+
+TOP_NAMES_BY_YEAR_SQL = _COUNT_CELLS_SQL + r"""
+, totals AS (SELECT year, name, sum(count)::BIGINT AS total FROM c WHERE count IS NOT NULL GROUP BY year, name)
+SELECT year, rank::INTEGER AS rank, name, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY total DESC, name) AS rank FROM totals
+) WHERE rank <= 10
+"""

@@ -112,6 +112,27 @@ def late_text_files(spark: SparkSession, folder: str, hours: int = LATE_AFTER_HO
     )
 
 
+def arrival_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival hour (UTC, ``yyyy-MM-dd--HH``): deliveries, lines, and the mean and
+    largest lag of a delivery behind its file's modification, in hours."""
+    per_delivery = arrival_buckets(deliveries_of(_text_lines(spark, folder)))
+    lag_us = F.unix_micros("arrived_at") - F.unix_micros("modified_at")
+    hours = F.lit(3_600_000_000.0)
+    per_hour = per_delivery.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("lines").alias("lines"),
+        F.sum(lag_us).alias("lag_us"),
+        F.max(lag_us).alias("max_lag_us"),
+    )
+    return per_hour.select(
+        "bucket",
+        "deliveries",
+        "lines",
+        (F.col("lag_us") / F.col("deliveries") / hours).alias("mean_lag_hours"),
+        (F.col("max_lag_us") / hours).alias("max_lag_hours"),
+    )
+
+
 # ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over views named after the tables, compared with the plans in tests.
 
@@ -169,3 +190,15 @@ SELECT dir, file_name, modified_at, arrived_at,
        (epoch_us(arrived_at) - epoch_us(modified_at)) / 3600000000.0 AS lag_hours, lines::BIGINT AS lines
 FROM d WHERE epoch_us(arrived_at) - epoch_us(modified_at) > 24 * 3600000000
 """
+
+ARRIVAL_LAG_BY_HOUR_SQL = r"""
+WITH d AS (
+  SELECT arrived_at, max(modified_at) AS modified_at, count(*) AS lines
+  FROM text_lines GROUP BY dir, file_name, arrived_at
+)
+SELECT strftime(timezone('UTC', arrived_at), '%Y-%m-%d--%H') AS bucket, count(*)::BIGINT AS deliveries,
+       sum(lines)::BIGINT AS lines,
+       sum(epoch_us(arrived_at) - epoch_us(modified_at))::DOUBLE / count(*) / 3600000000.0 AS mean_lag_hours,
+       max(epoch_us(arrived_at) - epoch_us(modified_at)) / 3600000000.0 AS max_lag_hours
+FROM d GROUP BY 1
+"""

@@ -162,6 +162,7 @@ def test_select_years_reads_listed_years_only(spark, clean):
         (counts.prefix_year_total_pairs, counts.HEADED_PREFIX_TOTAL_SQL),
         (counts.export_totals_by_year, counts.EXPORT_YEAR_TOTALS_SQL),
         (counts.export_cleanup, counts.EXPORT_CLEANUP_SQL),
+        (counts.top_names_by_year, counts.TOP_NAMES_BY_YEAR_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )

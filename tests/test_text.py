@@ -57,6 +57,7 @@ def test_latest_delivery_counts_once(spark):
         (text.initial_counts_distinct_files, text.LATEST_DELIVERY_INITIAL_COUNTS_SQL),
         (text.duplicate_deliveries, text.DUPLICATE_DELIVERIES_SQL),
         (text.late_text_files, text.LATE_TEXT_FILES_SQL),
+        (text.arrival_lag_by_hour, text.ARRIVAL_LAG_BY_HOUR_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
