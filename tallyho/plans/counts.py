@@ -144,6 +144,25 @@ def top_names_by_year(spark: SparkSession, folder: str, top: int = TOP_NAMES) ->
     return ranked.filter(F.col("rank") <= top).select("year", F.col("rank").cast("int").alias("rank"), "name", "total")
 
 
+def name_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per name with at least one positive count: the year of its highest total (the
+    earliest such year on ties), that total, and its first and last year with a positive
+    total: ``name, peak_year, peak_total, first_year, last_year`` (lenient parsing)."""
+    long = wide.unpivot_lines(_parsed(_count_lines(spark, folder)), keep=())
+    totals = wide.sum_by_key(long.filter(F.col("count").isNotNull()), ["name", "year"]).filter(F.col("total") > 0)
+    peak = F.max(F.struct("total", (-F.col("year")).alias("neg_year")))
+    per_name = totals.groupBy("name").agg(
+        peak.alias("peak"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    return per_name.select(
+        "name",
+        (-F.col("peak.neg_year")).cast("int").alias("peak_year"),
+        F.col("peak.total").alias("peak_total"),
+        "first_year",
+        "last_year",
+    )
+
+
 # ------------------------------------------------------------------------- checks
 
 
@@ -395,3 +414,10 @@ SELECT year, rank::INTEGER AS rank, name, total FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY total DESC, name) AS rank FROM totals
 ) WHERE rank <= 10
 """
+
+NAME_TREND_SQL = _COUNT_CELLS_SQL + r"""
+, totals AS (SELECT name, year, sum(count)::BIGINT AS total FROM c WHERE count IS NOT NULL GROUP BY name, year HAVING sum(count) > 0)
+SELECT name, arg_max(year, (total, -year))::INTEGER AS peak_year, max(total)::BIGINT AS peak_total,
+       min(year)::INTEGER AS first_year, max(year)::INTEGER AS last_year
+FROM totals GROUP BY name
+"""

@@ -163,6 +163,7 @@ def test_select_years_reads_listed_years_only(spark, clean):
         (counts.export_totals_by_year, counts.EXPORT_YEAR_TOTALS_SQL),
         (counts.export_cleanup, counts.EXPORT_CLEANUP_SQL),
         (counts.top_names_by_year, counts.TOP_NAMES_BY_YEAR_SQL),
+        (counts.name_trend, counts.NAME_TREND_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
