@@ -115,14 +115,16 @@ def plane_axis(index: np.ndarray, size: np.ndarray, zoom: np.ndarray, offset: np
 PIXELS_PER_CHUNK = 1_000_000  # pixels whose coordinates are built at once
 
 
-def scanline_counts(rows: pd.DataFrame) -> list[np.ndarray]:
-    """Iteration counts of whole image rows: one int32 array of length ``width`` per row.
-
-    ``rows`` has ``y, width, height, max_iterations, zoom, offset_x, offset_y``. The rows'
-    pixels are computed together, in chunks of about ``PIXELS_PER_CHUNK`` pixels.
+def scanline_chunks(rows: pd.DataFrame):
+    """Iteration counts of whole image rows, chunk by chunk: yields ``(start, stop, counts)``
+    where ``counts`` holds one int32 array of length ``width`` for each of rows
+    ``start … stop-1``.
+
+    ``rows`` has ``y, width, height, max_iterations, zoom, offset_x, offset_y``. A chunk
+    covers about ``PIXELS_PER_CHUNK`` pixels (at least one row), which bounds memory however
+    wide the images are.
     """
     widths = rows["width"].to_numpy(dtype=np.int64)
-    out: list[np.ndarray] = []
     start = 0
     while start < len(rows):
         stop = start + 1
@@ -132,14 +134,21 @@ def scanline_counts(rows: pd.DataFrame) -> list[np.ndarray]:
             stop += 1
         part = rows.iloc[start:stop]
         w = widths[start:stop]
-        reps = lambda col: np.repeat(part[col].to_numpy(), w)
+
+        def reps(col):
+            return np.repeat(part[col].to_numpy(), w)
+
         x = np.concatenate([np.arange(n) for n in w]) if len(w) > 1 else np.arange(w[0])
         cx = plane_axis(x, reps("width"), reps("zoom"), reps("offset_x"))
         cy = plane_axis(reps("y"), reps("height"), reps("zoom"), reps("offset_y"))
         counts = escape_counts(cx, cy, reps("max_iterations"))
-        out.extend(np.split(counts, np.cumsum(w)[:-1]))
+        yield start, stop, np.split(counts, np.cumsum(w)[:-1])
         start = stop
-    return out
+
+
+def scanline_counts(rows: pd.DataFrame) -> list[np.ndarray]:
+    """Iteration counts of whole image rows: one int32 array of length ``width`` per row."""
+    return [counts for _, _, chunk in scanline_chunks(rows) for counts in chunk]
 
 
 VIEW_PARAMETERS = ["zoom", "offset_x", "offset_y"]
@@ -147,13 +156,16 @@ VIEW_PARAMETERS = ["zoom", "offset_x", "offset_y"]
 
 def render_rows(batches):
     """``mapInPandas`` body: image rows in; the same rows, without the view parameters
-    (zoom and offsets), with their ``pixels`` out. Other columns pass through."""
+    (zoom and offsets), with their ``pixels`` out. Other columns pass through. One output
+    batch per chunk of pixels, so output batches stay small for wide images."""
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        out = pdf.drop(columns=VIEW_PARAMETERS)
-        out["pixels"] = scanline_counts(pdf)
-        yield out
+        kept = pdf.drop(columns=VIEW_PARAMETERS)
+        for start, stop, counts in scanline_chunks(pdf):
+            out = kept.iloc[start:stop].copy()
+            out["pixels"] = counts
+            yield out
 
 
 @F.pandas_udf(T.IntegerType())

@@ -102,7 +102,7 @@ def select_year_cells(lines: DataFrame, years: Sequence[int], keep: Sequence[str
     extracted, so a filter on year costs one cell per line instead of 117."""
     wanted = sorted({y for y in years if C.FIRST_YEAR <= y <= C.LAST_YEAR})
     if not wanted:
-        return lines.select(*keep, F.lit(None).cast("int").alias("year"), F.lit(None).cast("bigint").alias("count")).limit(0)
+        return lines.select(*keep, F.lit(None).cast("int").alias("year"), F.lit(None).cast("bigint").alias("count")).filter(F.lit(False))
     picked = F.array(
         *[
             F.struct(F.lit(y).alias("year"), C.count_value(F.try_element_at(F.col("fields"), F.lit(y - C.FIRST_YEAR + 2))).alias("count"))
