@@ -130,3 +130,29 @@ def test_read_lines_reads_folders_recursively(spark, count_files):
     lines = files.read_lines(spark, [str(count_files / "in")])
     assert lines.count() == 7
     assert lines.filter(F.col("line").endswith("\r")).count() == 0
+
+
+def test_word_counts_and_arrival_hour_jobs(spark, tmp_path):
+    import datetime as dt
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("Anna ANNA, Anna\nx\n", encoding="utf-8")
+    words_out = str(tmp_path / "words")
+    jobs.word_counts_job(spark, [str(tmp_path / "in")], words_out)
+    got = {r["k"]: r["v"] for r in ssinks.read_tuple_lines(spark, words_out, "k", "v").collect()}
+    assert got == {"Anna": 2, "ANNA,": 1, "x": 1}
+    t0 = dt.datetime(2024, 11, 22, 13, 5)
+    rows = [(1, "inbox/a", "f", 1, t0, t0, "A b"), (2, "inbox/a", "g", 1, t0, t0 + dt.timedelta(hours=1), "A")]
+    lines = spark.createDataFrame(rows, "line_id bigint, dir string, file_name string, line_no int, modified_at timestamp, arrived_at timestamp, line string")
+    hours_out = tmp_path / "hours"
+    jobs.arrival_hour_job(lines, str(hours_out))
+    assert sorted(os.listdir(hours_out))[-2:] == ["bucket=2024-11-22--13", "bucket=2024-11-22--14"]
+    assert sorted(read_text(hours_out / "bucket=2024-11-22--13")) == ["(A,1)", "(b,1)"]
+
+
+def test_quarantine_job_keeps_reasons(spark, tmp_path):
+    rows = [(1, 4, 4, 10, 1.0, 0.0, 0.0), (2, 4, 4, 10, -1.0, 0.0, 0.0), (3, 4, 4, 10, 1.0, float("nan"), 0.0)]
+    requests = spark.createDataFrame(rows, "work_id bigint, width int, height int, max_iterations int, zoom double, offset_x double, offset_y double")
+    out = str(tmp_path / "quarantine")
+    jobs.quarantine_job(requests, out)
+    assert sorted((r["work_id"], r["reason"]) for r in spark.read.parquet(out).collect()) == [(2, "zoom"), (3, "offset")]
