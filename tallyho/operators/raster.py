@@ -1,11 +1,12 @@
 """Escape-time images as Spark jobs over a table of render requests.
 
 A request ``(work_id, width, height, max_iterations, zoom, offset_x, offset_y)`` expands to
-its ``width x height`` pixels. The expansion happens in two steps with an exchange between
-them: requests become image rows (scanlines), the scanlines are hash-partitioned on
-``(work_id, y)`` into a number of partitions sized by the total pixel count, and only then
-are they expanded to pixels. A single 1200 x 900 request is therefore spread over many
-tasks, and the uneven cost of rows (the set's interior runs to the cap) averages out.
+its ``width x height`` pixels. Requests first become image rows (scanlines); the rows are
+hash-partitioned on ``(work_id, y)`` into a number of partitions sized by the total pixel
+count, and each task renders its rows in NumPy, emitting one array of counts per row. A
+single 1200 x 900 request is therefore spread over many tasks, and the uneven cost of rows
+(the set's interior runs to the cap) averages out. Pixel tables, when wanted, are exploded
+from the row arrays.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def render_scanlines(requests: DataFrame, partitions: int | None = None, keep: t
     """Iteration counts of every image row of every valid request, as one array per row:
     ``keep…, work_id, width, height, max_iterations, y, pixels``.
 
-    Each task renders its image rows together in NumPy (see ``escape.scanline_counts``);
+    Each task renders its image rows together in NumPy (see ``escape.scanline_chunks``);
     no aggregation is needed to pack a row, as the row is the unit of work.
     """
     grid = scanline_grid(requests.select(*keep, *REQUEST_COLUMNS), partitions)
