@@ -58,22 +58,21 @@ def write_bucketed(
     bucket: str | Column | None = None,
     max_records_per_file: int = 1_000_000,
 ) -> None:
-    """Append ``(key,value)`` lines to folders ``bucket=<yyyy-MM-dd--HH>`` below ``path``.
+    """Append ``(key,value)`` lines to hourly folders below ``path``.
 
-    ``bucket`` is a fixed hour string (default: the current hour, as a rolling file sink
-    would name it) or a column giving each row its own hour. Files roll after
+    With ``bucket`` a fixed hour string (default: the current hour, as a rolling file sink
+    names it) the lines go to the folder ``path/<yyyy-MM-dd--HH>``. With ``bucket`` a
+    column, each row goes to ``path/bucket=<its hour>``. Files roll after
     ``max_records_per_file`` lines, which bounds their size.
     """
-    if bucket is None:
-        bucket = hour_bucket()
-    bucket_col = F.lit(bucket) if isinstance(bucket, str) else bucket
-    out = df.select(bucket_col.alias(BUCKET_COLUMN), tuple_text(F.col(key), F.col(value)).alias("value"))
-    (
-        out.write.mode("append")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(BUCKET_COLUMN)
-        .text(path)
-    )
+    lines = tuple_text(F.col(key), F.col(value)).alias("value")
+    writer_opts = {"maxRecordsPerFile": max_records_per_file}
+    if bucket is None or isinstance(bucket, str):
+        hour = bucket or hour_bucket()
+        df.select(lines).write.mode("append").options(**writer_opts).text(f"{path.rstrip('/')}/{hour}")
+        return
+    out = df.select(bucket.alias(BUCKET_COLUMN), lines)
+    out.write.mode("append").options(**writer_opts).partitionBy(BUCKET_COLUMN).text(path)
 
 
 def write_files_per_key(df: DataFrame, path: str, key: str, order: Sequence[str], mode: str = "overwrite") -> None:

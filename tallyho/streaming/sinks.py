@@ -45,7 +45,11 @@ def read_tuple_lines(spark, path: str, key: str, value: str, key_type: str = "st
 
     The value follows the last comma, so a key may itself hold commas or parentheses.
     """
-    raw = spark.read.text(path)
+    return parse_tuple_lines(spark.read.text(path), key, value, key_type)
+
+
+def parse_tuple_lines(raw: DataFrame, key: str, value: str, key_type: str = "string") -> DataFrame:
+    """Parse ``(key,value)`` text lines (column ``value``); bucket and batch columns are kept."""
     line = F.col("value")
     tail = F.substring_index(line, ",", -1)
     number = F.substr(tail, F.lit(1), F.length(tail) - 1)

@@ -100,7 +100,7 @@ def test_bucketed_sink_appends_and_rolls(spark, tmp_path):
     out = str(tmp_path / "out")
     sinks.write_bucketed(df, out, "k", "v", bucket="2024-11-22--13", max_records_per_file=3)
     sinks.write_bucketed(df, out, "k", "v", bucket="2024-11-22--13", max_records_per_file=3)
-    folder = tmp_path / "out" / "bucket=2024-11-22--13"
+    folder = tmp_path / "out" / "2024-11-22--13"
     parts = [p for p in os.listdir(folder) if p.startswith("part-")]
     assert len(parts) >= 8
     assert sorted(read_text(folder)) == sorted([f"({chr(65 + i)},{i})" for i in range(10)] * 2)
@@ -137,9 +137,11 @@ def test_word_counts_and_arrival_hour_jobs(spark, tmp_path):
 
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.txt").write_text("Anna ANNA, Anna\nx\n", encoding="utf-8")
-    words_out = str(tmp_path / "words")
-    jobs.word_counts_job(spark, [str(tmp_path / "in")], words_out)
-    got = {r["k"]: r["v"] for r in ssinks.read_tuple_lines(spark, words_out, "k", "v").collect()}
+    words_out = tmp_path / "words"
+    jobs.word_counts_job(spark, [str(tmp_path / "in")], str(words_out))
+    (hour,) = os.listdir(words_out)
+    assert len(hour) == len("2024-11-22--13") and hour[10:12] == "--"
+    got = {r["k"]: r["v"] for r in ssinks.read_tuple_lines(spark, str(words_out / hour), "k", "v").collect()}
     assert got == {"Anna": 2, "ANNA,": 1, "x": 1}
     t0 = dt.datetime(2024, 11, 22, 13, 5)
     rows = [(1, "inbox/a", "f", 1, t0, t0, "A b"), (2, "inbox/a", "g", 1, t0, t0 + dt.timedelta(hours=1), "A")]

@@ -181,7 +181,10 @@ def test_initial_counts_job_modes_agree(spark, tmp_path, interval):
         query.stop()
         got = ssinks.last_per_key(ssinks.read_tuple_lines(spark, out, "initial", "total"), "initial", "total")
     else:
-        got = ssinks.read_tuple_lines(spark, out, "initial", "total")
+        import os
+
+        (hour,) = os.listdir(out)
+        got = ssinks.read_tuple_lines(spark, f"{out}/{hour}", "initial", "total")
     assert {r["initial"]: r["total"] for r in got.collect()} == {"A": 3, "M": 1, "Š": 1, "x": 1}
 
 
