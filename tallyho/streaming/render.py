@@ -1,14 +1,16 @@
 """Rendering requests as they arrive.
 
 Each micro-batch splits its requests into valid ones, whose pixels are rendered and written
-to ``pixels/batch=<id>``, and invalid ones, written with their reason to
-``quarantine/batch=<id>``. Both writes overwrite their batch's folder, so a batch replayed
-after a failure replaces its first attempt: every request's pixels are written once.
+to ``rows/batch=<id>`` (one array of counts per image row, the compact form of the pixel
+table), and invalid ones, written with their reason to ``quarantine/batch=<id>``. Both
+writes overwrite their batch's folder, so a batch replayed after a failure replaces its
+first attempt: every request's pixels are written once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyho.operators import raster
@@ -21,8 +23,8 @@ class RenderBatch:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         raster.quarantine(df).write.mode("overwrite").parquet(f"{self.output}/quarantine/batch={batch_id}")
-        pixels = raster.render_pixels(df).select("work_id", "x", "y", "iterations", "grey")
-        pixels.write.mode("overwrite").parquet(f"{self.output}/pixels/batch={batch_id}")
+        rows = raster.render_scanlines(df).select("work_id", "y", "max_iterations", "pixels")
+        rows.write.mode("overwrite").parquet(f"{self.output}/rows/batch={batch_id}")
         df.unpersist()
 
 
@@ -33,8 +35,10 @@ def start_render_stream(requests: DataFrame, output: str, checkpoint: str, proce
 
 
 def rendered(spark, output: str) -> DataFrame:
-    """All pixels written so far."""
-    return spark.read.parquet(f"{output}/pixels").select("work_id", "x", "y", "iterations", "grey")
+    """All pixels written so far: ``work_id, x, y, iterations, grey``."""
+    rows = spark.read.parquet(f"{output}/rows")
+    pixels = rows.select("work_id", "y", "max_iterations", F.posexplode("pixels").alias("x", "iterations"))
+    return raster.shade(pixels).select("work_id", F.col("x").cast("int"), "y", "iterations", "grey")
 
 
 def quarantined(spark, output: str) -> DataFrame:
