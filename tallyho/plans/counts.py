@@ -163,6 +163,22 @@ def name_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def name_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each name's share of all valid counts of its year (lenient parsing):
+    ``name, year, total, share``, for every name and year with a valid count.
+
+    The per-year totals have one row per year of the format (117 at most), a bound that
+    holds whatever the input size, so they are broadcast to the per-name totals; a shuffle
+    join on 117 keys would put each year in one task.
+    """
+    long = wide.unpivot_lines(_parsed(_count_lines(spark, folder)), keep=())
+    totals = wide.sum_by_key(long.filter(F.col("count").isNotNull()), ["name", "year"])
+    per_year = wide.sum_by_key(totals, "year", "total", "year_total")
+    joined = totals.join(F.broadcast(per_year), "year")
+    share = F.when(F.col("year_total") != 0, F.col("total").cast("double") / F.col("year_total"))
+    return joined.select("name", "year", "total", share.alias("share"))
+
+
 # ------------------------------------------------------------------------- checks
 
 
@@ -421,3 +437,10 @@ SELECT name, arg_max(year, (total, -year))::INTEGER AS peak_year, max(total)::BI
        min(year)::INTEGER AS first_year, max(year)::INTEGER AS last_year
 FROM totals GROUP BY name
 """
+
+NAME_SHARE_BY_YEAR_SQL = _COUNT_CELLS_SQL + r"""
+, totals AS (SELECT name, year, sum(count)::BIGINT AS total FROM c WHERE count IS NOT NULL GROUP BY name, year),
+per_year AS (SELECT year, sum(total) AS year_total FROM totals GROUP BY year)
+SELECT name, year, total, CASE WHEN year_total <> 0 THEN total::DOUBLE / year_total::DOUBLE END AS share
+FROM totals JOIN per_year USING (year)
+"""

@@ -164,6 +164,7 @@ def test_select_years_reads_listed_years_only(spark, clean):
         (counts.export_cleanup, counts.EXPORT_CLEANUP_SQL),
         (counts.top_names_by_year, counts.TOP_NAMES_BY_YEAR_SQL),
         (counts.name_trend, counts.NAME_TREND_SQL),
+        (counts.name_share_by_year, counts.NAME_SHARE_BY_YEAR_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
@@ -245,3 +246,8 @@ def test_headed_prefix_total_pushes_prefilter_and_prunes(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "StringStartsWith(line,MA)" in scan and 'StringStartsWith(line,")' in scan
     assert "ReadSchema: struct<line_no:int,line:string>" in scan
+
+
+def test_year_totals_are_broadcast_to_name_shares(spark, small):
+    plan = counts.name_share_by_year(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
