@@ -154,20 +154,34 @@ def scanline_counts(rows: pd.DataFrame) -> list[np.ndarray]:
 VIEW_PARAMETERS = ["zoom", "offset_x", "offset_y"]
 
 
-def render_rows(batches):
+def grey_levels(counts: np.ndarray, cap: int) -> np.ndarray:
+    """0 where the count reached the cap, else ``255 - floor(n * 255 / cap)``; exact for
+    the non-negative counts the escape loop produces."""
+    n = counts.astype(np.int64)
+    return np.where(n == cap, 0, 255 - (n * 255) // cap).astype(np.int32)
+
+
+def render_rows(batches, grey: bool = False):
     """``mapInPandas`` body: image rows in; the same rows, without the view parameters
-    (zoom and offsets), with their ``pixels`` out. Other columns pass through. One output
-    batch per chunk of pixels, so output batches stay small for wide images."""
+    (zoom and offsets), with their ``pixels`` out (iteration counts, or grey levels when
+    ``grey``). Other columns pass through. One output batch per chunk of pixels, so output
+    batches stay small for wide images."""
     for pdf in batches:
         if len(pdf) == 0:
             continue
         kept = pdf.drop(columns=VIEW_PARAMETERS)
+        caps = pdf["max_iterations"].to_numpy()
         for start, stop, counts in scanline_chunks(pdf):
             out = kept.iloc[start:stop].copy()
-            out["pixels"] = counts
+            out["pixels"] = [grey_levels(c, int(k)) for c, k in zip(counts, caps[start:stop])] if grey else counts
             yield out
 
 
+def render_grey_rows(batches):
+    """``render_rows`` emitting grey levels."""
+    return render_rows(batches, grey=True)
+
+
 @F.pandas_udf(T.IntegerType())
 def escape_time_udf(cx: pd.Series, cy: pd.Series, cap: pd.Series) -> pd.Series:
     """Pandas UDF over ``(cx, cy, cap)`` columns; the cap may differ from row to row."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyho.functions import raster as R
-from tallyho.functions.escape import escape_time_udf, render_rows
+from tallyho.functions.escape import escape_time_udf, render_grey_rows, render_rows
 
 REQUEST_COLUMNS = ("work_id", "width", "height", "max_iterations", "zoom", "offset_x", "offset_y")
 PIXELS_PER_PARTITION = 750_000  # enough work per task to amortise its start; rows are hashed, so costs mix
@@ -94,9 +94,11 @@ def shade(pixels: DataFrame, n: str = "iterations", cap: str = "max_iterations")
     return pixels.withColumn("grey", R.grey_level(F.col(n), F.col(cap)))
 
 
-def render_scanlines(requests: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Iteration counts of every image row of every valid request, as one array per row:
-    ``keep…, work_id, width, height, max_iterations, y, pixels``.
+def render_scanlines(
+    requests: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = (), grey: bool = False
+) -> DataFrame:
+    """Iteration counts (or, with ``grey``, grey levels) of every image row of every valid
+    request, as one array per row: ``keep…, work_id, width, height, max_iterations, y, pixels``.
 
     Each task renders its image rows together in NumPy (see ``escape.scanline_chunks``);
     no aggregation is needed to pack a row, as the row is the unit of work.
@@ -105,7 +107,7 @@ def render_scanlines(requests: DataFrame, partitions: int | None = None, keep: t
     rows = grid.select(*keep, *REQUEST_COLUMNS, F.col("y").cast("int").alias("y"))
     fields = [f for f in rows.schema.fields if f.name not in ("zoom", "offset_x", "offset_y")]
     schema = T.StructType(fields + [T.StructField("pixels", T.ArrayType(T.IntegerType()))])
-    return rows.mapInPandas(render_rows, schema)
+    return rows.mapInPandas(render_grey_rows if grey else render_rows, schema)
 
 
 def render_pixels(requests: DataFrame, partitions: int | None = None) -> DataFrame:

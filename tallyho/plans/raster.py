@@ -48,9 +48,7 @@ def render_scanlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_frames_of(requests: DataFrame, grey: bool = False) -> DataFrame:
     """One row-major frame per valid request, of iteration counts or grey levels."""
-    rows = raster.render_scanlines(requests)
-    if grey:
-        rows = raster.shade_scanlines(rows)
+    rows = raster.render_scanlines(requests, grey=grey)
     return raster.assemble_frames(rows).select("work_id", "width", "height", "pixels")
 
 

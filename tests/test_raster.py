@@ -236,3 +236,10 @@ def test_many_copies_of_one_row(spark):
     frames = fr.complete_frames(df, req).collect()
     assert [(r["work_id"], r["pixels"]) for r in frames] == [(1, [1, 2, 3, 4])]
     assert [tuple(r)[1:] for r in fr.frame_status(df, req).collect()] == [(2, 2, 0, 3000, 0, True)]
+
+
+def test_grey_rows_equal_shaded_counts(spark, small):
+    req = spark.read.parquet(f"{small}/render_requests.parquet")
+    grey = {(r["work_id"], r["y"]): r["pixels"] for r in raster.render_scanlines(req, grey=True).collect()}
+    shaded = {(r["work_id"], r["y"]): r["pixels"] for r in raster.shade_scanlines(raster.render_scanlines(req)).collect()}
+    assert grey == shaded
