@@ -251,3 +251,8 @@ def test_headed_prefix_total_pushes_prefilter_and_prunes(spark, small):
 def test_year_totals_are_broadcast_to_name_shares(spark, small):
     plan = counts.name_share_by_year(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_three_prefix_total_methods_agree(clean):
+    results = [counts.prefix_year_total_of(clean), counts.prefix_year_pairs_of(clean), counts.prefix_year_lines_of(clean)]
+    assert [[tuple(r) for r in df.collect()] for df in results] == [[(2016, 12)]] * 3
