@@ -50,12 +50,16 @@ def quarantine(requests: DataFrame) -> DataFrame:
 
 def partitions_for(requests: DataFrame, pixels_per_partition: int = PIXELS_PER_PARTITION) -> int:
     """Number of render partitions: total pixels / ``pixels_per_partition``, at least the
-    default parallelism and at most ``MAX_WAVES`` times it (so the shuffle's block count
-    stays bounded on a very large input; each task then renders more rows, still in
-    bounded chunks). Costs one small aggregate over the (valid) requests."""
-    cores = requests.sparkSession.sparkContext.defaultParallelism
+    cores present and at most ``MAX_WAVES`` times the cluster's parallelism (the larger of
+    the cores present and ``spark.sql.shuffle.partitions``, as executors may still be
+    joining), so the shuffle's block count stays bounded on a very large input; each task
+    then renders more rows, still in bounded chunks. Costs one small aggregate over the
+    (valid) requests."""
+    spark = requests.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    parallelism = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     total = requests.agg(F.sum(F.col("width").cast("bigint") * F.col("height"))).first()[0] or 0
-    return max(cores, min(math.ceil(total / pixels_per_partition), cores * MAX_WAVES))
+    return max(cores, min(math.ceil(total / pixels_per_partition), parallelism * MAX_WAVES))
 
 
 def scanline_grid(requests: DataFrame, partitions: int | None = None) -> DataFrame:
