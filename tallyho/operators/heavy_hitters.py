@@ -77,15 +77,25 @@ def frequent(summary: DataFrame, fraction: float = DEFAULT_REPORT_FRACTION) -> D
 
 
 def merge_summaries(a: DataFrame, b: DataFrame, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Add two summaries and cut back to ``k`` counters (totals are simply added).
-
-    The cut is the (k+1)-th largest merged counter, found with an ordered take of k+1 rows.
+    """Add two summaries and cut them back to about ``k`` counters (totals are added).
+
+    Subtracting any value ``c`` from all counters keeps the error bound as long as at least
+    ``k + 1`` counters are ``>= c`` (each subtraction then removes at least ``c * (k + 1)``
+    of the stream's mass). The cut is therefore a distributed ``percentile_approx`` guess at
+    the (k+1)-th largest counter, lowered until an exact distributed count confirms it; no
+    task or driver sees more than a few rows. The cut takes a few passes over the merged
+    summary, so callers should persist inputs that are costly to recompute.
     """
     merged = a.unionByName(b).groupBy("word").agg(F.sum("count").alias("count"))
     items = merged.filter(F.col("word").isNotNull())
-    cut_rows = items.orderBy(F.col("count").desc()).offset(k).limit(1).collect()
-    if not cut_rows:
+    n_items = items.count()
+    if n_items <= k:
+        return merged
+    rank = 1.0 - (k + 1) / n_items
+    cut = items.select(F.percentile_approx("count", rank, 10_000)).first()[0] or 0
+    while cut > 0 and items.filter(F.col("count") >= cut).count() < k + 1:
+        cut //= 2
+    if cut <= 0:
         return merged
-    cut = cut_rows[0]["count"]
     kept = items.select("word", (F.col("count") - F.lit(cut)).alias("count")).filter(F.col("count") > 0)
     return kept.unionByName(merged.filter(F.col("word").isNull()))
