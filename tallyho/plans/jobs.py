@@ -83,7 +83,7 @@ def run_text_job(
     discovery_interval: str | None = None,
     checkpoint: str | None = None,
     key: str = "initial",
-    max_records_per_file: int = 1_000_000,
+    max_records_per_file: int = sinks.ROLL_RECORDS,
 ):
     """Token counts over the text files below ``inputs``, per initial (``key="initial"``)
     or per word (``key="word"``).
@@ -116,7 +116,7 @@ def initial_counts_job(
     output: str,
     discovery_interval: str | None = None,
     checkpoint: str | None = None,
-    max_records_per_file: int = 1_000_000,
+    max_records_per_file: int = sinks.ROLL_RECORDS,
 ):
     """Token counts per initial: :func:`run_text_job` with ``key="initial"``."""
     return run_text_job(spark, inputs, output, discovery_interval, checkpoint, "initial", max_records_per_file)

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 HOUR_FORMAT = "yyyy-MM-dd--HH"  # folder name of an hourly output bucket, e.g. 2024-11-22--13
 BUCKET_COLUMN = "bucket"
+# Output files roll at about 1 MiB. Spark closes files by record count, so the count is
+# derived from the size and a typical (key,total) line of 16 bytes.
+ROLL_BYTES = 1024 * 1024
+TYPICAL_LINE_BYTES = 16
+ROLL_RECORDS = ROLL_BYTES // TYPICAL_LINE_BYTES
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -56,7 +61,7 @@ def write_bucketed(
     key: str,
     value: str,
     bucket: str | Column | None = None,
-    max_records_per_file: int = 1_000_000,
+    max_records_per_file: int = ROLL_RECORDS,
 ) -> None:
     """Append ``(key,value)`` lines to hourly folders below ``path``.
 
