@@ -70,3 +70,14 @@ def test_counts_stay_in_the_jvm(spark, small):
     plan = text.initial_counts(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "partial_count" in plan
+
+
+def test_arrival_buckets_are_utc_whatever_the_session_zone(spark, small):
+    before = sorted(tuple(r) for r in text.initial_counts_by_arrival_hour(spark, small).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = sorted(tuple(r) for r in text.initial_counts_by_arrival_hour(spark, small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
