@@ -179,6 +179,32 @@ def name_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("name", "year", "total", share.alias("share"))
 
 
+RISING_TOP = 20  # names reported by the rising-names report
+
+
+def rising_names(spark: SparkSession, folder: str, from_year: int = 2000, to_year: int = 2016, top: int = RISING_TOP) -> DataFrame:
+    """The ``top`` names whose share of their year's counts grew most from ``from_year`` to
+    ``to_year``: ``rank, name, share_from, share_to, change`` (a name absent in a year has
+    share 0; ties go to the smaller name).
+
+    Only the two years' cells are read from each line. The ranking is an ordered take (each
+    task keeps its best ``top`` rows), not a window over all names.
+    """
+    picked = wide.select_year_cells(_parsed(_count_lines(spark, folder)), [from_year, to_year], keep=("name",))
+    totals = wide.sum_by_key(picked.filter(F.col("count").isNotNull()), ["name", "year"])
+    per_year = wide.sum_by_key(totals, "year", "total", "year_total")
+    share = F.when(F.col("year_total") != 0, F.col("total").cast("double") / F.col("year_total"))
+    shares = totals.join(F.broadcast(per_year), "year").select("name", "year", share.alias("share"))
+    per_name = shares.groupBy("name").agg(
+        F.coalesce(F.max(F.when(F.col("year") == from_year, F.col("share"))), F.lit(0.0)).alias("share_from"),
+        F.coalesce(F.max(F.when(F.col("year") == to_year, F.col("share"))), F.lit(0.0)).alias("share_to"),
+    )
+    change = (F.col("share_to") - F.col("share_from")).alias("change")
+    best = per_name.select("name", "share_from", "share_to", change).orderBy(F.col("change").desc(), "name").limit(top)
+    rank = F.row_number().over(Window.orderBy(F.col("change").desc(), "name")).cast("int")
+    return best.select(rank.alias("rank"), "name", "share_from", "share_to", "change")
+
+
 # ------------------------------------------------------------------------- checks
 
 
@@ -444,3 +470,18 @@ per_year AS (SELECT year, sum(total) AS year_total FROM totals GROUP BY year)
 SELECT name, year, total, CASE WHEN year_total <> 0 THEN total::DOUBLE / year_total::DOUBLE END AS share
 FROM totals JOIN per_year USING (year)
 """
+
+RISING_NAMES_SQL = _COUNT_CELLS_SQL + r"""
+, totals AS (SELECT name, year, sum(count)::BIGINT AS total FROM c WHERE count IS NOT NULL AND year IN (2000, 2016) GROUP BY name, year),
+per_year AS (SELECT year, sum(total) AS year_total FROM totals GROUP BY year),
+shares AS (SELECT name, year, CASE WHEN year_total <> 0 THEN total::DOUBLE / year_total::DOUBLE END AS share
+           FROM totals JOIN per_year USING (year)),
+per_name AS (
+  SELECT name, coalesce(max(share) FILTER (WHERE year = 2000), 0.0) AS share_from,
+         coalesce(max(share) FILTER (WHERE year = 2016), 0.0) AS share_to
+  FROM shares GROUP BY name
+)
+SELECT rank::INTEGER AS rank, name, share_from, share_to, change FROM (
+  SELECT *, share_to - share_from AS change, row_number() OVER (ORDER BY share_to - share_from DESC, name) AS rank FROM per_name
+) WHERE rank <= 20
+"""

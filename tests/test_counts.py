@@ -165,6 +165,7 @@ def test_select_years_reads_listed_years_only(spark, clean):
         (counts.top_names_by_year, counts.TOP_NAMES_BY_YEAR_SQL),
         (counts.name_trend, counts.NAME_TREND_SQL),
         (counts.name_share_by_year, counts.NAME_SHARE_BY_YEAR_SQL),
+        (counts.rising_names, counts.RISING_NAMES_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
@@ -256,3 +257,10 @@ def test_year_totals_are_broadcast_to_name_shares(spark, small):
 def test_three_prefix_total_methods_agree(clean):
     results = [counts.prefix_year_total_of(clean), counts.prefix_year_pairs_of(clean), counts.prefix_year_lines_of(clean)]
     assert [[tuple(r) for r in df.collect()] for df in results] == [[(2016, 12)]] * 3
+
+
+def test_rising_names_ranks_after_an_ordered_take(spark, small):
+    plan = counts.rising_names(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    window_input = plan.split("Window")[1]
+    assert "TakeOrderedAndProject" in window_input
