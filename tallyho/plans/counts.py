@@ -219,6 +219,37 @@ def bad_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     return bad_lines(_count_lines(spark, folder))
 
 
+def file_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per count file: data lines, malformed lines (strict rule), distinct names, and how
+    many of those names also occur in another file: ``file_name, lines, malformed, names,
+    shared_names``. Spots duplicated or partial exports."""
+    return file_coverage_of(_count_lines(spark, folder))
+
+
+def file_coverage_of(lines: DataFrame) -> DataFrame:
+    """:func:`file_coverage` over a table of count-file lines.
+
+    Names are reduced to distinct ``(name, file)`` pairs before counting files per name,
+    so a name repeated in every file costs one row per file, not per line.
+    """
+    checked = wide.line_problem(_parsed(lines))
+    per_file = checked.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("reason").alias("malformed"),
+        F.countDistinct("name").alias("names"),
+    )
+    pairs = checked.select("name", "file_name").distinct()
+    files_per_name = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("files"))
+    shared = (
+        pairs.join(files_per_name.filter(F.col("files") > 1), "name")
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("shared_names"))
+    )
+    return per_file.join(shared, "file_name", "left").select(
+        "file_name", "lines", "malformed", "names", F.coalesce("shared_names", F.lit(0)).cast("bigint").alias("shared_names")
+    )
+
+
 # ------------------------------------------------------------------------- prefix total
 
 
@@ -485,3 +516,20 @@ SELECT rank::INTEGER AS rank, name, share_from, share_to, change FROM (
   SELECT *, share_to - share_from AS change, row_number() OVER (ORDER BY share_to - share_from DESC, name) AS rank FROM per_name
 ) WHERE rank <= 20
 """
+
+FILE_COVERAGE_SQL = _COUNT_CELLS_SQL + r"""
+, lines AS (
+  SELECT line_id, any_value(file_name) AS file_name, any_value(name) AS name, any_value(text) AS text,
+         any_value(len(string_split(text, ','))) AS n_fields, bool_or(cell IS NOT NULL AND count IS NULL) AS bad_cell
+  FROM c GROUP BY line_id
+), per_file AS (
+  SELECT file_name, count(*)::BIGINT AS lines,
+         count(*) FILTER (WHERE text = '' OR n_fields < 118 OR bad_cell)::BIGINT AS malformed,
+         count(DISTINCT name)::BIGINT AS names
+  FROM lines GROUP BY file_name
+), pairs AS (SELECT DISTINCT name, file_name FROM lines),
+multi AS (SELECT name FROM pairs GROUP BY name HAVING count(*) > 1),
+shared AS (SELECT file_name, count(*) AS shared_names FROM pairs JOIN multi USING (name) GROUP BY file_name)
+SELECT file_name, lines, malformed, names, coalesce(shared_names, 0)::BIGINT AS shared_names
+FROM per_file LEFT JOIN shared USING (file_name)
+"""

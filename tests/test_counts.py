@@ -166,6 +166,7 @@ def test_select_years_reads_listed_years_only(spark, clean):
         (counts.name_trend, counts.NAME_TREND_SQL),
         (counts.name_share_by_year, counts.NAME_SHARE_BY_YEAR_SQL),
         (counts.rising_names, counts.RISING_NAMES_SQL),
+        (counts.file_coverage, counts.FILE_COVERAGE_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
@@ -264,3 +265,9 @@ def test_rising_names_ranks_after_an_ordered_take(spark, small):
     assert "TakeOrderedAndProject" in plan
     window_input = plan.split("Window")[1]
     assert "TakeOrderedAndProject" in window_input
+
+
+def test_file_coverage_counts_shared_names(spark):
+    df = lines_df(spark, {"a.csv": [FULL_HEADER, full_line("MARIE", {}), full_line("MARIE", {}), "X,1"], "b.csv": [FULL_HEADER, full_line("MARIE", {}), full_line("ANNA", {})]})
+    got = {r["file_name"]: tuple(r)[1:] for r in counts.file_coverage_of(df).collect()}
+    assert got == {"a.csv": (3, 1, 2, 1), "b.csv": (2, 0, 2, 1)}
