@@ -222,6 +222,25 @@ def worker_receipts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def worker_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per worker tag: rows received for known requests, and the mean and largest delay
+    from the request to the row's receipt, in seconds: ``worker, rows, mean_delay_s,
+    max_delay_s``. Rows of unknown requests have no request time and are left out."""
+    scan = _scanlines(spark, folder).select("work_id", "worker", "received_at")
+    requests = _requests(spark, folder).select("work_id", "requested_at")
+    delay_us = F.unix_micros("received_at") - F.unix_micros("requested_at")
+    per_worker = scan.join(requests, "work_id").groupBy("worker").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(delay_us).alias("delay_us"), F.max(delay_us).alias("max_delay_us")
+    )
+    second = F.lit(1_000_000.0)
+    return per_worker.select(
+        "worker",
+        "rows",
+        (F.col("delay_us") / F.col("rows") / second).alias("mean_delay_s"),
+        (F.col("max_delay_us") / second).alias("max_delay_s"),
+    )
+
+
 # ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over views named after the tables, compared with the plans in tests.
 # The escape loop is a recursive CTE keyed on the pixel, so only each pixel's latest
@@ -383,3 +402,10 @@ SELECT worker, count(*)::BIGINT AS rows, count(*) FILTER (WHERE usable)::BIGINT
        count(*) FILTER (WHERE NOT valid AND NOT orphan)::BIGINT AS invalid_request
 FROM ranked GROUP BY worker
 """
+
+WORKER_LATENCY_SQL = r"""
+SELECT worker, count(*)::BIGINT AS rows,
+       sum(epoch_us(received_at) - epoch_us(requested_at))::DOUBLE / count(*) / 1000000.0 AS mean_delay_s,
+       max(epoch_us(received_at) - epoch_us(requested_at)) / 1000000.0 AS max_delay_s
+FROM scanline_results JOIN render_requests USING (work_id) GROUP BY worker
+"""

@@ -159,6 +159,7 @@ def test_render_matches_duckdb_sql(spark, small, query, sql):
         (plans.orphan_scanlines, plans.ORPHAN_SCANLINES_SQL),
         (plans.render_latency, plans.RENDER_LATENCY_SQL),
         (plans.worker_receipts, plans.WORKER_RECEIPTS_SQL),
+        (plans.worker_latency, plans.WORKER_LATENCY_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
