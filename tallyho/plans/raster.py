@@ -241,6 +241,33 @@ def worker_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUANTILE_ACCURACY = 10_000  # percentile_approx accuracy: rank error at most rows / 10,000
+
+
+def worker_delays(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Delay from request to receipt of every received row of a known request:
+    ``worker, delay_us``."""
+    rows = scanlines.select("work_id", "worker", "received_at").join(requests.select("work_id", "requested_at"), "work_id")
+    return rows.select("worker", (F.unix_micros("received_at") - F.unix_micros("requested_at")).alias("delay_us"))
+
+
+def worker_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per worker tag: rows, and the approximate median and 99th-percentile delay from
+    request to receipt, in seconds: ``worker, rows, p50_delay_s, p99_delay_s``.
+
+    Quantiles come from ``percentile_approx``, a mergeable sketch built per task and
+    combined, so a worker that sent a third of all rows is summarised in bounded memory;
+    each value's rank is within ``rows / QUANTILE_ACCURACY`` of the exact one.
+    """
+    delays = worker_delays(_scanlines(spark, folder), _requests(spark, folder))
+    per_worker = delays.groupBy("worker").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("delay_us", [0.5, 0.99], QUANTILE_ACCURACY).alias("q"),
+    )
+    second = F.lit(1_000_000.0)
+    return per_worker.select("worker", "rows", (F.col("q")[0] / second).alias("p50_delay_s"), (F.col("q")[1] / second).alias("p99_delay_s"))
+
+
 # ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over views named after the tables, compared with the plans in tests.
 # The escape loop is a recursive CTE keyed on the pixel, so only each pixel's latest

@@ -244,3 +244,27 @@ def test_grey_rows_equal_shaded_counts(spark, small):
     grey = {(r["work_id"], r["y"]): r["pixels"] for r in raster.render_scanlines(req, grey=True).collect()}
     shaded = {(r["work_id"], r["y"]): r["pixels"] for r in raster.shade_scanlines(raster.render_scanlines(req)).collect()}
     assert grey == shaded
+
+
+@pytest.mark.parametrize("folder_name", ["small", "odd"])
+def test_worker_quantiles_within_rank_error(spark, request, folder_name):
+    import math
+
+    small = request.getfixturevalue(folder_name)
+    scan = spark.read.parquet(f"{small}/scanline_results.parquet")
+    req = spark.read.parquet(f"{small}/render_requests.parquet")
+    exact = {}
+    for r in plans.worker_delays(scan, req).collect():
+        exact.setdefault(r["worker"], []).append(r["delay_us"])
+    got = plans.worker_latency_quantiles(spark, small).collect()
+    assert {r["worker"] for r in got} == set(exact)
+    for r in got:
+        values = sorted(exact[r["worker"]])
+        n = len(values)
+        assert r["rows"] == n
+        slack = n / plans.QUANTILE_ACCURACY + 1
+        for q, seconds in ((0.5, r["p50_delay_s"]), (0.99, r["p99_delay_s"])):
+            value = round(seconds * 1_000_000)
+            lo, hi = values.index(value), n - 1 - values[::-1].index(value)
+            target = math.ceil(q * n) - 1
+            assert lo - slack <= target <= hi + slack
