@@ -268,3 +268,11 @@ def test_worker_quantiles_within_rank_error(spark, request, folder_name):
             lo, hi = values.index(value), n - 1 - values[::-1].index(value)
             target = math.ceil(q * n) - 1
             assert lo - slack <= target <= hi + slack
+
+
+def test_default_view_known_totals(spark, small):
+    view = plans.render_default_view(spark, small)
+    got = view.agg(
+        F.count(F.lit(1)), F.sum("iterations"), F.count(F.when(F.col("iterations") == 1000, 1)), F.max("requests")
+    ).first()
+    assert tuple(got) == (1_080_000, 105_775_562, 102_079, 0)
