@@ -158,3 +158,14 @@ def test_quarantine_job_keeps_reasons(spark, tmp_path):
     out = str(tmp_path / "quarantine")
     jobs.quarantine_job(requests, out)
     assert sorted((r["work_id"], r["reason"]) for r in spark.read.parquet(out).collect()) == [(2, "zoom"), (3, "offset")]
+
+
+def test_quoted_names_count_in_csv_but_not_in_raw_lines(spark, tmp_path):
+    # A made-up count file whose second name is quoted and holds a comma.
+    quoted = '"MA, X",' + ",".join(["0"] * 116 + ["4"])
+    write(tmp_path / "in" / "a.csv", [FULL_HEADER, count_line("MARIE", 0, 0, 5), quoted])
+    csv_out, lines_out = str(tmp_path / "csv"), str(tmp_path / "lines")
+    jobs.prefix_total_csv_job(spark, [str(tmp_path / "in")], csv_out)
+    jobs.prefix_lines_job(spark, [str(tmp_path / "in")], lines_out)
+    assert read_text(csv_out) == ["sum(2016)", "9"]
+    assert read_text(lines_out) == ["(2016,5)"]
