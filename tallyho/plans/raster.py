@@ -6,7 +6,7 @@ view; invalid requests are never rendered and can be listed with their reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import png
@@ -268,6 +268,51 @@ def worker_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return per_worker.select("worker", "rows", (F.col("q")[0] / second).alias("p50_delay_s"), (F.col("q")[1] / second).alias("p99_delay_s"))
 
 
+BURST_SECONDS = 60  # a repeat sent within this many seconds of the previous request is a burst
+VIEW_COLUMNS = ("width", "height", "max_iterations", "zoom", "offset_x", "offset_y")
+
+
+def _same_view(prefix: str):
+    cond = F.lit(True)
+    for c in VIEW_COLUMNS:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
+    return cond
+
+
+def client_request_bursts(spark: SparkSession, folder: str, seconds: int = BURST_SECONDS) -> DataFrame:
+    """Per client: requests, and repeats, the requests whose six view parameters equal
+    those of the client's previous request (by time, then work_id; NULLs equal) sent at
+    most ``seconds`` earlier: ``client, requests, repeats``.
+
+    The previous request is found without sorting a client in one task: requests are
+    range-partitioned on ``(client, requested_at, work_id)``, so a client sending a third of
+    all requests spans several partitions; each partition's part of a client is ordered on
+    its own, and the first request of each part takes the previous part's last request
+    from a table with one row per partition and client.
+    """
+    return request_bursts_of(_requests(spark, folder), seconds)
+
+
+def request_bursts_of(requests: DataFrame, seconds: int = BURST_SECONDS, parts: int | None = None) -> DataFrame:
+    """:func:`client_request_bursts` over a requests DataFrame, ranged into ``parts``
+    partitions (default: the cores present)."""
+    requests = requests.select("client", "requested_at", "work_id", *VIEW_COLUMNS)
+    parts = parts or requests.sparkSession.sparkContext.defaultParallelism
+    ranged = requests.repartitionByRange(parts, "client", "requested_at", "work_id").withColumn("part", F.spark_partition_id())
+    order = Window.partitionBy("part", "client").orderBy("requested_at", "work_id")
+    prev = F.struct("requested_at", *VIEW_COLUMNS)
+    rows = ranged.withColumn("prev", F.lag(prev).over(order))
+    last = F.max_by(F.struct("requested_at", *VIEW_COLUMNS), F.struct("requested_at", "work_id"))
+    ends = ranged.groupBy("part", "client").agg(last.alias("end"))
+    ends = ends.withColumn("before", F.lag("end").over(Window.partitionBy("client").orderBy("part")))
+    rows = rows.join(ends.select("part", "client", "before"), ["part", "client"])
+    rows = rows.withColumn("prev", F.coalesce("prev", "before"))
+    flat = rows.select("client", "requested_at", *VIEW_COLUMNS, *[F.col(f"prev.{c}").alias(f"p_{c}") for c in ("requested_at", *VIEW_COLUMNS)])
+    gap_us = F.unix_micros("requested_at") - F.unix_micros("p_requested_at")
+    repeat = F.col("p_requested_at").isNotNull() & _same_view("p_") & (gap_us <= F.lit(seconds * 1_000_000))
+    return flat.groupBy("client").agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(repeat, 1)).alias("repeats"))
+
+
 # ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over views named after the tables, compared with the plans in tests.
 # The escape loop is a recursive CTE keyed on the pixel, so only each pixel's latest
@@ -436,3 +481,17 @@ SELECT worker, count(*)::BIGINT AS rows,
        max(epoch_us(received_at) - epoch_us(requested_at)) / 1000000.0 AS max_delay_s
 FROM scanline_results JOIN render_requests USING (work_id) GROUP BY worker
 """
+
+CLIENT_REQUEST_BURSTS_SQL = r"""
+WITH r AS (
+  SELECT *, lag(requested_at) OVER w AS p_at, lag(width) OVER w AS p_w, lag(height) OVER w AS p_h,
+         lag(max_iterations) OVER w AS p_m, lag(zoom) OVER w AS p_z, lag(offset_x) OVER w AS p_x, lag(offset_y) OVER w AS p_y
+  FROM render_requests WINDOW w AS (PARTITION BY client ORDER BY requested_at, work_id)
+)
+SELECT client, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE p_at IS NOT NULL AND width IS NOT DISTINCT FROM p_w AND height IS NOT DISTINCT FROM p_h
+                        AND max_iterations IS NOT DISTINCT FROM p_m AND zoom IS NOT DISTINCT FROM p_z
+                        AND offset_x IS NOT DISTINCT FROM p_x AND offset_y IS NOT DISTINCT FROM p_y
+                        AND epoch_us(requested_at) - epoch_us(p_at) <= 60000000)::BIGINT AS repeats
+FROM r GROUP BY client
+"""

@@ -160,6 +160,7 @@ def test_render_matches_duckdb_sql(spark, small, query, sql):
         (plans.render_latency, plans.RENDER_LATENCY_SQL),
         (plans.worker_receipts, plans.WORKER_RECEIPTS_SQL),
         (plans.worker_latency, plans.WORKER_LATENCY_SQL),
+        (plans.client_request_bursts, plans.CLIENT_REQUEST_BURSTS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
@@ -276,3 +277,27 @@ def test_default_view_known_totals(spark, small):
         F.count(F.lit(1)), F.sum("iterations"), F.count(F.when(F.col("iterations") == 1000, 1)), F.max("requests")
     ).first()
     assert tuple(got) == (1_080_000, 105_775_562, 102_079, 0)
+
+
+def test_bursts_of_a_hot_client_across_partitions(spark):
+    import datetime as dt
+
+    # Made-up requests: one client sends most of them, alternating repeats and new views.
+    t0 = dt.datetime(2024, 11, 1)
+    rng = random.Random(9)
+    rows, t = [], t0
+    for i in range(400):
+        client = "hot" if i % 5 else f"c{i % 3}"
+        t = t + dt.timedelta(seconds=rng.choice([1, 30, 59, 60, 61, 300]))
+        view = (8, 8, 10, rng.choice([1.0, 2.0]), 0.0, rng.choice([0.0, None]))
+        rows.append((i, t, client, *view))
+    schema = "work_id bigint, requested_at timestamp, client string, width int, height int, max_iterations int, zoom double, offset_x double, offset_y double"
+    got = {r["client"]: (r["requests"], r["repeats"]) for r in plans.request_bursts_of(spark.createDataFrame(rows, schema), parts=7).collect()}
+    want, last = {}, {}
+    for row in sorted(rows, key=lambda r: (r[2], r[1], r[0])):
+        n, k = want.get(row[2], (0, 0))
+        prev = last.get(row[2])
+        hit = prev is not None and prev[3:] == row[3:] and (row[1] - prev[1]).total_seconds() <= 60
+        want[row[2]] = (n + 1, k + hit)
+        last[row[2]] = row
+    assert got == want
