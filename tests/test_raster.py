@@ -301,3 +301,10 @@ def test_bursts_of_a_hot_client_across_partitions(spark):
         want[row[2]] = (n + 1, k + hit)
         last[row[2]] = row
     assert got == want
+
+
+def test_bursts_window_only_within_range_partitions(spark, small):
+    plan = plans.client_request_bursts(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(client" in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert any("part#" in w.split("windowspecdefinition(")[1].split(",")[0] for w in windows)
