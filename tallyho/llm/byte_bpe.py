@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from functools import cached_property
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
@@ -107,17 +108,21 @@ class Vocabulary:
         return b"".join(map(self._tokens.__getitem__, ids))
 
 
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    flat, ends = array("i"), array("i", [0])
+    for text in texts:
+        flat.extend(vocabulary.encode(text.as_py() or ""))
+        ends.append(len(flat))
+    return pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(flat, np.int32)))
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids (``array<int>``) of a text; none for a null or empty text."""
     shared = SparkSession.active().sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        flat, ends = array("i"), array("i", [0])
-        for text in texts:
-            flat.extend(shared.value.encode(text.as_py() or ""))
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        return _encoded(texts, shared.value)
 
     return ids(text)
 
@@ -134,8 +139,19 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def with_tokens(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """Add ``ids`` and ``decoded``, the decoded bytes; ``df`` must not have such columns."""
-    return df.withColumn("ids", encode(F.col(text_col), vocabulary)).withColumn("decoded", decode(F.col("ids"), vocabulary))
+    """Add ``ids`` and ``decoded``, the bytes decoded from them; ``df`` must not have such columns.
+
+    One function does both, as Spark would otherwise encode again for each use of the ids.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, shared.value)
+        decoded = pa.array([shared.value.decode(x.as_py()) for x in ids], pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return df.withColumn("tokens", both(F.col(text_col))).withColumns({"ids": F.col("tokens.ids"), "decoded": F.col("tokens.decoded")}).drop("tokens")
 
 
 def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:

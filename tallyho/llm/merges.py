@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from heapq import heapify, heappop, heappush
 
 # Distinct words whose tokens a Python worker remembers at most.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def merge(text: Sequence, priority: Callable) -> list[int]:

@@ -22,7 +22,8 @@ from tallyho.sources.tables import read_table
 BUCKETS = 1 << 14
 # Most documents taken as the trusted sample; their ids are broadcast.
 TRUSTED_ROWS = 20_000
-# Counts added to each multinomial, spread like the corpus.
+# Counts added to the trusted sample's, spread like the corpus: ten for each bucket. A small
+# sample thus moves the weights little, and unusual but good text isn't rejected for its sake.
 PRIOR_COUNTS = 10.0 * BUCKETS
 # Mean log-likelihood ratio per n-gram below which a document is rejected.
 MIN_SCORE = -0.045
@@ -47,7 +48,8 @@ def importance_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_i
     """Per bucket, the log of its trusted over its corpus probability.
 
     The corpus multinomial counts every document of ``docs``. ``trusted`` holds at most
-    :data:`TRUSTED_ROWS` ids in ``id_col``. Buckets without counts weigh 0. The result has
+    :data:`TRUSTED_ROWS` ids in ``id_col``. Buckets without counts weigh 0, and so
+    do all without a trusted text. The result has
     :data:`BUCKETS` numbers at any input size.
     """
     ids = trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(1))
@@ -63,7 +65,7 @@ def importance_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_i
     weights = [0.0] * BUCKETS
     for r in counts:
         p = r.n / n
-        weights[r.bucket] = round(math.log((r.t + PRIOR_COUNTS * p) / (t + PRIOR_COUNTS) / p), 3)
+        weights[r.bucket] = round(math.log((r.t / p + PRIOR_COUNTS) / (t + PRIOR_COUNTS)), 3)
     return weights
 
 
