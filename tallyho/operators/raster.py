@@ -2,8 +2,7 @@
 
 A request ``(work_id, width, height, max_iterations, zoom, offset_x, offset_y)`` expands to
 its ``width x height`` pixels. Requests first become image rows (scanlines); the rows are
-hash-partitioned on ``(work_id, y)`` into a number of partitions sized by the total pixel
-count, and each task renders its rows in NumPy, emitting one array of counts per row. A
+hash-partitioned on ``(work_id, y)``, and each task renders its rows in NumPy, emitting one array of counts per row. A
 single 1200 x 900 request is therefore spread over many tasks, and the uneven cost of rows
 (the set's interior runs to the cap) averages out. Pixel tables, when wanted, are exploded
 from the row arrays.
@@ -11,8 +10,6 @@ from the row arrays.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +18,6 @@ from tallyho.functions import raster as R
 from tallyho.functions.escape import escape_time_udf, render_grey_rows, render_rows
 
 REQUEST_COLUMNS = ("work_id", "width", "height", "max_iterations", "zoom", "offset_x", "offset_y")
-PIXELS_PER_PARTITION = 750_000  # enough work per task to amortise its start; rows are hashed, so costs mix
-MAX_WAVES = 20  # at most this many partitions per core: beyond it tasks grow instead
 
 
 def _problem(df: DataFrame):
@@ -48,28 +43,15 @@ def quarantine(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", _problem(requests)).filter(F.col("reason").isNotNull())
 
 
-def partitions_for(requests: DataFrame, pixels_per_partition: int = PIXELS_PER_PARTITION) -> int:
-    """Number of render partitions: total pixels / ``pixels_per_partition``, at least the
-    cores present and at most ``MAX_WAVES`` times the cluster's parallelism (the larger of
-    the cores present and ``spark.sql.shuffle.partitions``, as executors may still be
-    joining), so the shuffle's block count stays bounded on a very large input; each task
-    then renders more rows, still in bounded chunks. Costs one small aggregate over the
-    (valid) requests."""
-    spark = requests.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    parallelism = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    total = requests.agg(F.sum(F.col("width").cast("bigint") * F.col("height"))).first()[0] or 0
-    return max(cores, min(math.ceil(total / pixels_per_partition), parallelism * MAX_WAVES))
-
-
 def scanline_grid(requests: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per valid request and image row ``y``, spread over ``partitions``.
+    """One row per valid request and image row ``y``, spread over ``partitions``
+    (by default ``spark.sql.shuffle.partitions``).
 
     The explicit partition count keeps adaptive execution from merging these tiny rows
     into one task: a row's size says nothing of its cost.
     """
     valid = requests.filter(_problem(requests).isNull())
-    n = partitions or partitions_for(valid)
+    n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = valid.withColumn("y", F.explode(F.sequence(F.lit(0), F.col("height") - 1)))
     return rows.repartition(n, "work_id", "y")
 

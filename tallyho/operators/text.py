@@ -8,25 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions import text as T
-from tallyho.sources import tables
 
 
 def tokenize(
-    lines: DataFrame, column: str = "line", keep: Sequence[str] = (), positions: bool = False, stream_partitions: int | None = None
+    lines: DataFrame, column: str = "line", keep: Sequence[str] = (), positions: bool = False, partitions: int | None = None
 ) -> DataFrame:
     """One row per token occurrence: ``keep`` columns, [``position`` (1-based)], ``token``.
 
-    A batch scan is spread over all cores first when it has few partitions: tokenizing is
-    the costly step, and a table stored in a few row groups is otherwise read by a few
-    tasks. A stream is left as its file source splits it, unless ``stream_partitions`` asks
-    for a round-robin spread (for streams of few large files; a stream of many files per
-    batch is parallel already and would only pay an extra exchange).
+    Lines are tokenized where they are read. ``partitions`` spreads them first, which pays for
+    input in a few large files or row groups only.
     """
     selected = lines.select(*keep, column)
-    if lines.isStreaming:
-        spread = selected.repartition(stream_partitions) if stream_partitions else selected
-    else:
-        spread = tables.spread(selected)
+    spread = selected.repartition(partitions) if partitions else selected
     arr = T.tokens(F.col(column))
     if positions:
         return spread.select(*keep, F.posexplode(arr).alias("position", "token")).withColumn(

@@ -284,21 +284,17 @@ def client_request_bursts(spark: SparkSession, folder: str, seconds: int = BURST
     those of the client's previous request (by time, then work_id; NULLs equal) sent at
     most ``seconds`` earlier: ``client, requests, repeats``.
 
-    The previous request is found without sorting a client in one task: requests are
-    range-partitioned on ``(client, requested_at, work_id)``, so a client sending a third of
-    all requests spans several partitions; each partition's part of a client is ordered on
-    its own, and the first request of each part takes the previous part's last request
-    from a table with one row per partition and client.
+    The previous request is found without sorting a client in one task: each hour of a
+    client's requests is ordered on its own, and its first request takes the last one of the
+    client's hour before, from a table with one row per client and hour.
     """
     return request_bursts_of(_requests(spark, folder), seconds)
 
 
-def request_bursts_of(requests: DataFrame, seconds: int = BURST_SECONDS, parts: int | None = None) -> DataFrame:
-    """:func:`client_request_bursts` over a requests DataFrame, ranged into ``parts``
-    partitions (default: the cores present)."""
-    requests = requests.select("client", "requested_at", "work_id", *VIEW_COLUMNS)
-    parts = parts or requests.sparkSession.sparkContext.defaultParallelism
-    ranged = requests.repartitionByRange(parts, "client", "requested_at", "work_id").withColumn("part", F.spark_partition_id())
+def request_bursts_of(requests: DataFrame, seconds: int = BURST_SECONDS) -> DataFrame:
+    """:func:`client_request_bursts` over a requests DataFrame."""
+    hour = F.floor(F.unix_seconds("requested_at") / 3600).alias("part")
+    ranged = requests.select("client", "requested_at", "work_id", *VIEW_COLUMNS, hour)
     order = Window.partitionBy("part", "client").orderBy("requested_at", "work_id")
     prev = F.struct("requested_at", *VIEW_COLUMNS)
     rows = ranged.withColumn("prev", F.lag(prev).over(order))

@@ -45,7 +45,7 @@ def _tokens_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of the table's files as a stream; a table is a few large files, so each
     micro-batch is spread over all cores before tokenizing."""
     lines = stream_table(spark, folder, tables.TEXT_LINES)
-    return text_ops.tokenize(lines, stream_partitions=spark.sparkContext.defaultParallelism)
+    return text_ops.tokenize(lines, partitions=spark.sparkContext.defaultParallelism)
 
 
 def initial_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,12 +55,8 @@ def initial_counts_by_dir(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_buckets(lines: DataFrame) -> DataFrame:
-    """Add ``bucket``: the line's arrival hour in UTC, ``yyyy-MM-dd--HH``.
-
-    The hour is taken from the UTC wall clock whatever the session time zone is.
-    """
-    utc = F.to_utc_timestamp(F.col("arrived_at"), F.current_timezone())
-    return lines.withColumn("bucket", F.date_format(utc, sinks.HOUR_FORMAT))
+    """Add ``bucket``: the line's arrival hour in UTC, ``yyyy-MM-dd--HH``."""
+    return lines.withColumn("bucket", sinks.utc_hour(F.col("arrived_at")))
 
 
 def initial_counts_by_arrival_hour(spark: SparkSession, folder: str) -> DataFrame:

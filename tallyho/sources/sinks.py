@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOUR_FORMAT = "yyyy-MM-dd--HH"  # folder name of an hourly output bucket, e.g. 2024-11-22--13
 BUCKET_COLUMN = "bucket"
 # Output files roll at about 1 MiB. Spark closes files by record count, so the count is
 # derived from the size and a typical (key,total) line of 16 bytes.
@@ -55,6 +54,17 @@ def hour_bucket(at: datetime | None = None) -> str:
     return at.astimezone(timezone.utc).strftime("%Y-%m-%d--%H")
 
 
+def utc_hour(at: Column) -> Column:
+    """Name of the hourly output folder of a timestamp, e.g. ``2024-11-22--13``, in UTC.
+
+    Counted from the epoch, as a detour through the session's time zone would shift hours
+    where its clocks change.
+    """
+    hours = F.floor(F.unix_seconds(at) / 3600)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hours / 24).cast("int"))
+    return F.concat(day.cast("string"), F.lit("--"), F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0"))
+
+
 def write_bucketed(
     df: DataFrame,
     path: str,

@@ -22,18 +22,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A Parquet file is split by row group, so a table stored in a few large row groups is read
-    by a few tasks. Row-heavy work after such a scan (tokenizing text, parsing lines) then runs
-    on a few cores. This adds one round-robin exchange when, and only when, the scan has fewer
-    partitions than the default parallelism; a large table keeps its scan partitioning.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

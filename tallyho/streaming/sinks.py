@@ -20,8 +20,7 @@ BATCH_COLUMN = "batch"
 
 def batch_hour() -> Column:
     """The hourly bucket of the current micro-batch, ``yyyy-MM-dd--HH`` in UTC."""
-    utc = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
-    return F.date_format(utc, sinks.HOUR_FORMAT)
+    return sinks.utc_hour(F.current_timestamp())
 
 
 def write_batch_lines(df: DataFrame, batch_id: int, path: str, key: str, value: str) -> None:

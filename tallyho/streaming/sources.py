@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from tallyho.sources import tables
 
 
+# A file source forgets, and skips, files dated this long before the newest one it has seen.
+# The default keeps every file. It remembers their names on the driver, so move processed
+# files out of a folder that gathers millions of them, or pass a shorter age.
+KEEP_ALL = "36500d"
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -18,14 +24,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_file_age: str = KEEP_ALL) -> DataFrame:
     """Stream the Parquet files at ``path`` (a folder, or one file) as they appear.
 
     The schema is taken from the files present when the stream starts. A single file is
     streamed through its folder with a file-name filter, as file sources watch folders.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
@@ -39,15 +45,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return stream_parquet(spark, tables.table_path(folder, name), max_files_per_trigger)
 
 
-def watch_lines(spark: SparkSession, paths: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of new text files in each watched folder: ``dir, file_name, line``.
+def watch_lines(
+    spark: SparkSession, paths: Sequence[str], max_files_per_trigger: int | None = None, max_file_age: str = KEEP_ALL
+) -> DataFrame:
+    """Lines of new text files in each watched folder and below it: ``dir, file_name, line``.
 
     Each folder is its own file source, so folders can live on different file systems;
     the sources are unioned into one stream.
     """
     streams = []
     for path in paths:
-        reader = spark.readStream.format("text")
+        reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("maxFileAge", max_file_age)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         lines = reader.load(path).select(

@@ -292,7 +292,7 @@ def test_bursts_of_a_hot_client_across_partitions(spark):
         view = (8, 8, 10, rng.choice([1.0, 2.0]), 0.0, rng.choice([0.0, None]))
         rows.append((i, t, client, *view))
     schema = "work_id bigint, requested_at timestamp, client string, width int, height int, max_iterations int, zoom double, offset_x double, offset_y double"
-    got = {r["client"]: (r["requests"], r["repeats"]) for r in plans.request_bursts_of(spark.createDataFrame(rows, schema), parts=7).collect()}
+    got = {r["client"]: (r["requests"], r["repeats"]) for r in plans.request_bursts_of(spark.createDataFrame(rows, schema)).collect()}
     want, last = {}, {}
     for row in sorted(rows, key=lambda r: (r[2], r[1], r[0])):
         n, k = want.get(row[2], (0, 0))
@@ -303,8 +303,24 @@ def test_bursts_of_a_hot_client_across_partitions(spark):
     assert got == want
 
 
-def test_bursts_window_only_within_range_partitions(spark, small):
-    plan = plans.client_request_bursts(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning(client" in plan
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert any("part#" in w.split("windowspecdefinition(")[1].split(",")[0] for w in windows)
+def test_bursts_match_a_plain_window_without_exchange_reuse(spark):
+    from pyspark.sql import Window
+
+    # Made-up requests of three clients, one of which sends most, over two weeks.
+    n = F.col("id")
+    requests = spark.range(300_000).select(
+        n.alias("work_id"),
+        F.timestamp_seconds(F.lit(1730419200) + n * 4 + F.pmod(F.xxhash64(n), F.lit(4))).alias("requested_at"),
+        F.when(n % 10 < 8, "hot").otherwise(F.concat(F.lit("c"), (n % 2).cast("string"))).alias("client"),
+        *(F.lit(8).alias(c) for c in ("width", "height", "max_iterations")),
+        (F.pmod(F.xxhash64(n, F.lit(1)), F.lit(3)) + 1.0).alias("zoom"),
+        *(F.lit(0.0).alias(c) for c in ("offset_x", "offset_y")),
+    )
+    order = Window.partitionBy("client").orderBy("requested_at", "work_id")
+    repeat = (F.lag("zoom").over(order) == F.col("zoom")) & (F.unix_seconds("requested_at") - F.unix_seconds(F.lag("requested_at").over(order)) <= 60)
+    plain = requests.withColumn("r", repeat).groupBy("client").agg(F.count("*").alias("requests"), F.count(F.when(F.col("r"), 1)).alias("repeats"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert sorted(plans.request_bursts_of(requests).collect()) == sorted(plain.collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -2,6 +2,8 @@
 from the checkpoint neither loses nor repeats input."""
 
 import datetime as dt
+import os
+import time
 from collections import Counter
 
 import pytest
@@ -57,6 +59,50 @@ def test_per_batch_updates_of_fixture_files(spark, tmp_path):
     assert all(r["bucket"] for r in rows)
 
 
+def test_restart_counts_old_and_nested_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "deep" / "er").mkdir(parents=True)
+
+    def put(name, text, days_old=0):
+        (inbox / name).write_text(text, encoding="utf-8")
+        then = time.time() - days_old * 86400
+        os.utime(inbox / name, (then, then))
+
+    def run():
+        keyed = text_ops.with_initial(text_ops.tokenize(watch_lines(spark, [str(inbox)])))
+        out = str(tmp_path / "out")
+        running.run_to_end(lambda: running.start_running_totals(keyed, "initial", out, str(tmp_path / "ck")))
+        totals = {}
+        for r in ssinks.read_tuple_lines(spark, out, "initial", "total").collect():
+            totals[r["initial"]] = max(totals.get(r["initial"], 0), r["total"])
+        return totals
+
+    put("new.txt", "ANNA BRUNO\n")
+    assert run() == {"A": 1, "B": 1}
+    put("old.txt", "ADAM\n", days_old=30)
+    put("deep/er/nested.txt", "BORIS CYRIL\n", days_old=400)
+    assert run() == {"A": 2, "B": 2, "C": 1}
+
+
+def test_restart_counts_old_table_files(spark, tmp_path):
+    src = tmp_path / "table"
+    write = lambda: text_rows(spark, [["ANNA"]]).drop("part").coalesce(1).write.mode("append").parquet(str(src))
+
+    def count():
+        stream = stream_parquet(spark, str(src)).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck"))
+        stream.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+        return spark.read.parquet(str(tmp_path / "out")).count()
+
+    write()
+    assert count() == 1
+    before = set(src.glob("*.parquet"))
+    write()
+    then = time.time() - 30 * 86400
+    for path in set(src.glob("*.parquet")) - before:
+        os.utime(path, (then, then))
+    assert count() == 2
+
+
 def test_stream_restart_counts_every_file_once(spark, tmp_path):
     df = text_rows(spark, [["A B", "C"], ["A a", ""], ["Ž 😀x A"]])
     src = str(tmp_path / "src")

@@ -1,6 +1,7 @@
 """Tokenizing and token counts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyho.operators import text as ops
 from tallyho.plans import text
@@ -81,3 +82,13 @@ def test_arrival_buckets_are_utc_whatever_the_session_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_arrival_hour_is_utc_where_clocks_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = spark.range(1).select(F.timestamp_seconds(F.lit(1710037800)).alias("arrived_at"))  # 2024-03-10 02:30 UTC
+        assert text.arrival_buckets(at).first()["bucket"] == "2024-03-10--02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
