@@ -63,6 +63,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = stored(lines, "line-hashes")
     first = lines.groupBy(*hashes).agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("doc").alias("with_id"), F.count("*").alias("n"))
     shared = first.filter((F.col("first") < F.col("last")) | ((F.col("with_id") > 0) & (F.col("with_id") < F.col("n")))).select(*hashes, "first")
+    shared = stored(shared, "shared-lines")  # Spark splits a hot key of a join only between plain inputs
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pos") % WORD_BITS)
     return (
         lines.join(shared, hashes)
