@@ -28,6 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        least = stored(least, "least")  # Spark splits a hub's rows in a join only between plain inputs
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         larger = _oriented(larger)
         least = larger.groupBy("a").agg(F.min("b").alias("m"))

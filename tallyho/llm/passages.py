@@ -55,6 +55,7 @@ def repeated_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     table = stored(runs(docs, id_col, text_col), "runs")
     place = F.struct("doc", "version", "pos")
     first = table.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").drop("last")
+    first = stored(first, "first-runs")  # Spark splits a hot key of a join only between plain inputs
     later = table.join(first, ["h1", "h2"]).filter(~place.eqNullSafe(F.col("first")))
     covered = later.select("doc", "version", F.col("first.doc").alias("holder"), F.explode(F.sequence("pos", F.col("pos") + RUN - 1)).alias("piece"))
     return covered.groupBy("doc", "version").agg(F.sort_array(F.collect_set("piece")).alias("removed"), F.sort_array(F.collect_set("holder")).alias("first_docs"))

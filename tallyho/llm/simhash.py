@@ -83,6 +83,7 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     keys = F.array(*(F.struct(F.lit(i).alias("choice"), F.col("fp").bitwiseAND(F.lit(signed(m))).alias("part")) for i, m in enumerate(choices)))
     keyed = prints.select("node", "fp", F.explode(keys).alias("key")).select("node", "fp", "key.*")
     sizes = keyed.groupBy("choice", "part").agg(F.count("*").alias("n")).filter("n > 1")
+    sizes = stored(sizes, "block-sizes")
     sharing = stored(keyed.join(sizes, ["choice", "part"]), "shared-blocks")
     few = sharing.filter(F.col("n") <= CROWDED)
     other = few.select("choice", "part", F.col("node").alias("b"), F.col("fp").alias("other"))
