@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,8 +93,9 @@ class Vocabulary:
         return Remembered(self.encode_word)
 
     @cached_property
-    def _tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def _tokens(self) -> pa.Array:
+        known = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([known.get(i) for i in range(max(known) + 1)], pa.binary())
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         raw = word.encode()
@@ -104,8 +106,19 @@ class Vocabulary:
     def encode(self, text: str) -> chain[int]:
         return chain.from_iterable(map(self._remembered.__getitem__, self._pre_tokens(text)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids))
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids; none for a null list.
+
+        The tokens of all lists, taken in order, already lie end to end in one buffer; only the
+        places where lists end are looked up.
+        """
+        raw = self._tokens.take(lists.flatten())
+        if raw.null_count:
+            raise ValueError("ids outside the vocabulary")
+        token_ends = np.cumsum(pc.binary_length(raw), dtype=np.int32)
+        list_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0), dtype=np.int64)
+        ends = np.concatenate(([0], token_ends)).astype(np.int32)[np.concatenate(([0], list_ends))]
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), raw.buffers()[2]])
 
 
 def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -133,7 +146,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def raw(lists: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x.as_py() or []) for x in lists], pa.binary())
+        return shared.value.decode(lists)
 
     return raw(ids)
 
@@ -148,8 +161,7 @@ def with_tokens(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -
     @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
     def both(texts: pa.Array) -> pa.Array:
         ids = _encoded(texts, shared.value)
-        decoded = pa.array([shared.value.decode(x.as_py()) for x in ids], pa.binary())
-        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
     return df.withColumn("tokens", both(F.col(text_col))).withColumns({"ids": F.col("tokens.ids"), "decoded": F.col("tokens.decoded")}).drop("tokens")
 
