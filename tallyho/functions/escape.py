@@ -182,6 +182,31 @@ def render_grey_rows(batches):
     return render_rows(batches, grey=True)
 
 
+def tally_rows(batches):
+    """``mapInPandas`` body: image rows in; per image row and iteration count that occurs in
+    it, the number of pixels: ``work_id, max_iterations, iterations, pixels``."""
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        for start, stop, counts in scanline_chunks(pdf):
+            found = [np.unique(c, return_counts=True) for c in counts]
+            out = pdf.iloc[start:stop][["work_id", "max_iterations"]]
+            out = out.loc[out.index.repeat([len(n) for n, _ in found])]
+            yield out.assign(iterations=np.concatenate([n for n, _ in found]), pixels=np.concatenate([times for _, times in found]))
+
+
+def count_wrong_pixels(batches):
+    """``mapInPandas`` body: image rows with ``pixels`` from elsewhere in; ``work_id, y, worker,
+    received_at`` and the number of values that differ from the right ones, or are null, out."""
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        for start, stop, counts in scanline_chunks(pdf):
+            part = pdf.iloc[start:stop]
+            wrong = [int((np.asarray(p, dtype=np.float64) != c).sum()) for p, c in zip(part["pixels"], counts)]
+            yield part[["work_id", "y", "worker", "received_at"]].assign(wrong_pixels=wrong)
+
+
 @F.pandas_udf(T.IntegerType())
 def escape_time_udf(cx: pd.Series, cy: pd.Series, cap: pd.Series) -> pd.Series:
     """Pandas UDF over ``(cx, cy, cap)`` columns; the cap may differ from row to row."""

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyho.functions import raster as R
+from tallyho.functions.escape import count_wrong_pixels
 from tallyho.operators import raster
 
 
@@ -33,35 +35,48 @@ def _request_side(requests: DataFrame) -> DataFrame:
     )
 
 
+def _marked(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """``rows`` of valid requests with a ``usable`` flag; ``length`` is the number of values."""
+    in_frame = (F.col("y") >= 0) & (F.col("y") < F.col("req_height")) & (F.col("length") == F.col("req_width"))
+    return rows.join(_request_side(requests), "work_id").withColumn("usable", F.coalesce(in_frame, F.lit(False)))
+
+
 def usable_rows(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
     """Received rows of valid requests with a ``usable`` flag; rows of unknown or invalid
     requests are dropped here."""
-    rows = scanlines.select("work_id", "y", "pixels", "received_at")
-    joined = rows.join(_request_side(requests), "work_id")
-    usable = (F.col("y") >= 0) & (F.col("y") < F.col("req_height")) & (F.size("pixels") == F.col("req_width"))
-    return joined.withColumn("usable", usable)
+    return _marked(scanlines.select("work_id", "y", "pixels", "received_at", F.size("pixels").alias("length")), requests)
+
 
+def combined_copies(scanlines: DataFrame) -> DataFrame:
+    """Received rows with the copies of one image row and length combined: the earliest one's
+    ``pixels`` (ties: the smallest array) and ``received_at``, and the number of ``copies``."""
+    return scanlines.groupBy("work_id", "y", F.size("pixels").alias("length")).agg(
+        F.min_by("pixels", F.struct("received_at", "pixels")).alias("pixels"),
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("copies"),
+    )
 
-def rows_per_frame(rows: DataFrame) -> DataFrame:
-    """Per request: the chosen copy of each image row, packed in ``y`` order, with counts.
+
+def chosen_rows(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
+    """``work_id, y, pixels`` of the earliest usable copy of each image row."""
+    return _marked(combined_copies(scanlines), requests).filter("usable").select("work_id", "y", "pixels")
+
+
+def rows_per_frame(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per valid request with received rows: the chosen copy of each image row, packed in ``y``
+    order, with counts.
 
     ``rows_received`` (image rows with a usable copy), ``duplicates`` (usable copies beyond
     the first), ``bad_rows`` (copies that are not usable), ``completed_at`` (latest receipt
     among chosen copies), ``pixels`` (row-major frame, only meaningful when complete).
 
-    The earliest copy of each image row is chosen first, by an aggregate that combines
-    copies map-side: however many times one row was received, each task passes on one
-    copy. Only then are a request's chosen rows packed, so a frame's group holds at most
-    ``height`` rows.
+    Copies are combined before the join with the requests, so a frame's group holds at most
+    one copy of each of its image rows. Callers that don't use ``pixels`` shuffle none.
     """
+    rows = _marked(combined_copies(scanlines), requests)
     keys = [c for c in ("req_width", "req_height", "cap", "requested_at") if c in rows.columns]
-    per_y = rows.groupBy("work_id", "y", "usable", *keys).agg(
-        F.min_by("pixels", "received_at").alias("pixels"),
-        F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("copies"),
-    )
     good = F.col("usable")
-    frames = per_y.groupBy("work_id", *keys).agg(
+    frames = rows.groupBy("work_id", *keys).agg(
         F.count(F.when(good, 1)).alias("rows_received"),
         F.coalesce(F.sum(F.when(good, F.col("copies") - 1)), F.lit(0)).alias("duplicates"),
         F.coalesce(F.sum(F.when(~good, F.col("copies"))), F.lit(0)).alias("bad_rows"),
@@ -73,7 +88,7 @@ def rows_per_frame(rows: DataFrame) -> DataFrame:
 
 def complete_frames(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
     """Complete frames: ``work_id, width, height, pixels, completed_at`` (+ ``cap``)."""
-    frames = rows_per_frame(usable_rows(scanlines, requests))
+    frames = rows_per_frame(scanlines, requests)
     done = frames.filter(F.col("rows_received") == F.col("req_height"))
     cols = [
         "work_id",
@@ -90,7 +105,7 @@ def complete_frames(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
 
 def frame_status(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
     """Per valid request, with or without rows: rows received, missing, repeated, unusable."""
-    frames = rows_per_frame(usable_rows(scanlines, requests)).select("work_id", "rows_received", "duplicates", "bad_rows")
+    frames = rows_per_frame(scanlines, requests).select("work_id", "rows_received", "duplicates", "bad_rows")
     valid = _request_side(requests.select(*raster.REQUEST_COLUMNS)).select("work_id", F.col("req_height").alias("height"))
     status = valid.join(frames, "work_id", "left").select(
         "work_id",
@@ -118,3 +133,34 @@ def orphans(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
 def shade_frame(pixels: str = "pixels", cap: str = "cap"):
     """Column: the frame's counts turned into grey levels with the request's cap."""
     return F.transform(F.col(pixels), lambda n: R.grey_level(n, F.col(cap)))
+
+
+def checked_rows(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every usable received row, repeated ones too, with its number of ``wrong_pixels``:
+    ``work_id, y, worker, received_at, wrong_pixels``.
+
+    Each row is computed anew where it was read, so no pixels are shuffled while the requests
+    are few enough to broadcast.
+    """
+    view = raster.valid_requests(requests)
+    rows = scanlines.select("work_id", "y", "worker", "received_at", "pixels").join(view, "work_id")
+    usable = rows.filter((F.col("y") >= 0) & (F.col("y") < F.col("height")) & (F.size("pixels") == F.col("width")))
+    kept = usable.select("work_id", "y", "worker", "received_at").schema
+    return usable.mapInPandas(count_wrong_pixels, T.StructType(kept.fields + [T.StructField("wrong_pixels", T.LongType())]))
+
+
+def repaired_frames(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
+    """A whole frame for every valid request: received image rows, and missing ones computed.
+
+    ``work_id, width, height, pixels, computed_rows``. Only the missing rows are rendered.
+    """
+    received = chosen_rows(scanlines, requests)
+    grid = raster.image_rows(requests)
+    missing = grid.join(received.select("work_id", "y"), ["work_id", "y"], "left_anti")
+    computed = raster.render_image_rows(missing).select("work_id", "y", "pixels", F.lit(1).alias("computed"))
+    rows = received.withColumn("computed", F.lit(0)).unionByName(computed)
+    frames = rows.groupBy("work_id").agg(
+        F.sort_array(F.collect_list(F.struct("y", "pixels"))).alias("r"), F.sum("computed").cast("int").alias("computed_rows")
+    )
+    pixels = F.flatten(F.transform("r", lambda r: r["pixels"])).alias("pixels")
+    return frames.join(raster.valid_requests(requests), "work_id").select("work_id", "width", "height", pixels, "computed_rows")

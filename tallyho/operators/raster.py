@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyho.functions import raster as R
-from tallyho.functions.escape import escape_time_udf, render_grey_rows, render_rows
+from tallyho.functions.escape import escape_time_udf, render_grey_rows, render_rows, tally_rows
 
 REQUEST_COLUMNS = ("work_id", "width", "height", "max_iterations", "zoom", "offset_x", "offset_y")
 
@@ -80,6 +80,28 @@ def shade(pixels: DataFrame, n: str = "iterations", cap: str = "max_iterations")
     return pixels.withColumn("grey", R.grey_level(F.col(n), F.col(cap)))
 
 
+def image_rows(requests: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`scanline_grid` with the columns that rendering needs, and ``keep``."""
+    grid = scanline_grid(requests.select(*keep, *REQUEST_COLUMNS), partitions)
+    return grid.select(*keep, *REQUEST_COLUMNS, F.col("y").cast("int").alias("y"))
+
+
+def render_image_rows(rows: DataFrame, grey: bool = False) -> DataFrame:
+    """Replace the view parameters of :func:`image_rows` by each row's ``pixels``."""
+    fields = [f for f in rows.schema.fields if f.name not in ("zoom", "offset_x", "offset_y")]
+    schema = T.StructType(fields + [T.StructField("pixels", T.ArrayType(T.IntegerType()))])
+    return rows.mapInPandas(render_grey_rows if grey else render_rows, schema)
+
+
+def render_tallies(requests: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Pixels per iteration count in each image row of every valid request: ``work_id,
+    max_iterations, iterations, pixels``.
+
+    Counted in NumPy where the row is rendered, so a few numbers leave Python and no pixels.
+    """
+    return image_rows(requests, partitions).mapInPandas(tally_rows, "work_id bigint, max_iterations int, iterations int, pixels bigint")
+
+
 def render_scanlines(
     requests: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = (), grey: bool = False
 ) -> DataFrame:
@@ -89,11 +111,7 @@ def render_scanlines(
     Each task renders its image rows together in NumPy (see ``escape.scanline_chunks``);
     no aggregation is needed to pack a row, as the row is the unit of work.
     """
-    grid = scanline_grid(requests.select(*keep, *REQUEST_COLUMNS), partitions)
-    rows = grid.select(*keep, *REQUEST_COLUMNS, F.col("y").cast("int").alias("y"))
-    fields = [f for f in rows.schema.fields if f.name not in ("zoom", "offset_x", "offset_y")]
-    schema = T.StructType(fields + [T.StructField("pixels", T.ArrayType(T.IntegerType()))])
-    return rows.mapInPandas(render_grey_rows if grey else render_rows, schema)
+    return render_image_rows(image_rows(requests, partitions, keep), grey)
 
 
 def render_pixels(requests: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -60,7 +60,13 @@ def selected_years(lines: DataFrame, years: Sequence[int] = (DEFAULT_YEAR,)) ->
 
 def selected_year_totals(spark: SparkSession, folder: str, years: Sequence[int] = (DEFAULT_YEAR,)) -> DataFrame:
     """Totals over all count files for a chosen list of years (default: 2016)."""
-    return wide.sort_by_key(selected_years(_count_lines(spark, folder), years), "year")
+    return wide.sort_by_key(_every_year(selected_years(_count_lines(spark, folder), years), years), "year")
+
+
+def _every_year(totals: DataFrame, years: Sequence[int]) -> DataFrame:
+    """``totals`` with a row for each of ``years``, also where there was no line to add up."""
+    listed = totals.sparkSession.createDataFrame([(y,) for y in sorted(set(years))], "year int")
+    return listed.join(totals, "year", "left")
 
 
 def prefix_totals(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -358,7 +364,7 @@ def export_year_totals(export: DataFrame) -> DataFrame:
 
 def export_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Year totals from the raw export: clean-up followed by lenient year totals."""
-    return wide.sort_by_key(export_year_totals(tables.read_table(spark, folder, tables.EXPORT_LINES)), "year")
+    return wide.sort_by_key(_every_year(export_year_totals(tables.read_table(spark, folder, tables.EXPORT_LINES)), C.YEARS), "year")
 
 
 # ------------------------------------------------------------------------- DuckDB SQL

@@ -19,8 +19,10 @@ from tallyho.functions import cells as C
 from tallyho.operators import raster, wide
 from tallyho.operators import text as text_ops
 from tallyho.plans import counts
-from tallyho.sources import files, sinks
+from tallyho.session import scratch_folder
+from tallyho.sources import files, sinks, tables
 from tallyho.streaming import running
+from tallyho.streaming.sinks import parse_tuple_lines
 from tallyho.streaming.sources import watch_lines
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,7 +80,7 @@ def export_cleanup_job(export: DataFrame, output: str, mode: str = "overwrite")
 
 def run_text_job(
     spark: SparkSession,
-    inputs: Sequence[str],
+    inputs: Sequence[str] | DataFrame,
     output: str,
     discovery_interval: str | None = None,
     checkpoint: str | None = None,
@@ -86,7 +88,8 @@ def run_text_job(
     max_records_per_file: int = sinks.ROLL_RECORDS,
 ):
     """Token counts over the text files below ``inputs``, per initial (``key="initial"``)
-    or per word (``key="word"``).
+    or per word (``key="word"``). ``inputs`` may also be a DataFrame with a column ``line``,
+    a streaming one if there is a ``discovery_interval``.
 
     Without ``discovery_interval`` the job reads what is there, appends the totals as
     ``(key,total)`` lines to the folder of the current hour and ends. With one (e.g.
@@ -102,17 +105,19 @@ def run_text_job(
         return text_ops.with_initial(tokens) if key == "initial" else tokens.withColumnRenamed("token", "word")
 
     if discovery_interval is None:
-        totals = text_ops.count_by(keyed(files.read_lines(spark, inputs)), [key])
+        lines = inputs if isinstance(inputs, DataFrame) else files.read_lines(spark, inputs)
+        totals = text_ops.count_by(keyed(lines), [key])
         sinks.write_bucketed(totals, output, key, "total", max_records_per_file=max_records_per_file)
         return None
     if checkpoint is None:
         raise ValueError("a stream needs a checkpoint folder")
-    return running.start_running_totals(keyed(watch_lines(spark, inputs)), key, output, checkpoint, processing_time=discovery_interval)
+    lines = inputs if isinstance(inputs, DataFrame) else watch_lines(spark, inputs)
+    return running.start_running_totals(keyed(lines), key, output, checkpoint, processing_time=discovery_interval)
 
 
 def initial_counts_job(
     spark: SparkSession,
-    inputs: Sequence[str],
+    inputs: Sequence[str] | DataFrame,
     output: str,
     discovery_interval: str | None = None,
     checkpoint: str | None = None,
@@ -122,6 +127,14 @@ def initial_counts_job(
     return run_text_job(spark, inputs, output, discovery_interval, checkpoint, "initial", max_records_per_file)
 
 
+def initial_counts_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Run :func:`initial_counts_job` over table ``text_lines`` and read back its output."""
+    output = scratch_folder(spark, "initial-counts")
+    initial_counts_job(spark, tables.read_table(spark, folder, tables.TEXT_LINES), output)
+    lines = spark.read.option("recursiveFileLookup", True).text(output)
+    return parse_tuple_lines(lines, "initial", "total").select("initial", "total")
+
+
 def word_counts_job(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
     """Occurrences of every token below ``inputs``, appended as ``(word,total)`` lines to
     the folder of the current hour."""

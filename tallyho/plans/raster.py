@@ -70,23 +70,21 @@ def render_png(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid request: pixels, total iterations and pixels that reached the cap."""
-    rows = raster.render_scanlines(_requests(spark, folder))
-    cap = F.col("max_iterations")
-    per_row = rows.select(
-        "work_id",
-        F.size("pixels").cast("bigint").alias("n"),
-        F.aggregate("pixels", F.lit(0).cast("bigint"), lambda acc, v: acc + v).alias("it"),
-        F.size(F.filter("pixels", lambda v: v == cap)).cast("bigint").alias("cap_n"),
-    )
-    return per_row.groupBy("work_id").agg(
-        F.sum("n").alias("pixels"), F.sum("it").alias("total_iterations"), F.sum("cap_n").alias("at_cap")
+    return _render_totals(_requests(spark, folder))
+
+
+def _render_totals(requests: DataFrame) -> DataFrame:
+    at_cap = F.when(F.col("iterations") == F.col("max_iterations"), F.col("pixels")).otherwise(0)
+    return raster.render_tallies(requests).groupBy("work_id").agg(
+        F.sum("pixels").alias("pixels"),
+        F.sum(F.col("iterations") * F.col("pixels")).alias("total_iterations"),
+        F.sum(at_cap).alias("at_cap"),
     )
 
 
 def iteration_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid request: number of pixels for each iteration count that occurs."""
-    px = raster.render_pixels(_requests(spark, folder))
-    return px.groupBy("work_id", "iterations").agg(F.count(F.lit(1)).alias("pixels"))
+    return raster.render_tallies(_requests(spark, folder)).groupBy("work_id", "iterations").agg(F.sum("pixels").alias("pixels"))
 
 
 def default_view_requests(requests: DataFrame) -> DataFrame:
@@ -147,6 +145,27 @@ def render_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repair_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """A whole frame for every valid request; image rows that never arrived are computed."""
+    return fr.repaired_frames(_scanlines(spark, folder), _requests(spark, folder))
+
+
+def wrong_scanlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Received image rows with wrong pixels: ``work_id, y, worker, received_at, wrong_pixels``."""
+    return fr.checked_rows(_scanlines(spark, folder), _requests(spark, folder)).filter("wrong_pixels > 0")
+
+
+def audit_scanlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per worker: image rows checked against a new computation, wrong ones and their wrong
+    pixels. :func:`wrong_scanlines` lists the wrong rows."""
+    rows = fr.checked_rows(_scanlines(spark, folder), _requests(spark, folder))
+    return rows.groupBy("worker").agg(
+        F.count(F.lit(1)).alias("checked_rows"),
+        F.count(F.when(F.col("wrong_pixels") > 0, 1)).alias("wrong_rows"),
+        F.sum("wrong_pixels").alias("wrong_pixels"),
+    )
+
+
 # ------------------------------------------------------------------ service analytics
 
 
@@ -158,13 +177,7 @@ def client_render_load(spark: SparkSession, folder: str) -> DataFrame:
     of all requests costs no more shuffle than any other.
     """
     requests = _requests(spark, folder)
-    rows = raster.render_scanlines(requests)
-    cap = F.col("max_iterations")
-    per_request = rows.groupBy("work_id").agg(
-        F.sum(F.size("pixels")).cast("bigint").alias("pixels"),
-        F.sum(F.aggregate("pixels", F.lit(0).cast("bigint"), lambda acc, v: acc + v)).alias("iterations"),
-        F.sum(F.size(F.filter("pixels", lambda v: v == cap))).cast("bigint").alias("at_cap"),
-    )
+    per_request = _render_totals(requests).withColumnRenamed("total_iterations", "iterations")
     joined = requests.select("work_id", "client").join(per_request, "work_id", "left")
     return joined.groupBy("client").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -193,8 +206,8 @@ def worker_receipts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("width").alias("req_width"),
         F.col("height").alias("req_height"),
     )
-    rows = scan.select("work_id", "y", "pixels", "received_at", "worker").join(side, "work_id", "left")
-    usable = F.col("valid") & (F.col("y") >= 0) & (F.col("y") < F.col("req_height")) & (F.size("pixels") == F.col("req_width"))
+    rows = scan.select("work_id", "y", F.size("pixels").alias("length"), "received_at", "worker").join(side, "work_id", "left")
+    usable = F.col("valid") & (F.col("y") >= 0) & (F.col("y") < F.col("req_height")) & (F.col("length") == F.col("req_width"))
     rows = rows.select("work_id", "y", "received_at", "worker", "valid", F.coalesce(usable, F.lit(False)).alias("usable"))
     firsts = (
         rows.filter("usable")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyho.functions import text as T
 from tallyho.operators import text as ops
 from tallyho.sources import sinks, tables
 
@@ -65,8 +66,14 @@ def initial_counts_by_arrival_hour(spark: SparkSession, folder: str) -> DataFram
 
 
 def initial_counts_distinct_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Initial counts where a file delivered more than once counts once (latest delivery)."""
-    return initial_counts_of(ops.latest_delivery(_text_lines(spark, folder)))
+    """Initial counts where a file delivered more than once counts once (latest delivery).
+
+    Lines are reduced to their tokens' initials first, so no text is shuffled.
+    """
+    initials = F.transform(T.tokens(F.col("line")), T.first_char).alias("initials")
+    lines = _text_lines(spark, folder).select("file_name", "line_no", "line_id", "arrived_at", initials)
+    latest = ops.latest_delivery(lines, "initials")
+    return ops.count_by(latest.select(F.explode("initials").alias("initial")), ["initial"])
 
 
 # ------------------------------------------------------------------------- deliveries

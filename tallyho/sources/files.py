@@ -27,12 +27,17 @@ def wide_schema(years: Sequence[int] = C.YEARS, name: str = C.NAME_FIELD) -> T.S
 def read_wide_csv(spark: SparkSession, paths: Sequence[str] | str, schema: T.StructType | None = None) -> DataFrame:
     """Headed CSV count files as a wide table (cells as strings, validated later).
 
-    Each file's header must name the schema's columns in order (``enforceSchema=False``):
-    a file whose header differs fails the read instead of being misread by position.
+    The columns are those of ``schema``, or else of the first file's header, whatever years it
+    names. Every file's header must name them all in this order: a file whose header differs
+    fails the read instead of being misread by position. Spark compares only the columns it
+    parses, so all are parsed, whichever the query uses.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if schema is None:
+        schema = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(paths).schema
     return (
-        spark.read.schema(schema or wide_schema())
+        spark.read.schema(schema)
+        .option("columnPruning", False)
         .option("header", True)
         .option("enforceSchema", False)
         .option("quote", '"')
