@@ -271,3 +271,12 @@ def test_file_coverage_counts_shared_names(spark):
     df = lines_df(spark, {"a.csv": [FULL_HEADER, full_line("MARIE", {}), full_line("MARIE", {}), "X,1"], "b.csv": [FULL_HEADER, full_line("MARIE", {}), full_line("ANNA", {})]})
     got = {r["file_name"]: tuple(r)[1:] for r in counts.file_coverage_of(df).collect()}
     assert got == {"a.csv": (3, 1, 2, 1), "b.csv": (2, 0, 2, 1)}
+
+
+def test_listed_years_have_a_row_without_data_lines(spark, tmp_path):
+    header = "JMÉNO," + ",".join(map(str, range(1900, 2017)))
+    table = spark.createDataFrame([(1, "a.csv", 1, header)], "line_id bigint, file_name string, line_no int, line string")
+    table.write.parquet(str(tmp_path / "count_lines.parquet"))
+    table.write.parquet(str(tmp_path / "export_lines.parquet"))
+    assert [tuple(r) for r in counts.selected_year_totals(spark, str(tmp_path), [2016, 1950]).collect()] == [(1950, None), (2016, None)]
+    assert counts.export_totals_by_year(spark, str(tmp_path)).count() == 117

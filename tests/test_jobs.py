@@ -169,3 +169,25 @@ def test_quoted_names_count_in_csv_but_not_in_raw_lines(spark, tmp_path):
     jobs.prefix_lines_job(spark, [str(tmp_path / "in")], lines_out)
     assert read_text(csv_out) == ["sum(2016)", "9"]
     assert read_text(lines_out) == ["(2016,5)"]
+
+
+def test_prefix_jobs_take_their_years_from_the_header(spark, tmp_path):
+    write(tmp_path / "in" / "a.csv", ["JMÉNO,2015,2016,2017", "MARIE,1,2,3"])
+    write(tmp_path / "in" / "b.csv", ["JMÉNO,2015,2016,2017", "MAX,10,20,30"])
+    jobs.prefix_pairs_job(spark, [str(tmp_path / "in")], str(tmp_path / "out"), year=2017)
+    assert read_text(tmp_path / "out") == ["(2017,33)"]
+
+
+def test_prefix_jobs_refuse_swapped_years(spark, tmp_path):
+    write(tmp_path / "in" / "a.csv", ["JMÉNO,2014,2015,2016", "MARIE,1,2,3"])
+    write(tmp_path / "in" / "b.csv", ["JMÉNO,2015,2014,2016", "MARIE,1,2,3"])
+    for job in (jobs.prefix_total_csv_job, jobs.prefix_pairs_job):
+        with pytest.raises(Exception, match="header"):
+            job(spark, [str(tmp_path / "in")], str(tmp_path / "out"))
+
+
+def test_initial_counts_job_takes_a_table_of_lines(spark, tmp_path):
+    lines = spark.createDataFrame([("Ana Bo Al",), ("",)], "line string")
+    jobs.initial_counts_job(spark, lines, str(tmp_path / "out"))
+    found = spark.read.option("recursiveFileLookup", True).text(str(tmp_path / "out")).collect()
+    assert sorted(r.value for r in found) == ["(A,2)", "(B,1)"]
