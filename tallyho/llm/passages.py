@@ -1,8 +1,10 @@
 """Removal of passages that repeat within or across documents.
 
-Texts are cut into sentences, and long sentences into pieces. Every run of several consecutive
-pieces is hashed and found again anywhere in the corpus. The first run of each hash, by document
-and position, stays; pieces covered by any later one are removed.
+Texts are cut into pieces at places that only the nearby words decide, so a copy is cut like its
+original wherever it stands. Every run of several consecutive pieces is hashed and found again
+anywhere in the corpus. The first run of each hash, by document and position, stays; text covered
+by any later one is removed. Any 51 words that two places share hold a whole run, if their line
+breaks agree; at most a piece at each end of a copy stays.
 
 Only hashes are shuffled. A passage that a third of all documents hold is reduced to its first
 place by a map-side aggregate and joined back, which Spark can split over tasks.
@@ -10,55 +12,119 @@ place by a map-side aggregate and joined back, which Spark can split over tasks.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+from zlib import crc32
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import documents, let, stored
 
+# A run has this many pieces, and more until it has so many words or characters: shorter ones
+# are too common to mean a copied passage.
 RUN = 4
-# Runs shorter than this many characters are too common to mean a copied passage.
+MIN_RUN_WORDS = 12
 MIN_RUN_CHARS = 60
-# Up to 15 words, ending early after a full stop, question or exclamation mark or at a line's end.
-PIECE = r"\s*(?:\S++(?<![.!?])[^\S\n]++){0,14}\S++"
+# The most words in a piece. A whole run lies in any (RUN + 1) * PIECE words.
+PIECE = 10
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+_STOP = np.isin(np.arange(256), list(b".!?"))
 
 
-def pieces(text: Column) -> Column:
-    """The pieces of a text with the white space before them; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
+def _cuts(words: list[bytes], stops: np.ndarray) -> np.ndarray:
+    """Numbers of the words that start a piece, and the number of words.
 
+    A piece ends after each of ``stops``, and after the word of least hash in any ``PIECE`` words
+    without one; of equal words, the last counts.
+    """
+    keys = np.fromiter(map(crc32, words), np.int64, len(words)) + 1
+    keys[stops] = 0
+    last = stops.copy()
+    if len(words) >= PIECE:
+        windows = np.lib.stride_tricks.sliding_window_view(keys[::-1], PIECE)
+        last[len(words) - 1 - np.arange(len(windows)) - windows.argmin(1)] = True
+    last[-1] = True
+    return np.concatenate([[0], np.flatnonzero(last) + 1])
 
-def runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc, version, pos, h1, h2`` for every run of :data:`RUN` pieces.
 
-    ``version`` is the text's hash and tells apart rows that share an id.
+def text_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end and 64-bit hash of every run of a UTF-8 text.
+
+    A run takes in the white space before it.
     """
-    hashed = F.transform(
-        pieces(F.col(text_col)),
-        lambda p: let(F.btrim(p, F.lit(" \t\n\x0b\f\r")), lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"), F.length(x).alias("n"))),
-    )
+    words = text.split()
+    if len(words) < RUN:
+        return np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64)
+    raw = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    lines = np.searchsorted(np.flatnonzero(raw == 10), ends)
+    stops = _STOP[raw[ends - 1]] | (np.diff(lines, append=lines[-1]) > 0)
+    cuts = _cuts(words, stops)
+    bytes_at = np.concatenate([[0], ends])[cuts]
+    chars_at = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[bytes_at]
+    enough = np.minimum(np.searchsorted(cuts, cuts + MIN_RUN_WORDS), np.searchsorted(chars_at, chars_at + MIN_RUN_CHARS))
+    until = np.maximum(np.arange(len(cuts)) + RUN, enough)
+    first = np.flatnonzero(until < len(cuts))
+    until = until[first]
+    hashes = b"".join(blake2b(b" ".join(words[i:j]), digest_size=8).digest() for i, j in zip(cuts[first].tolist(), cuts[until].tolist()))
+    return bytes_at[first].astype(np.int32), bytes_at[until].astype(np.int32), np.frombuffer(hashes, np.int64)
+
+
+def _runs(text: Column) -> Column:
+    @F.arrow_udf("array<struct<start:int,end:int,hash:long>>")
+    def find(texts: pa.Array) -> pa.Array:
+        found = [text_runs(b"")] + [text_runs(x.as_buffer().to_pybytes() if x.is_valid else b"") for x in texts]
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["start", "end", "hash"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([len(x[0]) for x in found]), pa.int32()), rows)
+
+    return find(text)
+
+
+def _merged(spans: Column) -> Column:
+    """Sorted spans with those that touch or overlap made one."""
+
+    @F.arrow_udf("array<struct<start:int,end:int>>")
+    def merge(lists: pa.Array) -> pa.Array:
+        out = []
+        for found in lists.to_pylist():
+            joined = found[:1]
+            for x in found[1:]:
+                if x["start"] <= joined[-1]["end"]:
+                    joined[-1]["end"] = max(joined[-1]["end"], x["end"])
+                else:
+                    joined.append(x)
+            out.append(joined)
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    return merge(spans)
+
 
-    def joined(all_pieces: Column) -> Column:
-        part = lambda i, name: [F.get(all_pieces, i + j)[name] for j in range(RUN)]
-        run = lambda p, i: F.struct(i.alias("pos"), F.xxhash64(*part(i, "a")).alias("h1"), F.xxhash64(*part(i, "b")).alias("h2"), sum(part(i, "n")).alias("n"))
-        return F.transform(F.slice(all_pieces, 1, F.greatest(F.size(all_pieces) - RUN + 1, F.lit(0))), run)
+def runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc, version, start, end, hash`` for every run of pieces; places count bytes.
 
-    found = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.explode(let(hashed, joined)).alias("run"))
-    return found.select("doc", "version", "run.*").filter(F.col("n") >= MIN_RUN_CHARS).drop("n")
+    ``version`` is the text's hash and tells apart rows that share an id.
+    """
+    found = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), _runs(text_col).alias("runs"))
+    return found.select("doc", "version", F.inline("runs"))
 
 
-def repeated_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc, version, removed, first_docs`` for the documents that lose pieces.
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc, version, removed, first_docs`` for the documents that lose passages.
 
-    ``removed`` lists the positions of the pieces, ``first_docs`` the documents in which the
-    removed passages come first. Rows equal in id and text count as one document.
+    ``removed`` lists the passages as ``(start, end)`` in bytes, ``first_docs`` the documents in
+    which they come first. Rows equal in id and text count as one document.
     """
     table = stored(runs(docs, id_col, text_col), "runs")
-    place = F.struct("doc", "version", "pos")
-    first = table.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").drop("last")
+    place = F.struct("doc", "version", "start")
+    first = table.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     first = stored(first, "first-runs")  # Spark splits a hot key of a join only between plain inputs
-    later = table.join(first, ["h1", "h2"]).filter(~place.eqNullSafe(F.col("first")))
-    covered = later.select("doc", "version", F.col("first.doc").alias("holder"), F.explode(F.sequence("pos", F.col("pos") + RUN - 1)).alias("piece"))
-    return covered.groupBy("doc", "version").agg(F.sort_array(F.collect_set("piece")).alias("removed"), F.sort_array(F.collect_set("holder")).alias("first_docs"))
+    later = table.join(first, "hash").filter(~place.eqNullSafe(F.col("first")))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    found = later.groupBy("doc", "version").agg(spans.alias("removed"), F.sort_array(F.collect_set("first.doc")).alias("first_docs"))
+    return found.withColumn("removed", _merged("removed"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -66,18 +132,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Both added columns are null where nothing is removed, and the text is then unchanged.
     """
-    found = repeated_pieces(docs, id_col, text_col).withColumnsRenamed({"doc": "_doc", "version": "_version", "removed": "_removed"})
+    found = repeated_spans(docs, id_col, text_col).withColumnsRenamed({"doc": "_doc", "version": "_version", "removed": "_removed"})
     same = docs[id_col].eqNullSafe(found["_doc"]) & (F.xxhash64(docs[text_col]) == found["_version"])
-    # Numbered pieces less the removed numbers, by hash set, stay linear for very long texts.
-    numbers = lambda p: F.transform(p, lambda x, i: i)
-    pick = lambda p, which: F.array_join(F.transform(which, lambda i: F.get(p, i)), "")
-    kept = let(pieces(F.col(text_col)), lambda p: pick(p, F.array_except(numbers(p), F.col("_removed"))))
-    cut = let(pieces(F.col(text_col)), lambda p: pick(p, F.col("_removed")))
-    gone = F.col("_removed").isNotNull()
+    spans = F.col("_removed")
+    part = lambda raw, start, end: F.substring(raw, start + 1, end - start).cast("string")
+    cut = lambda raw: F.array_join(F.transform(spans, lambda x: part(raw, x["start"], x["end"])), "")
+    before = lambda raw: F.transform(spans, lambda x, i: part(raw, F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(0), x["start"]))
+    kept = lambda raw: F.concat(F.array_join(before(raw), ""), part(raw, F.element_at(spans, -1)["end"], F.length(raw)))
+    gone, raw = spans.isNotNull(), F.col(text_col).cast("binary")
     return (
         docs.join(found, same, "left")
-        .withColumn("removed_text", F.when(gone, cut))
-        .withColumn(text_col, F.when(gone, kept).otherwise(F.col(text_col)))
+        .withColumn("removed_text", F.when(gone, let(raw, cut)))
+        .withColumn(text_col, F.when(gone, let(raw, kept)).otherwise(F.col(text_col)))
         .drop("_doc", "_version", "_removed")
     )
 

@@ -155,6 +155,22 @@ def test_passages(spark):
             assert out[i].text == text and out[i].removed_text is None
 
 
+def test_passages_at_every_offset(spark):
+    rng = random.Random(6)
+    some = lambda n: ["".join(rng.choices("abcdefgé", k=rng.randint(1, 8))) for _ in range(n)]
+    shared = [" ".join(some(51)), " ".join(some(51)), " ".join(some(500)), " ".join(f"{a} {b}." for a, b in zip(some(26), some(26)))]
+    own = lambda i, side, n: " ".join(f"{side}{i}x{j}" for j in range(n))
+    rows = [(41 * k + i, f"{own(41 * k + i, 'left', i)} {x} {own(41 * k + i, 'right', 40 - i)}") for k, x in enumerate(shared) for i in range(41)]
+    out = {r.doc_id: r for r in passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        passage, gone = shared[i // 41], out[i].removed_text
+        if i % 41 == 0:
+            assert gone is None and out[i].text == text
+        else:
+            assert gone and gone.strip() in passage and len(gone.split()) > len(passage.split()) - 2 * passages.PIECE
+            assert out[i].text == text.replace(gone, "", 1)
+
+
 def test_personal_data(spark):
     texts = [
         "Write to ann@mail.example.com, or b@c.d_e@f.g now",
