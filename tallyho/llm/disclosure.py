@@ -1,12 +1,12 @@
-"""Personal data in texts, and the words beside it that would give it away.
+"""Personal data in texts, and the words that would give it away.
 
-Four kinds of personal data are found by pattern. A word near an entity reveals it when the
-corpus shows them together far more often than apart: knowing the word then tells most of what
-the entity would have told. Such words are found from counts over all documents and taken out
-together with the entity.
+Four kinds of personal data are found by pattern. A word reveals an entity, or that there is one
+of its kind, when the corpus shows them in the same texts far more often than apart: knowing the
+word then tells most of what the entity would have told. Such words are found from counts over
+all texts and taken out wherever a document with the entity has them.
 
-Everything is a DataFrame expression. Only the few words around an entity are paired with it,
-so the pairs grow with the number of entities, and no document is compared with another.
+Everything is a DataFrame expression. Words are paired with the kinds of entity in their text and
+with the values that several texts hold; no document is compared with another.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm.common import documents, let, stored, words
+from tallyho.llm.common import documents, let, stored
 
 # Possessive parts and the look-behind keep long runs without a match linear; \G lets a match
 # start where the last one ended.
@@ -27,11 +27,11 @@ PATTERNS = {
 # A document can only hold a kind of which it has these characters.
 NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = "term"
-# A word of letters between white space or punctuation.
-TERM_PATTERN = r"(?<=\s)\p{L}{4,}(?=[\s.,;:!?])"
-CONTEXT_CHARS = 60
-# A word reveals an entity if it is beside it in this many documents, in this part of the
-# documents that have the word, and tells this many bits about it.
+# A word of letters between white space or punctuation; below four letters only names, which
+# start with a capital.
+TERM_PATTERN = r"""(?<![^\s(\["'“‘])(?=\p{Lu}|\p{L}{4})\p{L}++(?:['’-]\p{L}++)*+(?=[.,;:!?)\]"'”’]*+(?!\S))"""
+# A word reveals an entity if it is with it in this many texts, in this part of the texts that
+# have the word, and tells this many bits about it.
 MIN_TOGETHER = 3
 MIN_SHARE = 0.5
 MIN_BITS = 3.0
@@ -53,7 +53,7 @@ def _running(lengths: Column) -> Column:
 
 
 def located(text: Column, pattern: str) -> Column:
-    """Matches as ``(start, end, value, before, after)``, in code points, with some context."""
+    """Matches as ``(start, end, value)``, in code points."""
 
     def place(gaps: Column, found: Column) -> Column:
         ends = _running(F.transform(found, lambda m, i: (F.length(m) + F.length(F.get(gaps, i))).cast("long")))
@@ -61,8 +61,6 @@ def located(text: Column, pattern: str) -> Column:
             (F.get(e, i) - F.length(m)).alias("start"),
             F.get(e, i).alias("end"),
             m.alias("value"),
-            F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
         )
         return let(ends, lambda e: F.transform(found, lambda m, i: span(m, i, e)))
 
@@ -92,62 +90,61 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def entities(text: Column) -> Column:
-    """All personal data of a text as ``(kind, start, end, value, before, after)``, by kind, then start."""
+    """All personal data of a text as ``(kind, start, end, value)``, by kind, then start."""
     text = F.coalesce(text, F.lit(""))
-    empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string,before:string,after:string>>")
+    empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
 
     def of(kind: str) -> Column:
         valid = F.filter(located(text, PATTERNS[kind]), lambda x: _valid(kind, x["value"]))
-        named = F.transform(valid, lambda x: F.struct(F.lit(kind).alias("kind"), *(x[c].alias(c) for c in ("start", "end", "value", "before", "after"))))
+        named = F.transform(valid, lambda x: F.struct(F.lit(kind).alias("kind"), *(x[c].alias(c) for c in ("start", "end", "value"))))
         return F.when(F.contains(text, F.lit(NEEDED[kind])), named).otherwise(empty)
 
     return F.concat(*map(of, PATTERNS))
 
 
-def _terms(entity: Column) -> Column:
-    """Words beside an entity, in lower case, as ``(term, start, end)``."""
-    shifted = lambda context, offset: F.transform(
-        located(context, TERM_PATTERN),
-        lambda x: F.struct(F.lower(x["value"]).alias("term"), (x["start"] + offset).alias("start"), (x["end"] + offset).alias("end")),
-    )
-    return F.concat(shifted(entity["before"], entity["start"] - F.length(entity["before"])), shifted(entity["after"], entity["end"]))
-
-
-def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
-    """``doc, version, terms``: for each document, the spans of words that reveal its entities.
+def revealing_terms(found: DataFrame) -> DataFrame:
+    """``version, telling``: for each text, the words that reveal its entities, in lower case.
 
-    ``found`` has ``doc, version, entities``; ``docs`` gives the counts of words and documents.
+    ``found`` has ``version, entities, words``. Equal texts count once.
     """
-    each = found.select("doc", "version", F.explode("entities").alias("e"))
-    entity = F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity")
-    near = each.select("doc", "version", entity, F.explode(_terms(F.col("e"))).alias("t")).select("doc", "version", "entity", "t.*")
-    near = stored(near, "terms")
-    row = F.struct("doc", "version")
-    holders = near.select("entity", row.alias("row")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    together = near.select("entity", "term", row.alias("row")).distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    together = stored(together.filter(F.col("n_both") >= MIN_TOGETHER), "pairs")
-    candidates = together.select("term").distinct()
-    # Words are compared as above: letters only, so outer punctuation is cut off.
-    plain = F.transform(words(F.col(text_col)), lambda w: F.lower(F.rtrim(w, F.lit(".,;:!?"))))
-    used = docs.select(F.explode(F.array_distinct(plain)).alias("term")).join(candidates, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    documents_in_all = docs.count()
-    bits = F.log2(F.col("n_both") * F.lit(float(documents_in_all)) / (F.col("n_term") * F.col("n_entity")))
-    telling = together.join(used, "term").join(holders, "entity").filter((F.col("n_both") >= MIN_SHARE * F.col("n_term")) & (bits >= MIN_BITS))
-    spans = near.join(telling.select("entity", "term"), ["entity", "term"]).select("doc", "version", F.struct("start", "end").alias("span"))
-    return spans.groupBy("doc", "version").agg(F.sort_array(F.collect_set("span")).alias("terms"))
+    value = lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"]))
+    kinds, values = F.array_distinct("entities.kind").alias("kinds"), F.array_distinct(F.transform("entities", value)).alias("values")
+    texts = stored(found.select("version", kinds, values, "words").dropDuplicates(["version"]), "texts")
+    holding = texts.filter(F.size("kinds") > 0)
+    # Values that too few texts hold are covered by their kind alone.
+    held = holding.select("version", F.explode("values").alias("entity"))
+    common = stored(held.groupBy("entity").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_TOGETHER).select("entity"), "common-values")
+    of_value = held.join(common, "entity").groupBy("version").agg(F.collect_list("entity").alias("common"))
+    known = holding.join(of_value, "version", "left").select("version", F.concat("kinds", F.coalesce("common", F.array().cast("array<string>"))).alias("known"), "words")
+    known = stored(known, "known-entities")
+    holders = known.select(F.explode("known").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    together = known.select("known", F.explode("words").alias("term")).select(F.explode("known").alias("entity"), "term").groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+    used = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    bits = F.log2(F.col("n_both") * F.lit(float(texts.count())) / (F.col("n_term") * F.col("n_entity")))
+    often = together.filter(F.col("n_both") >= MIN_TOGETHER).join(used, "term").filter(F.col("n_both") >= MIN_SHARE * F.col("n_term"))
+    telling = often.join(holders, "entity").filter(bits >= MIN_BITS).groupBy("term").agg(F.collect_list("entity").alias("told"))
+    telling = stored(telling, "telling-words")
+    each = known.select("version", "known", F.explode("words").alias("term")).join(telling, "term").filter(F.arrays_overlap("known", "told"))
+    return each.groupBy("version").agg(F.collect_list("term").alias("telling"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, entities, terms`` for every row of ``docs``.
 
     ``entities`` is described at :func:`entities`; ``terms`` are ``(start, end)`` spans of words
-    that reveal them, never null. Null texts count as empty; rows equal in id and text as one.
+    that reveal them, never null. Null texts count as empty; equal texts are counted as one.
     """
-    found = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), entities(F.col(text_col)).alias("entities"))
-    found = stored(found, "entities")
-    terms = revealing_terms(docs, found.filter(F.size("entities") > 0), text_col).toDF("_doc", "_version", "terms")
-    joined = found.join(terms, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")), "left")
-    return joined.select(F.col("doc").alias(id_col), "entities", F.coalesce("terms", F.array().cast(terms.schema["terms"].dataType)).alias("terms"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    used = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM_PATTERN), F.lit(0)), F.lower))
+    version = F.xxhash64(text).alias("version")
+    found = stored(docs.select(version, entities(text).alias("entities"), used.alias("words")), "entities")
+    telling = stored(revealing_terms(found), "telling")
+    # Only texts that hold telling words are searched for their places.
+    rows = docs.select(F.col(id_col), text.alias("_text"), version).join(telling, "version", "left")
+    place = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))
+    places = F.transform(F.filter(located(F.col("_text"), TERM_PATTERN), lambda x: F.array_contains("telling", F.lower(x["value"]))), place)
+    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    return rows.select(id_col, entities(F.col("_text")).alias("entities"), F.when(F.col("telling").isNotNull(), places).otherwise(none).alias("terms"))
 
 
 def sanitised(text: Column, found: Column, terms: Column) -> Column:

@@ -196,6 +196,19 @@ def test_revealing_words(spark):
     assert all(out[i] == (["Quibblesworth"] if i < 6 else []) for i in out)
 
 
+def test_revealing_words_far_away_and_by_kind(spark):
+    plain = "the mayor spoke about roads and bridges " * 5
+    texts = [f"Quibblesworth came. {plain} Li wrote from q@town.example.com today. {plain} Quibblesworth"]
+    texts += [f"{plain} Quibblesworth and Li {'and so on ' * i} q@town.example.com" for i in range(1, 5)]
+    texts += [f"Zanzifer {plain} {'and so on ' * i} +1 017 555 77{i}3" for i in range(4)]
+    texts += [f"{plain} {i} today" for i in range(90)] + ["Copied by Ottokar: +1 017 555 7799"] * 5
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: [texts[r.doc_id][t.start : t.end] for t in r.terms] for r in disclosure.find_personal_data(df).collect()}
+    assert out[0] == ["Quibblesworth", "Li", "Quibblesworth"]
+    assert all(out[i] == ["Quibblesworth", "Li"] for i in range(1, 5)) and all(out[i] == ["Zanzifer"] for i in range(5, 9))
+    assert not any(out[i] for i in range(9, len(texts)))
+
+
 def test_tokenizers(docs):
     texts = ids_of(docs)
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(byte_bpe.RANKS_FILE))
