@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from heapq import heapify, heappop, heappush
+from sys import getsizeof
 
-# Distinct words whose tokens a Python worker remembers at most.
-REMEMBERED_WORDS = 1_000_000
+# Memory for the results that a Python worker remembers of one function.
+REMEMBERED_BYTES = 1 << 27
 
 
 def merge(text: Sequence, priority: Callable) -> list[int]:
@@ -38,14 +39,17 @@ def merge(text: Sequence, priority: Callable) -> list[int]:
 
 
 class Remembered(dict):
-    """Results of a function of one word, for a bounded number of words."""
+    """Results of a function of one word, in bounded memory."""
 
-    def __init__(self, compute: Callable, limit: int = REMEMBERED_WORDS):
+    def __init__(self, compute: Callable, limit: int = REMEMBERED_BYTES):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.held = compute, limit, 0
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
+        out = self.compute(word)
+        self.held += getsizeof(word) + getsizeof(out) + 100
+        if self.held > self.limit:
             self.clear()
-        self[word] = out = self.compute(word)
+            self.held = 0
+        self[word] = out
         return out

@@ -62,9 +62,12 @@ class Pieces:
         symbols = sum(1 if c in known else len(c.encode()) for c in word)
         return symbols - merge(word, known.get).count(0)
 
+    def parts(self, text: str) -> list[str]:
+        """The normalised text, cut before its spaces."""
+        return re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", self._processor.normalize(text))
+
     def count(self, text: str) -> int:
-        parts = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", self._processor.normalize(text))
-        return sum(map(self._remembered.__getitem__, parts))
+        return sum(map(self._remembered.__getitem__, self.parts(text)))
 
 
 def count_tokens(text: Column, pieces: Pieces) -> Column:
