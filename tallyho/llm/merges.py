@@ -7,7 +7,7 @@ from heapq import heapify, heappop, heappush
 from sys import getsizeof
 
 # Memory for the results that a Python worker remembers of one function.
-REMEMBERED_BYTES = 1 << 27
+REMEMBERED_BYTES = 1 << 26
 
 
 def merge(text: Sequence, priority: Callable) -> list[int]:

@@ -15,14 +15,15 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import documents, tokenizer_file
 from tallyho.llm.merges import Remembered, merge
 from tallyho.llm.piece_counts import MODEL_FILE, Pieces
 
+ID_BYTES = 4
+
 
 class PieceEncoder(Pieces):
     """Encodes texts as the model's library does, with begin and end ids."""
@@ -101,40 +102,28 @@ class PieceEncoder(Pieces):
 
 
 def with_pieces(df: DataFrame, encoder: PieceEncoder, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
-    """``df`` with the ids of each text (``array<int>``) and the text decoded from them.
+    """``df`` with the ids of each text and the text decoded from them.
 
-    Null texts count as empty ones and have the begin and end ids alone. Texts may have any length.
-    Columns already named like the two added are replaced. One function does both steps, as Spark
-    would otherwise encode again for each use of the ids.
+    Ids are ``binary``: little-endian unsigned 32-bit integers end to end, as training jobs read
+    them. Null texts count as empty ones and have the begin and end ids alone. Texts may have any
+    length. Columns already named like the two added are replaced. One function does both steps, as
+    Spark would otherwise encode again for each use of the ids.
     """
     shared = df.sparkSession.sparkContext.broadcast(encoder)
 
-    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
     def both(texts: pa.Array) -> pa.Array:
-        flat, ends, decoded = array("i"), array("i", [0]), []
+        packed, decoded = [], []
         for text in texts:
             ids = shared.value.encode(text.as_py() or "")
+            packed.append(np.asarray(ids, "<u4").tobytes())
             decoded.append(shared.value.decode(ids))
-            flat.extend(ids)
-            ends.append(len(flat))
-        lists = pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, np.int32)), pa.array(np.frombuffer(flat, np.int32)))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     found = both(F.col(text_col))
     return df.withColumn(ids_col, found).withColumns({decoded_col: F.col(ids_col)["decoded"], ids_col: F.col(ids_col)["ids"]})
 
 
-def packed_ids(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, end to end (``binary``)."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        ends = np.cumsum([0, *pc.list_value_length(lists).to_pylist()], dtype=np.int32) * 4
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))])
-
-    return pack(ids)
-
-
 def piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document of table ``documents``.
 
@@ -144,7 +133,7 @@ def piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
     encoded = with_pieces(documents(spark, folder).select("doc_id", "text"), encoder)
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
+        (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

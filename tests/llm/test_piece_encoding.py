@@ -4,11 +4,10 @@ import random
 
 import numpy as np
 import sentencepiece
-from pyspark.sql import functions as F
 
 from tallyho.llm.common import tokenizer_file
 from tallyho.llm.piece_counts import MODEL_FILE
-from tallyho.llm.piece_encoding import PieceEncoder, packed_ids, with_pieces
+from tallyho.llm.piece_encoding import PieceEncoder, with_pieces
 
 
 def test_equals_the_library(spark):
@@ -20,10 +19,9 @@ def test_equals_the_library(spark):
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     out = with_pieces(df, PieceEncoder.read(path))
     assert out.columns == ["doc_id", "text", "ids", "decoded"]
-    for r in out.withColumn("packed", packed_ids(F.col("ids"))).collect():
+    for r in out.collect():
         ids = library.encode(texts[r.doc_id] or "", add_bos=True, add_eos=True)
-        assert r.ids == ids and r.decoded == library.decode(ids)
-        assert bytes(r.packed) == np.array(ids, "<u4").tobytes()
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.decoded == library.decode(ids)
     assert with_pieces(df.filter("false"), PieceEncoder.read(path)).isEmpty()
 
 
