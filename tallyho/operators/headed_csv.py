@@ -5,6 +5,8 @@ Each file's line 1 is its header; every other line is a record parsed with ``fro
 header, so the year columns are found by name, not position. All files must share the
 first file's header; a file with a different header is rejected before any work is done.
 Only the distinct header lines (one per distinct header, normally one) reach the driver.
+
+:func:`totals_by_header` instead takes files of any layout together, each with its own header.
 """
 
 from __future__ import annotations
@@ -12,10 +14,11 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import cells as C
+from tallyho.functions.csv import csv_fields
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -59,3 +62,27 @@ def parse_headed(lines: DataFrame, header: str, keep: tuple[str, ...] = ()) -> D
         *keep, F.from_csv(C.strip_cr(F.col("line")), schema, CSV_OPTIONS).alias("r")
     )
     return records.select(*keep, *[F.col("r").getField(n).alias(n) for n in names])
+
+
+def totals_by_header(lines: DataFrame, file: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """``year, total, files`` over files whose headers list any years in any order.
+
+    Columns ``file`` tell files apart. A file's first line starting with ``JMÉNO,``, by
+    ``line_no`` then ``line_id``, names its columns; those named by four digits are years. A file
+    without one gives nothing, later headers are left out, and all other lines are data.
+
+    Cells are added up by their place in the line before it is known what the place means, so
+    one pass over the lines serves files of every layout. Headers come out of the same pass, one
+    row for each of their cells.
+    """
+    header = C.is_header(F.col("line"))
+    place = [F.when(header, F.col(c)).alias(c) for c in ("line_no", "line_id")]
+    cells = lines.select(*file, header.alias("header"), *place, F.posexplode(csv_fields(C.strip_cr(F.col("line")))).alias("at", "cell"))
+    named, count = F.when(F.col("header"), F.col("cell")).alias("name"), F.when(~F.col("header"), C.count_value(F.col("cell")))
+    summed = cells.groupBy(*file, "at", "line_no", "line_id", named).agg(F.sum(count).alias("total"))
+    # From here on, rows number as many as the files' columns and header cells.
+    first = F.min(F.when(F.col("name").isNotNull(), F.struct("line_no", "line_id"))).over(Window.partitionBy(*file))
+    naming = F.when(F.struct("line_no", "line_id") == F.col("first"), F.col("name"))
+    columns = summed.withColumn("first", first).groupBy(*file, "at").agg(F.max(naming).alias("name"), F.sum("total").alias("total"))
+    years = columns.filter(F.col("name").rlike(r"^[0-9]{4}\z")).groupBy(*file, F.col("name").cast("int").alias("year")).agg(F.sum("total").alias("total"))
+    return years.groupBy("year").agg(F.sum("total").alias("total"), F.count("*").alias("files"))

@@ -1,7 +1,8 @@
 """Queries over count files: a name per line and one count for each year 1900-2016.
 
-Input is the ``count_lines`` table (``line_id, file_name, line_no, line``), or the
-``export_lines`` table for the raw spreadsheet export. Lines are split on every comma
+Input is the ``count_lines`` table (``line_id, file_name, line_no, line``), its well-formed
+counterpart ``clean_count_lines`` for strict jobs, or the ``export_lines`` table for the raw
+spreadsheet export. Lines are split on every comma
 (quotes not special) unless a query says it reads headed CSV.
 """
 
@@ -25,6 +26,10 @@ def _count_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, tables.COUNT_LINES)
 
 
+def _clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, tables.CLEAN_COUNT_LINES)
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     return wide.with_fields(wide.data_lines(lines))
 
@@ -43,8 +48,8 @@ def year_totals(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Year totals, strictly parsed: a malformed data line fails the whole job."""
-    return wide.sort_by_key(year_totals(_count_lines(spark, folder), strict=True), "year")
+    """Year totals of the well-formed count files; a malformed data line fails the whole job."""
+    return wide.sort_by_key(year_totals(_clean_lines(spark, folder), strict=True), "year")
 
 
 def totals_by_year_lenient(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +64,11 @@ def selected_years(lines: DataFrame, years: Sequence[int] = (DEFAULT_YEAR,)) ->
 
 
 def selected_year_totals(spark: SparkSession, folder: str, years: Sequence[int] = (DEFAULT_YEAR,)) -> DataFrame:
-    """Totals over all count files for a chosen list of years (default: 2016)."""
+    """Totals over all count files for a chosen list of years (default: 2016).
+
+    Years outside 1900-2016 give no rows.
+    """
+    years = [y for y in years if y in C.YEARS]
     return wide.sort_by_key(_every_year(selected_years(_count_lines(spark, folder), years), years), "year")
 
 
@@ -316,7 +325,7 @@ def prefix_year_lines_of(lines: DataFrame, prefix: str = DEFAULT_PREFIX, year: i
 
 def prefix_year_total_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The 2016 total for 'MA' names from raw lines, strictly parsed."""
-    return prefix_year_lines_of(_count_lines(spark, folder))
+    return prefix_year_lines_of(_clean_lines(spark, folder))
 
 
 # ------------------------------------------------------------------------- raw export
@@ -367,6 +376,16 @@ def export_totals_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return wide.sort_by_key(_every_year(export_year_totals(tables.read_table(spark, folder, tables.EXPORT_LINES)), C.YEARS), "year")
 
 
+def headed_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Year totals over raw exports and count files together: ``year, total, files``.
+
+    Each file's own header says which of its columns hold which years.
+    """
+    columns = ["file_name", "line_no", "line_id", "line"]
+    read = lambda table: tables.read_table(spark, folder, table).select(F.lit(table).alias("source"), *columns)
+    return headed_csv.totals_by_header(read(tables.COUNT_LINES).unionByName(read(tables.EXPORT_LINES)), ("source", "file_name"))
+
+
 # ------------------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over views named after the tables; they state each result
 # independently of the Spark plans above and are compared with them in the tests.
@@ -386,7 +405,9 @@ c AS (
 )
 """
 
-STRICT_YEAR_TOTALS_SQL = _COUNT_CELLS_SQL + r"""
+_CLEAN_CELLS_SQL = _COUNT_CELLS_SQL.replace("FROM count_lines", "FROM clean_count_lines")
+
+STRICT_YEAR_TOTALS_SQL = _CLEAN_CELLS_SQL + r"""
 SELECT year, (CASE WHEN (SELECT count(*) FROM c WHERE count IS NULL) > 0 THEN error('malformed count line')
                    ELSE sum(count) END)::BIGINT AS total
 FROM c GROUP BY year ORDER BY year
@@ -395,7 +416,7 @@ FROM c GROUP BY year ORDER BY year
 STRICT_PREFIX_LINES_TOTAL_SQL = r"""
 WITH d AS (
   SELECT CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
-  FROM count_lines WHERE NOT starts_with(line, 'JMÉNO,') AND starts_with(line, 'MA')
+  FROM clean_count_lines WHERE NOT starts_with(line, 'JMÉNO,') AND starts_with(line, 'MA')
 ), f AS (SELECT string_split(text, ',') AS fields FROM d),
 c AS (
   SELECT len(list_filter(fields[2:118], lambda x: NOT coalesce(regexp_full_match(trim(x, ' '), '[+-]?[0-9]+')
@@ -539,3 +560,19 @@ shared AS (SELECT file_name, count(*) AS shared_names FROM pairs JOIN multi USIN
 SELECT file_name, lines, malformed, names, coalesce(shared_names, 0)::BIGINT AS shared_names
 FROM per_file LEFT JOIN shared USING (file_name)
 """
+
+HEADED_YEAR_TOTALS_SQL = r"""
+WITH l AS (
+  SELECT source || file_name AS file, line_no, line_id, starts_with(line, 'JMÉNO,') AS header,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM (SELECT 'c' AS source, * FROM count_lines UNION ALL SELECT 'e', * FROM export_lines)
+), f AS (SELECT *, """ + _CSV_FIELDS_SQL.format(text="text") + r""" AS fields FROM l),
+h AS (SELECT file, arg_min(fields, (line_no, line_id)) AS names FROM f WHERE header GROUP BY file),
+y AS (SELECT file, unnest(names) AS name, generate_subscripts(names, 1) AS pos FROM h),
+years AS (SELECT file, pos, name::INTEGER AS year FROM y WHERE regexp_full_match(name, '[0-9]{4}')),
+sums AS (
+  SELECT file, year, sum(CASE WHEN regexp_full_match(trim(fields[pos], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(fields[pos], ' ') AS BIGINT) END) AS total
+  FROM years LEFT JOIN (SELECT * FROM f WHERE NOT header) USING (file) GROUP BY ALL
+)
+SELECT year, sum(total)::BIGINT AS total, count(*)::BIGINT AS files FROM sums GROUP BY year
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 COUNT_LINES = "count_lines"
+CLEAN_COUNT_LINES = "clean_count_lines"
 EXPORT_LINES = "export_lines"
 TEXT_LINES = "text_lines"
 RENDER_REQUESTS = "render_requests"

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("count_lines", "export_lines", "text_lines", "render_requests", "scanline_results")
+TABLES = ("count_lines", "clean_count_lines", "export_lines", "text_lines", "render_requests", "scanline_results")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -45,16 +45,3 @@ def assert_same(df, folder: str, sql: str) -> None:
         only_spark = [r for r in got if r not in want][:3]
         only_sql = [r for r in want if r not in got][:3]
         raise AssertionError(f"{len(got)} vs {len(want)} rows; only in Spark {only_spark}; only in SQL {only_sql}")
-
-
-def assert_same_or_both_fail(df, folder: str, sql: str) -> None:
-    """Like :func:`assert_same`, but when the SQL raises the Spark query must raise too."""
-    try:
-        duck_rows(folder, sql)
-    except duckdb.Error:
-        try:
-            df.collect()
-        except Exception:
-            return
-        raise AssertionError("the DuckDB SQL fails but the query returned rows")
-    assert_same(df, folder, sql)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyho.operators import headed_csv
 from tallyho.plans import counts
 from tests.oracle import assert_same
 
@@ -150,6 +151,8 @@ def test_select_years_reads_listed_years_only(spark, clean):
 @pytest.mark.parametrize(
     "query,sql",
     [
+        (counts.totals_by_year, counts.STRICT_YEAR_TOTALS_SQL),
+        (counts.prefix_year_total_lines, counts.STRICT_PREFIX_LINES_TOTAL_SQL),
         (counts.totals_by_year_lenient, counts.LENIENT_YEAR_TOTALS_SQL),
         (counts.selected_year_totals, counts.SELECTED_YEAR_TOTALS_SQL),
         (counts.prefix_totals_by_year, counts.PREFIX_YEAR_TOTALS_SQL),
@@ -167,6 +170,7 @@ def test_select_years_reads_listed_years_only(spark, clean):
         (counts.name_share_by_year, counts.NAME_SHARE_BY_YEAR_SQL),
         (counts.rising_names, counts.RISING_NAMES_SQL),
         (counts.file_coverage, counts.FILE_COVERAGE_SQL),
+        (counts.headed_year_totals, counts.HEADED_YEAR_TOTALS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", None),
 )
@@ -175,9 +179,12 @@ def test_matches_duckdb_sql(spark, request, folder_name, query, sql):
     assert_same(query(spark, folder), folder, sql)
 
 
-def test_strict_queries_fail_on_dirty_tables(spark, odd):
+def test_strict_totals_fail_on_dirty_tables(spark, odd):
+    dirty = spark.read.parquet(f"{odd}/count_lines.parquet")
     with pytest.raises(Exception, match="malformed count line"):
-        counts.totals_by_year(spark, odd).collect()
+        counts.year_totals(dirty, strict=True).collect()
+    with pytest.raises(Exception, match="malformed count line"):
+        counts.prefix_year_lines_of(dirty).collect()
 
 
 def test_prefix_filter_reaches_scan(spark, small):
@@ -191,19 +198,6 @@ def test_no_python_in_year_totals(spark, small):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("folder_name", ["small", "odd"])
-@pytest.mark.parametrize(
-    "query,sql",
-    [(counts.totals_by_year, counts.STRICT_YEAR_TOTALS_SQL), (counts.prefix_year_total_lines, counts.STRICT_PREFIX_LINES_TOTAL_SQL)],
-    ids=lambda v: getattr(v, "__name__", None),
-)
-def test_strict_queries_match_duckdb_sql(spark, request, folder_name, query, sql):
-    from tests.oracle import assert_same_or_both_fail
-
-    folder = request.getfixturevalue(folder_name)
-    assert_same_or_both_fail(query(spark, folder), folder, sql)
-
-
 def test_parse_wide_lines_strict_and_lenient(spark):
     from tallyho.operators import wide
 
@@ -278,5 +272,21 @@ def test_listed_years_have_a_row_without_data_lines(spark, tmp_path):
     table = spark.createDataFrame([(1, "a.csv", 1, header)], "line_id bigint, file_name string, line_no int, line string")
     table.write.parquet(str(tmp_path / "count_lines.parquet"))
     table.write.parquet(str(tmp_path / "export_lines.parquet"))
-    assert [tuple(r) for r in counts.selected_year_totals(spark, str(tmp_path), [2016, 1950]).collect()] == [(1950, None), (2016, None)]
+    assert [tuple(r) for r in counts.selected_year_totals(spark, str(tmp_path), [2016, 1950, 1850, 2017]).collect()] == [(1950, None), (2016, None)]
     assert counts.export_totals_by_year(spark, str(tmp_path)).count() == 117
+
+
+def test_files_with_their_own_headers(spark):
+    files = {
+        "a.csv": ["MARIE,1,2,3", "JMÉNO,2015,2014,note\r", "JMÉNO,1999,1998,1997", "JAN, 10 ,x,7\r"],
+        "b.csv": ["JMÉNO,code,2014,2013,2014", '"E, F","9,9",100,200,1000', '"E, F",5', ""],
+        "c.csv": ["EVA,5,5,5"],
+        "d.csv": ["JMÉNO,2030,12345,20 1"],
+    }
+    rows = [(i * 10 + n, name, n, line) for i, (name, lines) in enumerate(files.items()) for n, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string")
+    got = {tuple(r) for r in headed_csv.totals_by_header(df).collect()}
+    assert got == {(2015, 11, 1), (2014, 1102, 2), (2013, 200, 1), (2030, None, 1)}
+    plan = headed_csv.totals_by_header(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 1
+    assert headed_csv.totals_by_header(df.filter("false")).isEmpty()
