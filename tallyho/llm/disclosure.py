@@ -105,7 +105,7 @@ def entities(text: Column) -> Column:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """``version, telling``: for each text, the words that reveal its entities, in lower case.
 
-    ``found`` has ``version, entities, words``. Equal texts count once.
+    ``found`` has ``version, entities, words`` and is read once. Equal texts count once.
     """
     value = lambda e: F.concat_ws(":", e["kind"], F.lower(e["value"]))
     kinds, values = F.array_distinct("entities.kind").alias("kinds"), F.array_distinct(F.transform("entities", value)).alias("values")
@@ -137,7 +137,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.coalesce(F.col(text_col), F.lit(""))
     used = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM_PATTERN), F.lit(0)), F.lower))
     version = F.xxhash64(text).alias("version")
-    found = stored(docs.select(version, entities(text).alias("entities"), used.alias("words")), "entities")
+    found = docs.select(version, entities(text).alias("entities"), used.alias("words"))
     telling = stored(revealing_terms(found), "telling")
     # Only texts that hold telling words are searched for their places.
     rows = docs.select(F.col(id_col), text.alias("_text"), version).join(telling, "version", "left")
