@@ -21,8 +21,8 @@ from tallyho.operators import text as text_ops
 from tallyho.plans import counts
 from tallyho.session import scratch_folder
 from tallyho.sources import files, sinks, tables
-from tallyho.streaming import running
-from tallyho.streaming.sinks import parse_tuple_lines
+from tallyho.streaming import archive, running
+from tallyho.streaming.sinks import batch_hour, parse_tuple_lines
 from tallyho.streaming.sources import watch_lines
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -135,6 +135,19 @@ def initial_counts_output(spark: SparkSession, folder: str) -> DataFrame:
     return parse_tuple_lines(lines, "initial", "total").select("initial", "total")
 
 
+def archive_text_job(
+    spark: SparkSession, inputs: Sequence[str], output: str, checkpoint: str, processed: str | None = None, discovery_interval: str | None = None
+):
+    """Archive the lines of text files arriving below ``inputs`` in hourly folders of 1 MiB files.
+
+    Read them with :func:`tallyho.streaming.archive.archived` (state: ``checkpoint/sizes``).
+    Files already archived are moved to ``processed`` if given. Without ``discovery_interval`` the
+    job takes what is there and ends. Returns the streaming query.
+    """
+    lines = watch_lines(spark, inputs, processed=processed).withColumn(sinks.BUCKET_COLUMN, batch_hour())
+    return archive.start_archive(lines, output, f"{checkpoint}/sizes", f"{checkpoint}/stream", processing_time=discovery_interval)
+
+
 def word_counts_job(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
     """Occurrences of every token below ``inputs``, appended as ``(word,total)`` lines to
     the folder of the current hour."""

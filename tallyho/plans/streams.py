@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyho.operators import heavy_hitters as hh
 from tallyho.operators import text as text_ops
 from tallyho.operators import wide
+from tallyho.plans.text import arrival_buckets
 from tallyho.session import scratch_folder
 from tallyho.sources import tables
+from tallyho.streaming import archive
 from tallyho.streaming import frames as sframes
 from tallyho.streaming import render as srender
 from tallyho.streaming import running
@@ -103,6 +105,15 @@ def word_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
     return hh.frequent(hh.summarize(tokens))
 
 
+def archive_text_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Text lines archived as they arrive, in hourly folders and files of about 1 MiB.
+
+    Every row of the table with its ``bucket`` and ``archive_file``.
+    """
+    output, checkpoint, state = _folders(spark, "archive-text-stream")
+    lines = arrival_buckets(stream_table(spark, folder, tables.TEXT_LINES)).select("line_id", "file_name", "line_no", "line", "bucket")
+    running.run_to_end(lambda: archive.start_archive(lines, output, state, checkpoint))
+    return archive.archived(spark, output, state).select("line_id", "file_name", "line_no", "line", "bucket", "archive_file")
 
 
 # ------------------------------------------------------------------------- DuckDB SQL

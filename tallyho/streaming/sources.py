@@ -46,10 +46,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def watch_lines(
-    spark: SparkSession, paths: Sequence[str], max_files_per_trigger: int | None = None, max_file_age: str = KEEP_ALL
+    spark: SparkSession,
+    paths: Sequence[str],
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = KEEP_ALL,
+    processed: str | None = None,
 ) -> DataFrame:
     """Lines of new text files in each watched folder and below it: ``dir, file_name, line``.
 
+    With ``processed``, a folder outside those watched, Spark moves files there once a later batch
+    has begun, so watched folders stay small.
+
     Each folder is its own file source, so folders can live on different file systems;
     the sources are unioned into one stream.
     """
@@ -58,6 +65,8 @@ def watch_lines(
         reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("maxFileAge", max_file_age)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if processed:
+            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", processed)
         lines = reader.load(path).select(
             F.lit(path).alias("dir"), F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
         )
