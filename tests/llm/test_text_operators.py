@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -238,6 +239,25 @@ def test_shards(spark):
     assert all(sorted(x) == list(range(len(x))) for _, x in out.groupby("shard")["slot"])
 
 
+def test_document_shards_keep_equal_texts_together(spark, tmp_path):
+    rng = random.Random(13)
+    texts = [None, "", None, ""] + [f"{'invented ' * rng.randint(1, 40)}{i}" for i in range(3000)]
+    texts += [f"copied {'é' * 150} {i}" for i in range(30) for _ in range(40)] + ["x" * 9000] + ["everywhere " * 9] * 3000
+    rng.shuffle(texts)
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    out = sharding.document_shards(spark, str(tmp_path)).collect()
+    sizes, slots, homes = Counter(), defaultdict(list), defaultdict(set)
+    for r in out:
+        text = texts[r.doc_id] or ""
+        assert (r["size"], r.text_crc32, r.law, r.grown_shard) == (len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None)
+        sizes[r.shard] += r["size"]
+        slots[r.shard].append(r.slot)
+        homes[text].add(r.shard)
+    assert len(out) == len(texts) and all(sorted(x) == list(range(len(x))) for x in slots.values())
+    assert set(sizes) == set(range(24)) and max(sizes.values()) - min(sizes.values()) < 0.05 * sum(sizes.values()) / 24
+    assert all(len(found) == 1 for text, found in homes.items() if not text.startswith("everywhere"))
+
+
 def test_mixing_meets_the_targets(spark):
     rng = random.Random(4)
     own = {0: "low", 1: "fine", 2: "rude"}
