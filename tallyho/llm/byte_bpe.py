@@ -152,7 +152,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def with_tokens(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """Add ``ids`` and ``decoded``, the bytes decoded from them; ``df`` must not have such columns.
+    """``df`` with ``ids`` and ``decoded``, the bytes decoded from them, in place of such columns.
 
     One function does both, as Spark would otherwise encode again for each use of the ids.
     """
@@ -163,7 +163,7 @@ def with_tokens(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -
         ids = _encoded(texts, shared.value)
         return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
 
-    return df.withColumn("tokens", both(F.col(text_col))).withColumns({"ids": F.col("tokens.ids"), "decoded": F.col("tokens.decoded")}).drop("tokens")
+    return df.withColumn("ids", both(F.col(text_col))).withColumns({"decoded": F.col("ids.decoded"), "ids": F.col("ids.ids")})
 
 
 def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:

@@ -86,11 +86,11 @@ def _dense(words: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``text_col`` less its repeated lines, and ``n_lines``, ``n_dropped`` (long).
 
-    Other columns stay, but none may be called ``n_lines``, ``n_dropped`` or ``_keep``. A null
-    text becomes an empty one.
+    Other columns stay; those called ``n_lines`` and ``n_dropped`` are replaced. A null text
+    becomes an empty one.
     """
-    bitmaps = keep_bitmaps(docs, id_col, text_col).withColumnRenamed("keep", "_keep")
-    same = docs[id_col].eqNullSafe(bitmaps["doc"]) & (F.xxhash64(docs[text_col]) == bitmaps["version"])
+    bitmaps = keep_bitmaps(docs, id_col, text_col).withColumnsRenamed({"doc": "_doc", "version": "_version", "keep": "_keep"})
+    same = docs[id_col].eqNullSafe(bitmaps["_doc"]) & (F.xxhash64(docs[text_col]) == bitmaps["_version"])
     keep = F.col("_keep")
     word = lambda i: F.coalesce(F.get(keep, F.shiftright(i, 6)), F.lit(-1).cast("long"))
     kept = F.filter(split_lines(F.col(text_col)), lambda line, i: F.call_function("shiftrightunsigned", word(i), i % WORD_BITS) % 2 != 0)
@@ -100,7 +100,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("n_lines", F.size(split_lines(F.col(text_col))).cast("long"))
         .withColumn("n_dropped", F.coalesce(dropped, F.lit(0)).cast("long"))
         .withColumn(text_col, F.when(keep.isNull(), F.coalesce(text_col, F.lit(""))).otherwise(F.array_join(kept, "\n")))
-        .drop("_keep", "doc", "version")
+        .drop("_keep", "_doc", "_version")
     )
 
 

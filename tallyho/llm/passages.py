@@ -130,8 +130,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``text_col`` less its repeated passages, ``removed_text`` and ``first_docs``.
 
-    Both added columns are null where nothing is removed, and the text is then unchanged.
+    Both added columns are null where nothing is removed, and the text is then unchanged. They
+    replace columns of these names. Null and empty texts hold no passages; texts may be of any length.
     """
+    docs = docs.drop("removed_text", "first_docs")
     found = repeated_spans(docs, id_col, text_col).withColumnsRenamed({"doc": "_doc", "version": "_version", "removed": "_removed"})
     same = docs[id_col].eqNullSafe(found["_doc"]) & (F.xxhash64(docs[text_col]) == found["_version"])
     spans = F.col("_removed")

@@ -88,6 +88,16 @@ def test_lines(docs):
         assert (r.text, r.n_lines, r.n_dropped, r.node) == ("\n".join(kept), len(every), len(every) - len(kept), "clash")
 
 
+def test_columns_with_the_names_used_inside(spark):
+    """Operators keep columns of the caller that are called like their own."""
+    rows = [(1, "some invented line\nown", 7, 7, 7, 7), (2, "some invented line\nother", 8, 8, 8, 8)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, doc int, version int, tokens int, first_docs int")
+    assert sorted((r.doc_id, r.text, r.doc, r.version) for r in lines.drop_repeated_lines(df).collect()) == [(1, rows[0][1], 7, 7), (2, "other", 8, 8)]
+    vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(byte_bpe.RANKS_FILE))
+    assert {r.tokens for r in byte_bpe.with_tokens(df, vocabulary).collect()} == {7, 8}
+    assert [r.first_docs for r in passages.without_repeats(df).collect()] == [None, None]
+
+
 def test_line_bitmap_of_a_long_text(spark):
     text = "\n".join(f"line number {i}" for i in range(1000))
     rows = [(1, "line number 130\nline number 999"), (2, text), (None, "line number 130")]
