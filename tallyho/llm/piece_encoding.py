@@ -9,18 +9,18 @@ the table backwards.
 
 from __future__ import annotations
 
-from array import array
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import documents, tokenizer_file
 from tallyho.llm.merges import Remembered, merge
-from tallyho.llm.piece_counts import MODEL_FILE, Pieces
+from tallyho.llm.piece_counts import MODEL_FILE, SPACE, Pieces
 
 ID_BYTES = 4
 
@@ -79,7 +79,7 @@ class PieceEncoder(Pieces):
                     last[end + 1] = piece
         return last
 
-    def encode_word(self, word: str) -> array:
+    def encode_word(self, word: str) -> bytes:
         last, end, ids = self.last_pieces(word), len(word), []
         while end:
             piece = last[end] or word[end - 1]
@@ -88,17 +88,35 @@ class PieceEncoder(Pieces):
             else:
                 ids.extend(self._bytes[b] for b in reversed(piece.encode()))
             end -= len(piece)
-        return array("i", reversed(ids))
+        return np.array(ids[::-1], "<u4").tobytes()
 
-    def encode(self, text: str) -> array:
-        ids = array("i", [self._processor.bos_id()])
-        for word in self.parts(text):
-            ids.extend(self._encoded[word])
-        ids.append(self._processor.eos_id())
-        return ids
+    @cached_property
+    def _ends(self) -> tuple[bytes, bytes]:
+        return tuple(i.to_bytes(ID_BYTES, "little") for i in (self._processor.bos_id(), self._processor.eos_id()))
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers, end to end."""
+        begin, end = self._ends
+        return b"".join([begin, *map(self._encoded.__getitem__, self.parts(text)), end])
+
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        """What each id adds to a text, in bytes."""
+        sp = self._processor
+        surface = lambda i: b"" if sp.is_control(i) else bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace(SPACE, " ").encode()
+        return pa.array(map(surface, range(sp.get_piece_size())), pa.binary())
+
+    def decode(self, packed: list[bytes]) -> pa.Array:
+        """The texts that ids stand for, without the space that encoding puts in front.
 
-    def decode(self, ids: array) -> str:
-        return self._processor.decode(ids.tolist())
+        The pieces of all texts, taken in order, already lie end to end in one buffer; only the
+        places where texts end are looked up.
+        """
+        pieces = self._surfaces.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+        piece_ends = np.concatenate(([0], np.cumsum(pc.binary_length(pieces), dtype=np.int32)))
+        ends = piece_ends[np.cumsum([0, *map(len, packed)]) // ID_BYTES].astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(packed), [None, pa.py_buffer(ends), pieces.buffers()[2]])
+        return pa.array([text.removeprefix(b" ") for text in texts.to_pylist()], pa.binary()).cast(pa.string())
 
 
 def with_pieces(df: DataFrame, encoder: PieceEncoder, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
@@ -113,12 +131,8 @@ def with_pieces(df: DataFrame, encoder: PieceEncoder, text_col: str = "text", id
 
     @F.arrow_udf("struct<ids:binary,decoded:string>")
     def both(texts: pa.Array) -> pa.Array:
-        packed, decoded = [], []
-        for text in texts:
-            ids = shared.value.encode(text.as_py() or "")
-            packed.append(np.asarray(ids, "<u4").tobytes())
-            decoded.append(shared.value.decode(ids))
-        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"])
+        packed = [shared.value.encode(text.as_py() or "") for text in texts]
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), shared.value.decode(packed)], ["ids", "decoded"])
 
     found = both(F.col(text_col))
     return df.withColumn(ids_col, found).withColumns({decoded_col: F.col(ids_col)["decoded"], ids_col: F.col(ids_col)["ids"]})
