@@ -23,6 +23,8 @@ from tallyho.llm.merges import Remembered, merge
 from tallyho.llm.piece_counts import MODEL_FILE, SPACE, Pieces
 
 ID_BYTES = 4
+# Memory for the ids of words that a Python worker remembers.
+WORD_BYTES = 1 << 26
 
 
 class PieceEncoder(Pieces):
@@ -55,7 +57,7 @@ class PieceEncoder(Pieces):
 
     @cached_property
     def _encoded(self) -> Remembered:
-        return Remembered(self.encode_word)
+        return Remembered(self.encode_word, WORD_BYTES)
 
     def compatible(self, pair: tuple[str, str]) -> bool:
         """Whether merging the two joined gives just these two; the left one may be empty."""
