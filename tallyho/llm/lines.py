@@ -2,9 +2,10 @@
 
 A line is found in many documents when its key, the line without outer white space and with
 A-Z in lower case, is. Only the document with the smallest id keeps it. Hashes of the keys,
-never the text, are range-partitioned and sorted by hash, document and position, so a line
-that is in a third of all documents spreads over many tasks; each task then passes on one
-first occurrence for a hash. Decisions come back as one keep bitmap for a document.
+never the text, are range-partitioned and sorted by hash, document and position; each task
+streams through its range and sees first occurrences before their repeats. The few lines that
+would fill a range alone, such as one in a third of all documents, are settled where they lie,
+by the smallest id found for each. Decisions come back as one keep bitmap for a document.
 
 Everything is a DataFrame expression.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.common import documents, stored
@@ -21,6 +22,8 @@ from tallyho.llm.common import documents, stored
 MIN_KEY_CHARS = 10
 WHITE_SPACE = " \t\n\x0b\f\r"
 WORD_BITS = 64
+# Lines sampled for each shuffle partition to find the most frequent ones.
+SAMPLED = 1000
 
 
 def split_lines(text: Column) -> Column:
@@ -48,6 +51,35 @@ def line_hashes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def _frequent(lines: DataFrame) -> DataFrame:
+    """``h1, h2, first`` of lines so frequent that one of them would fill much of a range.
+
+    They are picked from a sample of :data:`SAMPLED` lines for each shuffle partition, at most
+    four for each partition, which bounds the table. Missing one costs balance, not results;
+    ``first`` is the smallest id among all its lines.
+    """
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, SAMPLED * partitions / max(lines.count(), 1))
+    picked = lines.select("h1", "h2").sample(fraction, seed=1).groupBy("h1", "h2").count()
+    picked = stored(picked.filter(F.col("count") >= SAMPLED // 4).select("h1", "h2"), "frequent-lines")
+    firsts = lines.join(F.broadcast(picked), ["h1", "h2"]).groupBy("h1", "h2").agg(F.min("doc").alias("first"))
+    return stored(firsts, "frequent-lines")
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """``doc, version, pos`` of the ``lines`` that are not in the first document holding them.
+
+    Each task reads one range of hashes in the order of hash, document and position, and
+    passes on what follows a first occurrence in another document. Null ids come last.
+    """
+    frequent = F.broadcast(_frequent(lines))
+    in_order = Window.partitionBy("h1", "h2").orderBy(F.col("doc").asc_nulls_last(), "pos")
+    ranges = lines.join(frequent, ["h1", "h2"], "left_anti").repartitionByRange("h1", "h2")
+    found = ranges.withColumn("first", F.first("doc").over(in_order))
+    settled = lines.join(frequent, ["h1", "h2"]).select(found.columns)
+    return found.unionByName(settled).filter(~F.col("doc").eqNullSafe(F.col("first"))).select("doc", "version", "pos")
+
+
 def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc, version, keep`` for the documents that lose lines.
 
@@ -56,18 +88,10 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     a line. Rows that share an id count as one document; rows with a null id count together as
     one document after all others.
     """
-    hashes = ["h1", "h2"]
-    # Null ids sort last, like the document they stand for.
-    order = [F.col(c) for c in hashes] + [F.col("doc").asc_nulls_last()]
-    lines = line_hashes(docs, id_col, text_col).repartitionByRange(*order).sortWithinPartitions(*order, "pos")
-    lines = stored(lines, "line-hashes")
-    first = lines.groupBy(*hashes).agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("doc").alias("with_id"), F.count("*").alias("n"))
-    shared = first.filter((F.col("first") < F.col("last")) | ((F.col("with_id") > 0) & (F.col("with_id") < F.col("n")))).select(*hashes, "first")
-    shared = stored(shared, "shared-lines")  # Spark splits a hot key of a join only between plain inputs
+    lines = stored(line_hashes(docs, id_col, text_col), "line-hashes")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("pos") % WORD_BITS)
     return (
-        lines.join(shared, hashes)
-        .filter(~F.col("doc").eqNullSafe(F.col("first")))
+        repeated_lines(lines)
         .groupBy("doc", "version", F.expr(f"pos div {WORD_BITS}").cast("int").alias("word"))
         .agg(F.bit_or(bit).alias("dropped"))
         .groupBy("doc", "version")
