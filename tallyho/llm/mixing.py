@@ -11,6 +11,8 @@ few numbers, so documents carry no state between steps.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -28,9 +30,11 @@ TARGET_SHARES = (0.01, 0.97, 0.02)
 FEATURES = 1 << 13
 # Most labelled documents the classifier is fitted on; they are picked by hash.
 LABELLED_ROWS = 10_000
-STEPS = 60
 # Largest gap between a domain's expected and target tokens, as a part of its target.
 TOLERANCE = 0.01
+# Targets that no rates can meet are met as closely as possible: steps also end once the last
+# SETTLED of them have changed no domain's gap by more than a tenth of the tolerance.
+SETTLED = 5
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -87,9 +91,11 @@ def _rate(shares: Column, steps: list[list[float]], ahead: bool = False) -> Colu
 def fit_rates(members: DataFrame, targets: tuple[float, ...]) -> DataFrame:
     """Add ``rate`` to ``members (tokens, shares)``.
 
-    Minimises the squared gaps between expected and target tokens of the domains, each divided
-    by its target, by accelerated projected gradient steps. ``targets`` are shares of the present
-    number of tokens. ``members`` is read once for each step; without any tokens all rates are 1.
+    Minimises the squared gaps between expected and target tokens of the domains by accelerated
+    projected gradient steps. The gaps are weighted by the inverse of the domains' overlap, so
+    that a step reaches the targets at once unless rates are cut off at zero. ``targets`` are
+    shares of the present number of tokens. Steps end when all targets are met, or with a warning
+    when no step comes nearer. Each reads ``members`` once; without any tokens all rates are 1.
     """
     k = len(targets)
     part = lambda i: F.get("shares", F.lit(i))
@@ -102,15 +108,19 @@ def fit_rates(members: DataFrame, targets: tuple[float, ...]) -> DataFrame:
     gram = np.zeros((k, k))
     gram[np.tril_indices(k)] = found
     gram = gram + np.tril(gram, -1).T
-    size = 1 / np.linalg.eigvalsh(gram / np.sqrt(np.outer(scale, scale)))[-1]
+    weights = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
     steps: list[list[float]] = []
-    while len(steps) < STEPS:
+    gaps: list[np.ndarray] = []
+    while True:
         point = members.withColumn("point", _rate(F.col("shares"), steps, ahead=True))
         now = point.agg(*(F.sum(F.col("tokens") * F.col("point") * part(i)) for i in range(k))).first()
-        gap = (np.array(now, float) - goal) / scale
-        if np.abs(gap).max() <= TOLERANCE:
+        gaps.append((np.array(now, float) - goal) / scale)
+        if np.abs(gaps[-1]).max() <= TOLERANCE:
+            break
+        if len(gaps) > SETTLED and np.ptp(gaps[-SETTLED - 1 :], axis=0).max() <= TOLERANCE / 10:
+            warnings.warn(f"targets can't be met; expected tokens differ by these parts of them: {gaps[-1].round(3).tolist()}")
             break
-        steps.append((size * gap).tolist())
+        steps.append((weights @ (gaps[-1] * scale)).tolist())
     return members.withColumn("rate", _rate(F.col("shares"), steps))
 
 
