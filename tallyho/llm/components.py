@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.llm.common import stored
+from tallyho.llm.common import discard, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def components(edges: DataFrame) -> DataFrame:
     map-side minimum and joined back, so no task gathers their neighbours.
     """
     edges = _oriented(edges)
-    before = None
+    before, used = None, []
     while True:
         edges = stored(edges, "links")
+        discard(*used)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
@@ -29,6 +30,7 @@ def components(edges: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         least = stored(least, "least")  # Spark splits a hub's rows in a join only between plain inputs
+        used = [edges, least]
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         larger = _oriented(larger)
         least = larger.groupBy("a").agg(F.min("b").alias("m"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyho.llm.common import stored
+from tallyho.llm.common import discard, stored
 from tallyho.sources.tables import read_table
 
 NEAREST = 20
@@ -30,8 +30,13 @@ DESCENTS = 3
 # The first links come from this many groupings into groups of about GROUP vectors.
 GROUPINGS = 8
 GROUP = 1500
-# Nearest nodes that a search keeps and whose links it follows.
+# Nearest nodes that a search keeps and whose links it follows, for up to BEAM_NODES nodes; it
+# grows with the square root of their number beyond that.
 BEAM = 110
+BEAM_NODES = 50_000
+# Nodes all over the table from which every search starts besides its own node, so that it leaves
+# a cluster without links to the rest.
+ENTRIES = 64
 QUERY_EVERY = 20
 
 
@@ -142,7 +147,9 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     packed = stored(nodes.select("node", _packed(F.col("vector")).alias("packed")), "packed-vectors")
     graph = stored(_first_links(packed, packed.count()), "graph")
     for _ in range(DESCENTS):
-        graph = stored(_descend(graph, packed), "graph")
+        before, graph = graph, stored(_descend(graph, packed), "graph")
+        discard(before)
+    discard(packed)
     return graph
 
 
@@ -155,26 +162,33 @@ def _scores(a: str, b: str) -> Column:
     return inner(a, b)
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, k: int = NEAREST) -> DataFrame:
     """``query, best`` for every row of ``queries (query, vector, start)``.
 
-    From node ``start``, each round follows the links of the :data:`BEAM` nearest nodes found so
-    far and ends when all have been followed. ``best`` holds those nodes as ``(score, node)``.
+    From node ``start`` and some nodes all over the table, each round follows the links of the
+    nearest nodes found so far and ends when all have been followed. ``best`` holds those nodes
+    as ``(score, node)``: at least ``k`` besides the query's own, if there are as many.
     """
     asked = queries.select("query", "vector")
-    wanted = queries.select("query", F.col("start").alias("node"))
-    pools = None
+    beam = max(math.ceil(BEAM * max(1.0, nodes.count() / BEAM_NODES) ** 0.5), k + 1)
+    spread = nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(max(ENTRIES, k + 1)).collect()
+    starts = F.array_union(F.array("start"), F.array(*(F.lit(r.node) for r in spread)).cast("array<long>"))
+    wanted = queries.select("query", F.explode(starts).alias("node"))
+    pools = last = None
     while True:
         pairs = wanted.join(nodes.select("node", F.col("vector").alias("other")), "node").join(asked, "query")
         scored = pairs.select("query", F.struct(_scores("vector", "other").alias("score"), "node", F.lit(False).alias("followed")).alias("found"))
-        new = scored.groupBy("query").agg(F.slice(F.sort_array(F.collect_list("found"), False), 1, BEAM).alias("new"))
+        new = scored.groupBy("query").agg(F.slice(F.sort_array(F.collect_list("found"), False), 1, beam).alias("new"))
         if pools is None:
             pools = new.withColumnRenamed("new", "best")
         else:
             followed = F.transform("best", lambda x: x.withField("followed", F.lit(True)))
             both = F.concat(followed, F.coalesce("new", F.array().cast(new.schema["new"].dataType)))
-            pools = pools.join(new, "query", "left").select("query", F.slice(F.sort_array(both, False), 1, BEAM).alias("best"))
+            pools = pools.join(new, "query", "left").select("query", F.slice(F.sort_array(both, False), 1, beam).alias("best"))
         pools = stored(pools, "search")
+        if last:
+            discard(last)
+        last = pools
         open_nodes = pools.select("query", F.explode("best").alias("b")).filter("NOT b.followed").select("query", F.col("b.node").alias("node"))
         if open_nodes.isEmpty():
             return pools.select("query", F.transform("best", lambda x: F.struct(x["score"].alias("score"), x["node"].alias("node"))).alias("best"))
@@ -194,7 +208,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, id_col: str
     graph = neighbour_graph(nodes)
     named = rows.join(nodes, "vector").select("id", "node", "asks").distinct()
     asked = named.filter("asks").select("node").distinct().join(nodes, "node").select(F.col("node").alias("query"), "vector", F.col("node").alias("start"))
-    found = search(asked, nodes, graph).select(F.col("query").alias("start"), F.explode("best").alias("b")).select("start", "b.*")
+    found = search(asked, nodes, graph, k).select(F.col("query").alias("start"), F.explode("best").alias("b")).select("start", "b.*")
     # Of many equal vectors, no query returns more than the first k besides itself.
     order = Window.partitionBy("node").orderBy("id")
     members = named.select("node", "id").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1).drop("n")

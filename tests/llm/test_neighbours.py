@@ -34,3 +34,16 @@ def test_few_vectors(spark):
     assert [tuple(r) for r in neighbours.nearest(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0.5)]
     assert neighbours.nearest(df.filter("vec_id = 0"), F.lit(True)).isEmpty()
     assert neighbours.nearest(df.filter("false"), F.lit(True)).isEmpty()
+
+
+def test_isolated_cluster_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(5)
+    x = np.abs(rng.standard_normal((2500, 16)))
+    x[:6] *= -1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    out = neighbours.nearest(df, F.col("vec_id") < 6).toPandas()
+    exact = x[:6] @ x.T
+    for q in range(6):
+        exact[q, q] = -np.inf
+        found = out[out.query_id == q].vec_id
+        assert len(found) == 20 and len(set(found) & set(np.argsort(-exact[q])[:20])) >= 18

@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
@@ -98,6 +99,16 @@ def test_columns_with_the_names_used_inside(spark):
     assert [r.first_docs for r in passages.without_repeats(df).collect()] == [None, None]
 
 
+def test_a_very_frequent_line_stays_in_its_first_document(spark):
+    rows = [(i, f"in every document\nonly in number {i}\nshared by two: {i // 2}") for i in range(1, 601)] + [(None, "in every document")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [tuple(r)[2] for r in lines._frequent(lines.stored(lines.line_hashes(df), "lines")).collect()] == [1]
+    for r in lines.drop_repeated_lines(df).collect():
+        i = r.doc_id
+        left = [] if i is None else [f"only in number {i}"] + [f"shared by two: {i // 2}"] * (i % 2 == 0 or i == 1)
+        assert r.text == "\n".join((["in every document"] if i == 1 else []) + left)
+
+
 def test_line_bitmap_of_a_long_text(spark):
     text = "\n".join(f"line number {i}" for i in range(1000))
     rows = [(1, "line number 130\nline number 999"), (2, text), (None, "line number 130")]
@@ -286,6 +297,22 @@ def test_mixing_meets_the_targets(spark):
     assert nothing.filter("shares[0] <> shares[1]").isEmpty()
 
 
+def test_mixing_reports_targets_out_of_reach(spark):
+    shares = spark.createDataFrame([(10, [0.9, 0.1]), (30, [0.8, 0.2])], "tokens long, shares array<double>")
+    with pytest.warns(UserWarning, match="can't be met"):
+        rates = mixing.fit_rates(shares, (0.1, 0.9)).toPandas().rate
+    assert (rates >= 0).all() and rates.sum() > 0
+
+
+def test_mixing_goes_on_until_rare_domains_meet_their_target(spark):
+    rng = np.random.default_rng(3)
+    rare = rng.beta(0.05, 5, 2000)
+    shares = [(int(n), [float(1 - p), float(p)]) for n, p in zip(rng.integers(1, 3000, 2000), rare)]
+    out = mixing.fit_rates(spark.createDataFrame(shares, "tokens long, shares array<double>"), (0.6, 0.4)).toPandas()
+    got = (out.tokens * out.rate * out.shares.str[1]).sum() / out.tokens.sum()
+    assert abs(got - 0.4) <= 0.4 * 1.5 * mixing.TOLERANCE
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     ids = none.select("doc_id")
