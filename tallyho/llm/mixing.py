@@ -33,8 +33,9 @@ LABELLED_ROWS = 10_000
 # Largest gap between a domain's expected and target tokens, as a part of its target.
 TOLERANCE = 0.01
 # Targets that no rates can meet are met as closely as possible: steps also end once the last
-# SETTLED of them have changed no domain's gap by more than a tenth of the tolerance.
+# SETTLED of them have moved no domain by more than MOVED of all tokens.
 SETTLED = 5
+MOVED = 1e-4
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def fit_rates(members: DataFrame, targets: tuple[float, ...]) -> DataFrame:
         gaps.append((np.array(now, float) - goal) / scale)
         if np.abs(gaps[-1]).max() <= TOLERANCE:
             break
-        if len(gaps) > SETTLED and np.ptp(gaps[-SETTLED - 1 :], axis=0).max() <= TOLERANCE / 10:
+        if len(gaps) > SETTLED and (np.ptp(gaps[-SETTLED - 1 :], axis=0) * scale).max() <= MOVED * total:
             warnings.warn(f"targets can't be met; expected tokens differ by these parts of them: {gaps[-1].round(3).tolist()}")
             break
         steps.append((weights @ (gaps[-1] * scale)).tolist())

@@ -308,9 +308,9 @@ def test_mixing_goes_on_until_rare_domains_meet_their_target(spark):
     rng = np.random.default_rng(3)
     rare = rng.beta(0.05, 5, 2000)
     shares = [(int(n), [float(1 - p), float(p)]) for n, p in zip(rng.integers(1, 3000, 2000), rare)]
-    out = mixing.fit_rates(spark.createDataFrame(shares, "tokens long, shares array<double>"), (0.6, 0.4)).toPandas()
+    out = mixing.fit_rates(spark.createDataFrame(shares, "tokens long, shares array<double>"), (0.8, 0.2)).toPandas()
     got = (out.tokens * out.rate * out.shares.str[1]).sum() / out.tokens.sum()
-    assert abs(got - 0.4) <= 0.4 * 1.5 * mixing.TOLERANCE
+    assert abs(got - 0.2) <= 0.2 * 1.5 * mixing.TOLERANCE
 
 
 def test_empty_tables(spark, docs):
