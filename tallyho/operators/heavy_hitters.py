@@ -7,8 +7,8 @@ Summaries", 2012), which keeps the same bound for the union.
 
 Each task summarises its own tokens batch by batch with at most ``k`` counters, so memory
 per task is bounded by ``k`` plus one Arrow batch, whatever the number of distinct tokens.
-The task summaries (``k`` rows each) are then added up by a grouped sum, whose error is at
-most the sum of the task errors, i.e. ``N / (k + 1)`` again.
+The task summaries then merge as a tree in which every node keeps ``k`` counters, so the error of
+the whole is at most ``N / (k + 1)`` again.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ SUMMARY_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructFi
 # which lies between the lowest estimate of an item at 0.001 N and 0.0005 N.
 DEFAULT_COUNTERS = 10_000
 DEFAULT_REPORT_FRACTION = 0.0007
+# Summaries that one task merges.
+FAN_IN = 16
 
 
 def reduce_counters(counters: pd.Series, k: int) -> pd.Series:
@@ -53,10 +55,33 @@ def summarize_batches(batches: Iterator[pd.DataFrame], k: int, column: str = "to
     yield pd.concat([out, pd.DataFrame({"word": [None], "count": [seen]})], ignore_index=True)
 
 
+def _merge_batches(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """One summary of at most ``k`` counters from any rows of several."""
+    counters, seen = pd.Series(dtype="int64"), 0
+    for pdf in batches:
+        total = pdf["word"].isna()
+        seen += int(pdf.loc[total, "count"].sum())
+        counters = reduce_counters(counters.add(pdf[~total].groupby("word")["count"].sum(), fill_value=0).astype("int64"), k)
+    yield pd.DataFrame({"word": [*counters.index, None], "count": [*counters.values, seen]})
+
+
+def merge_all(summaries: DataFrame, k: int = DEFAULT_COUNTERS, tasks: int = 1) -> DataFrame:
+    """One summary of at most ``k + 1`` rows from the rows of any number of summaries.
+
+    They merge as a tree whose first level has ``tasks`` tasks and each next one
+    :data:`FAN_IN` times fewer, so no later task reads more than ``FAN_IN * (k + 1)`` rows.
+    """
+    while True:
+        summaries = summaries.repartition(tasks, "word").mapInPandas(lambda it: _merge_batches(it, k), SUMMARY_SCHEMA)
+        if tasks == 1:
+            return summaries
+        tasks = -(-tasks // FAN_IN)
+
+
 def summarize(tokens: DataFrame, k: int = DEFAULT_COUNTERS, column: str = "token") -> DataFrame:
     """Merged summary of all tokens: ``word, count`` (estimates) plus the NULL-word total."""
     per_task = tokens.select(column).mapInPandas(lambda it: summarize_batches(it, k, column), SUMMARY_SCHEMA)
-    return per_task.groupBy("word").agg(F.sum("count").alias("count"))
+    return merge_all(per_task, k, int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def frequent(summary: DataFrame, fraction: float = DEFAULT_REPORT_FRACTION) -> DataFrame:
@@ -74,28 +99,3 @@ def frequent(summary: DataFrame, fraction: float = DEFAULT_REPORT_FRACTION) -> D
     return summary.filter(F.col("word").isNotNull() & (F.col("count") >= F.lit(fraction) * total)).select(
         "word", F.col("count").alias("total")
     )
-
-
-def merge_summaries(a: DataFrame, b: DataFrame, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Add two summaries and cut them back to about ``k`` counters (totals are added).
-
-    Subtracting any value ``c`` from all counters keeps the error bound as long as at least
-    ``k + 1`` counters are ``>= c`` (each subtraction then removes at least ``c * (k + 1)``
-    of the stream's mass). The cut is therefore a distributed ``percentile_approx`` guess at
-    the (k+1)-th largest counter, lowered until an exact distributed count confirms it; no
-    task or driver sees more than a few rows. The cut takes a few passes over the merged
-    summary, so callers should persist inputs that are costly to recompute.
-    """
-    merged = a.unionByName(b).groupBy("word").agg(F.sum("count").alias("count"))
-    items = merged.filter(F.col("word").isNotNull())
-    n_items = items.count()
-    if n_items <= k:
-        return merged
-    rank = 1.0 - (k + 1) / n_items
-    cut = items.select(F.percentile_approx("count", rank, 10_000)).first()[0] or 0
-    while cut > 0 and items.filter(F.col("count") >= cut).count() < k + 1:
-        cut //= 2
-    if cut <= 0:
-        return merged
-    kept = items.select("word", (F.col("count") - F.lit(cut)).alias("count")).filter(F.col("count") > 0)
-    return kept.unionByName(merged.filter(F.col("word").isNull()))

@@ -68,17 +68,17 @@ def word_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def initial_counts_updates(spark: SparkSession, folder: str) -> DataFrame:
     """One running total per token: ``(initial, 1) … (initial, n)`` for each initial."""
-    output, checkpoint, state = _folders(spark, "initial-counts-updates")
+    output, checkpoint, _ = _folders(spark, "initial-counts-updates")
     initials = text_ops.with_initial(_tokens_stream(spark, folder))
-    running.run_to_end(lambda: running.start_per_record_updates(initials, "initial", output, checkpoint, state))
+    running.run_to_end(lambda: running.start_per_record_updates(initials, "initial", output, checkpoint))
     return ssinks.read_tuple_lines(spark, output, "initial", "total").select("initial", "total")
 
 
 def word_counts_updates(spark: SparkSession, folder: str) -> DataFrame:
     """One running total per token occurrence: ``(word, 1) … (word, n)`` for each word."""
-    output, checkpoint, state = _folders(spark, "word-counts-updates")
+    output, checkpoint, _ = _folders(spark, "word-counts-updates")
     words = _tokens_stream(spark, folder).withColumnRenamed("token", "word")
-    running.run_to_end(lambda: running.start_per_record_updates(words, "word", output, checkpoint, state))
+    running.run_to_end(lambda: running.start_per_record_updates(words, "word", output, checkpoint))
     return ssinks.read_tuple_lines(spark, output, "word", "total").select("word", "total")
 
 

@@ -9,7 +9,6 @@ a replayed batch recomputes the same summary from the same predecessor.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,12 +21,10 @@ class FrequentBatch:
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        current = hh.summarize(df, self.k, self.column).persist(StorageLevel.MEMORY_AND_DISK)
-        merged = current
+        merged = hh.summarize(df, self.k, self.column)
         if batch_id > 0:
-            merged = hh.merge_summaries(spark.read.parquet(f"{self.state}/batch={batch_id - 1}"), current, self.k)
+            merged = hh.merge_all(merged.unionByName(spark.read.parquet(f"{self.state}/batch={batch_id - 1}")), self.k)
         merged.write.mode("overwrite").parquet(f"{self.state}/batch={batch_id}")
-        current.unpersist()
 
 
 def start_frequent_words(tokens: DataFrame, state: str, checkpoint: str, k: int = hh.DEFAULT_COUNTERS, processing_time: str | None = None) -> StreamingQuery:

@@ -5,24 +5,30 @@ Two forms are offered:
 * per micro-batch (:func:`start_running_totals`): Spark's streaming aggregation keeps one
   total per key in the state store and, in ``update`` mode, emits the new total of every
   key a batch changed. Partial aggregation happens before the state shuffle.
-* per record (:class:`PerRecordUpdates`): for a key that had total ``t`` and gets ``m`` new
-  records, the rows ``t+1 … t+m`` are emitted, one per record. The totals live in a table
-  rewritten once per batch (``state/batch=<id>``); the rows are generated in chunks spread
-  over all tasks, so a key holding a third of all records does not land in one task.
+* per record (:func:`start_per_record_updates`): for a key that had total ``t`` and gets ``m``
+  new records, the rows ``t+1 … t+m`` are emitted, one per record. The state store holds one
+  total per key, so a batch writes only the totals that it changes. Records are counted where
+  they are read, before they meet by key, and the rows are generated in chunks spread over all
+  tasks; a key holding a third of all records fills no task in either step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
-from pyspark import StorageLevel
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyho.sources import sinks
 from tallyho.streaming import sinks as ssinks
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 UPDATE_CHUNK = 100_000  # running totals emitted by one generator row
 
 
@@ -54,49 +60,29 @@ def start_running_totals(
     return _trigger(writer, processing_time).start()
 
 
-class PerRecordUpdates:
-    """``foreachBatch`` function emitting one running total per record of each key.
+def _count_where_read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        yield pdf.value_counts(dropna=False).rename("n").reset_index()
 
-    ``state`` holds one totals table per batch; batch ``b`` reads ``batch=b-1`` and writes
-    ``batch=b``, so a replayed batch recomputes the same rows from the same start. The
-    updates go to ``bucket=<hour>/batch=<id>`` with overwrite, so a replay replaces them.
-    """
 
-    def __init__(self, key: str, output: str, state: str, chunk: int = UPDATE_CHUNK):
-        self.key, self.output, self.state, self.chunk = key, output, state, chunk
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        key = self.key
-        counts = df.groupBy(key, sinks.BUCKET_COLUMN).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-        if batch_id == 0:
-            start = counts.withColumn("base", F.lit(0).cast("bigint"))
-            merged = counts.groupBy(key).agg(F.sum("n").alias("total"))
-        else:
-            prev = spark.read.parquet(f"{self.state}/batch={batch_id - 1}")
-            start = counts.join(prev, key, "left").select(key, sinks.BUCKET_COLUMN, "n", F.coalesce("total", F.lit(0)).alias("base"))
-            merged = prev.join(counts.select(key, "n"), key, "full_outer").select(
-                key, (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total")
-            )
-        c = self.chunk
-        chunks = start.select(
-            key, sinks.BUCKET_COLUMN, "n", "base", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / c).cast("bigint"))).alias("c")
-        )
-        spread = chunks.repartition(spark.sparkContext.defaultParallelism, key, "c")
-        updates = spread.select(
-            key,
-            sinks.BUCKET_COLUMN,
-            F.explode(
-                F.sequence(F.col("base") + F.col("c") * c + 1, F.col("base") + F.least((F.col("c") + 1) * c, F.col("n")))
-            ).alias("total"),
-        )
-        hours = [r[0] for r in counts.select(sinks.BUCKET_COLUMN).distinct().collect()]
-        for hour in hours:
-            lines = updates.filter(F.col(sinks.BUCKET_COLUMN) == hour) if len(hours) > 1 else updates
-            lines = lines.select(sinks.tuple_text(F.col(key), F.col("total")).alias("value"))
-            lines.write.mode("overwrite").text(f"{self.output}/{sinks.BUCKET_COLUMN}={hour}/{ssinks.BATCH_COLUMN}={batch_id}")
-        merged.write.mode("overwrite").parquet(f"{self.state}/batch={batch_id}")
-        counts.unpersist()
+def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a batch's records to the key's total; gives the total before and the records."""
+    n = sum(int(pdf["n"].sum()) for pdf in batches)
+    before = state.get[0] if state.exists else 0
+    state.update((before + n,))
+    yield pd.DataFrame({"key": [key[0]], "base": [before], "n": [n]})
+
+
+def one_by_one(changes: DataFrame, chunk: int = UPDATE_CHUNK) -> DataFrame:
+    """``total = base + 1 … base + n`` for every row of ``changes``; other columns stay.
+
+    Rows are generated in chunks of at most ``chunk`` that are spread over all tasks.
+    """
+    kept = [c for c in changes.columns if c not in ("base", "n")]
+    starts = F.sequence(F.col("base"), F.col("base") + F.col("n") - 1, F.lit(chunk).cast("bigint"))
+    chunks = changes.select(*kept, (F.col("base") + F.col("n")).alias("end"), F.explode(starts).alias("start"))
+    spread = chunks.repartition(changes.sparkSession.sparkContext.defaultParallelism)
+    return spread.select(*kept, F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + chunk, "end"))).alias("total"))
 
 
 def start_per_record_updates(
@@ -104,12 +90,23 @@ def start_per_record_updates(
     key: str,
     output: str,
     checkpoint: str,
-    state: str,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream emitting ``(key, running total)`` for every record (see module doc)."""
-    stamped = keyed.select(key).withColumn(sinks.BUCKET_COLUMN, ssinks.batch_hour())
-    writer = stamped.writeStream.foreachBatch(PerRecordUpdates(key, output, state)).option("checkpointLocation", checkpoint)
+    """Start a stream emitting ``(key, running total)`` for every record (see module doc).
+
+    A batch that runs again starts from the same totals and replaces the lines it wrote.
+    """
+    key_type = keyed.schema[key].dataType.simpleString()
+    counts = keyed.select(F.col(key).alias("key")).mapInPandas(_count_where_read, f"key {key_type}, n bigint")
+    changes = counts.groupBy("key").applyInPandasWithState(
+        _advance, f"key {key_type}, base bigint, n bigint", "total bigint", "update", GroupStateTimeout.NoTimeout
+    )
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        ssinks.write_batch_lines(one_by_one(df), batch_id, output, "key", "total")
+
+    stamped = changes.withColumn(sinks.BUCKET_COLUMN, ssinks.batch_hour())
+    writer = stamped.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time).start()
 
 
@@ -119,20 +116,16 @@ def running_count(
     output: str,
     checkpoint: str,
     per_record: bool = False,
-    state: str | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep a count per ``key`` of a stream of records (each record adds 1).
 
     ``per_record=False`` emits each key's new total once per micro-batch that changed it;
-    ``per_record=True`` emits one running total per record, ``(k,1) … (k,n)``, and needs a
-    ``state`` folder for its totals table.
+    ``per_record=True`` emits one running total per record, ``(k,1) … (k,n)``.
     """
     if not per_record:
         return start_running_totals(stream, key, output, checkpoint, processing_time=processing_time)
-    if state is None:
-        raise ValueError("per-record updates need a state folder")
-    return start_per_record_updates(stream, key, output, checkpoint, state, processing_time=processing_time)
+    return start_per_record_updates(stream, key, output, checkpoint, processing_time=processing_time)
 
 
 def run_to_end(start: Callable[[], StreamingQuery]) -> None:

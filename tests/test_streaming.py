@@ -121,22 +121,28 @@ def test_per_record_updates_are_exact_across_restart(spark, tmp_path):
     src = str(tmp_path / "src")
     write_parts(df, src, 2)
     keyed, out, ck = initials(spark, src, tmp_path, "records")
-    state = str(tmp_path / "state")
-    running.run_to_end(lambda: running.start_per_record_updates(keyed, "initial", out, ck, state))
+    running.run_to_end(lambda: running.start_per_record_updates(keyed, "initial", out, ck))
     write_parts(df.filter(F.col("part") == 2).withColumn("part", F.lit(0)), src, 1)
     keyed, _, _ = initials(spark, src, tmp_path, "records")
-    running.run_to_end(lambda: running.start_per_record_updates(keyed, "initial", out, ck, state))
+    running.run_to_end(lambda: running.start_per_record_updates(keyed, "initial", out, ck))
     got = Counter((r["initial"], r["total"]) for r in ssinks.read_tuple_lines(spark, out, "initial", "total").collect())
     assert got == Counter([("A", i) for i in range(1, 6)] + [("B", 1), ("B", 2), ("C", 1)])
 
 
-def test_per_record_chunks_split_hot_keys(spark, tmp_path):
-    updates = running.PerRecordUpdates("k", str(tmp_path / "out"), str(tmp_path / "state"), chunk=3)
-    batch = spark.createDataFrame([("x", "h")] * 10 + [("y", "h")], "k string, bucket string")
-    updates(batch, 0)
-    updates(batch, 1)
-    got = Counter((r["k"], r["total"]) for r in ssinks.read_tuple_lines(spark, str(tmp_path / "out"), "k", "total").collect())
-    assert got == Counter([("x", i) for i in range(1, 21)] + [("y", 1), ("y", 2)])
+def test_per_record_chunks_split_hot_keys(spark):
+    changes = spark.createDataFrame([("x", 0, 10), ("y", 4, 1), ("z", 7, 3)], "k string, base bigint, n bigint")
+    got = sorted((r["k"], r["total"]) for r in running.one_by_one(changes, chunk=3).collect())
+    assert got == [("x", i) for i in range(1, 11)] + [("y", 5), ("z", 8), ("z", 9), ("z", 10)]
+
+
+def test_per_record_batches_write_only_changed_totals(spark, tmp_path):
+    """A later batch adds the one total that it changes to the state store, not all of them."""
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    write_parts(text_rows(spark, [[f"{chr(i)}x" for i in range(0x4E00, 0x4E00 + 3000)], ["A"]]), src, 2)
+    keyed = text_ops.with_initial(text_ops.tokenize(stream_parquet(spark, src, max_files_per_trigger=1)))
+    running.run_to_end(lambda: running.start_per_record_updates(keyed, "initial", out, ck))
+    size = lambda version: sum(f.stat().st_size for f in (tmp_path / "ck" / "state").rglob(f"{version}.delta"))
+    assert 0 < min(size(1), size(2)) < max(size(1), size(2)) / 10
 
 
 def test_table_streams_equal_batch(spark, small):
@@ -201,7 +207,7 @@ def test_frequent_words_within_bounds(spark, small):
     for k in (10_000, 50):
         summary = hh.summarize(tokens.repartition(7), k=k)
         est = {r["word"]: r["count"] for r in summary.filter(F.col("word").isNotNull()).collect()}
-        assert all(0 <= exact[w] - c <= n / (k + 1) for w, c in est.items())
+        assert len(est) <= k and all(0 <= exact[w] - c <= n / (k + 1) for w, c in est.items())
     got = {r["word"]: r["total"] for r in streams.word_counts_approx(spark, small).collect()}
     assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(got)
     assert all(exact[w] >= 0.0005 * n and abs(got[w] - exact[w]) <= 0.0001 * n for w in got)
@@ -210,7 +216,7 @@ def test_frequent_words_within_bounds(spark, small):
 def test_merged_summaries_keep_bound(spark):
     a = spark.createDataFrame([("x", 5), ("y", 3), (None, 8)], "word string, count bigint")
     b = spark.createDataFrame([("x", 2), ("z", 4), (None, 6)], "word string, count bigint")
-    got = {r["word"]: r["count"] for r in hh.merge_summaries(a, b, k=2).collect()}
+    got = {r["word"]: r["count"] for r in hh.merge_all(a.unionByName(b), k=2).collect()}
     assert got == {"x": 4, "z": 1, None: 14}
 
 
@@ -244,6 +250,7 @@ def test_frequent_words_stream_within_bounds(spark, tmp_path):
     tokens = text_ops.tokenize(stream_parquet(spark, src, max_files_per_trigger=1))
     state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
     running.run_to_end(lambda: frequent.start_frequent_words(tokens, state, ck, k=40))
+    assert all(spark.read.parquet(f"{state}/batch={i}").count() <= 41 for i in range(3))
     exact = Counter(words)
     n = len(words)
     est = {r["word"]: r["count"] for r in frequent.latest_summary(spark, state).filter(F.col("word").isNotNull()).collect()}
