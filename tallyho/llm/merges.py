@@ -39,17 +39,21 @@ def merge(text: Sequence, priority: Callable) -> list[int]:
 
 
 class Remembered(dict):
-    """Results of a function of one word, in bounded memory."""
+    """Results of a function of one word, in bounded memory.
+
+    When half of the memory is full, the results become the older half, from which words used
+    again come back; what is left there goes when the next half is full.
+    """
 
     def __init__(self, compute: Callable, limit: int = REMEMBERED_BYTES):
         super().__init__()
-        self.compute, self.limit, self.held = compute, limit, 0
+        self.compute, self.limit, self.held, self.older = compute, limit, 0, {}
 
     def __missing__(self, word):
-        out = self.compute(word)
+        out = self.older.pop(word) if word in self.older else self.compute(word)
         self.held += getsizeof(word) + getsizeof(out) + 100
-        if self.held > self.limit:
+        if 2 * self.held > self.limit:
+            self.older, self.held = dict(self), 0
             self.clear()
-            self.held = 0
         self[word] = out
         return out
