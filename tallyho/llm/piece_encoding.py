@@ -24,7 +24,7 @@ from tallyho.llm.piece_counts import MODEL_FILE, SPACE, Pieces
 
 ID_BYTES = 4
 # Memory for the ids of words that a Python worker remembers.
-WORD_BYTES = 1 << 27
+WORD_BYTES = 5 << 25
 
 
 class PieceEncoder(Pieces):
