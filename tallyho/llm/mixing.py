@@ -36,6 +36,9 @@ TOLERANCE = 0.01
 # SETTLED of them have moved no domain by more than MOVED of all tokens.
 SETTLED = 5
 MOVED = 1e-4
+# A domain is only a trace where its tokens lie in documents that belong to it by less than this on
+# average. Raising it would repeat a few of them without end and spoil the shares of the others.
+TRACE = 0.02
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:
@@ -96,7 +99,8 @@ def fit_rates(members: DataFrame, targets: tuple[float, ...]) -> DataFrame:
     projected gradient steps. The gaps are weighted by the inverse of the domains' overlap, so
     that a step reaches the targets at once unless rates are cut off at zero. ``targets`` are
     shares of the present number of tokens. Steps end when all targets are met, or with a warning
-    when no step comes nearer. Each reads ``members`` once; without any tokens all rates are 1.
+    when no step comes nearer. The target of a domain found only as a trace (:data:`TRACE`) is left
+    out, also with a warning. Each step reads ``members`` once; without any tokens all rates are 1.
     """
     k = len(targets)
     part = lambda i: F.get("shares", F.lit(i))
@@ -109,19 +113,22 @@ def fit_rates(members: DataFrame, targets: tuple[float, ...]) -> DataFrame:
     gram = np.zeros((k, k))
     gram[np.tril_indices(k)] = found
     gram = gram + np.tril(gram, -1).T
-    weights = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
+    aimed = np.flatnonzero(gram.diagonal() >= TRACE * gram.sum(1))
+    weights = np.zeros((k, k))
+    weights[np.ix_(aimed, aimed)] = np.linalg.pinv(gram[np.ix_(aimed, aimed)], rcond=1e-9, hermitian=True)
     steps: list[list[float]] = []
     gaps: list[np.ndarray] = []
     while True:
         point = members.withColumn("point", _rate(F.col("shares"), steps, ahead=True))
         now = point.agg(*(F.sum(F.col("tokens") * F.col("point") * part(i)) for i in range(k))).first()
         gaps.append((np.array(now, float) - goal) / scale)
-        if np.abs(gaps[-1]).max() <= TOLERANCE:
-            break
-        if len(gaps) > SETTLED and (np.ptp(gaps[-SETTLED - 1 :], axis=0) * scale).max() <= MOVED * total:
-            warnings.warn(f"targets can't be met; expected tokens differ by these parts of them: {gaps[-1].round(3).tolist()}")
+        met = np.abs(gaps[-1]) <= TOLERANCE
+        settled = len(gaps) > SETTLED and (np.ptp(gaps[-SETTLED - 1 :], axis=0) * scale).max() <= MOVED * total
+        if met[aimed].all() or settled:
             break
         steps.append((weights @ (gaps[-1] * scale)).tolist())
+    if not met.all():
+        warnings.warn(f"targets can't be met; expected tokens differ by these parts of them: {gaps[-1].round(3).tolist()}")
     return members.withColumn("rate", _rate(F.col("shares"), steps))
 
 

@@ -313,6 +313,17 @@ def test_mixing_goes_on_until_rare_domains_meet_their_target(spark):
     assert abs(got - 0.2) <= 0.2 * 1.5 * mixing.TOLERANCE
 
 
+def test_mixing_leaves_out_domains_found_only_as_traces(spark):
+    rng = np.random.default_rng(5)
+    rude = np.where(rng.random(2000) < 0.1, 0.95, 0.02)
+    trace = rng.beta(0.05, 50, 2000) * (1 - rude)
+    shares = [(int(n), [float(t), float(1 - t - r), float(r)]) for n, t, r in zip(rng.integers(1, 3000, 2000), trace, rude)]
+    with pytest.warns(UserWarning, match="can't be met"):
+        out = mixing.fit_rates(spark.createDataFrame(shares, "tokens long, shares array<double>"), (0.1, 0.84, 0.06)).toPandas()
+    got = [(out.tokens * out.rate * out.shares.str[i]).sum() / out.tokens.sum() for i in (1, 2)]
+    assert got == pytest.approx([0.84, 0.06], rel=2 * mixing.TOLERANCE) and out.rate.max() < 3
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     ids = none.select("doc_id")
