@@ -156,7 +156,9 @@ def repaired_frames(scanlines: DataFrame, requests: DataFrame) -> DataFrame:
     """
     received = chosen_rows(scanlines, requests)
     grid = raster.image_rows(requests)
-    missing = grid.join(received.select("work_id", "y"), ["work_id", "y"], "left_anti")
+    # Spread anew: after the join, adaptive execution would merge these tiny rows into one task.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    missing = grid.join(received.select("work_id", "y"), ["work_id", "y"], "left_anti").repartition(tasks)
     computed = raster.render_image_rows(missing).select("work_id", "y", "pixels", F.lit(1).alias("computed"))
     rows = received.withColumn("computed", F.lit(0)).unionByName(computed)
     frames = rows.groupBy("work_id").agg(

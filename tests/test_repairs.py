@@ -59,6 +59,21 @@ def test_missing_rows_are_computed_and_received_ones_kept(spark):
     assert (out[2].pixels, out[2].computed_rows) == (right_row(0) + right_row(1) + right_row(2), 3)
 
 
+def test_missing_rows_are_computed_in_many_tasks(spark, monkeypatch):
+    requests = spark.createDataFrame([(i, 5, 40, 20, 1.0, 0.0, 0.0) for i in range(5)], REQUESTS)
+    scanlines = spark.createDataFrame([(0, 0, right_row(0), at(5), "a")], SCANLINES)
+    tasks = []
+    render = raster.render_image_rows
+
+    def spied(rows):
+        tasks.append(rows.select(F.spark_partition_id().alias("task")).distinct().count())
+        return render(rows)
+
+    monkeypatch.setattr(raster, "render_image_rows", spied)
+    frames.repaired_frames(scanlines, requests)
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_tallies_add_up_to_the_pixels(spark):
     _, requests, _, _ = received(spark)
     tallies = raster.render_tallies(requests).filter("work_id = 1").groupBy("iterations").agg(F.sum("pixels").alias("n")).collect()
