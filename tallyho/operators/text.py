@@ -45,12 +45,13 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "total") -> DataFra
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def latest_delivery(lines: DataFrame, column: str = "line") -> DataFrame:
+def latest_delivery(lines: DataFrame, column: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """Keep, per ``(file_name, line_no)``, only ``column`` and ``line_id`` of the latest delivery.
 
     Ties on ``arrived_at`` go to the largest ``line_id``. Done with ``max_by`` over a group
     rather than a window, so rows are combined map-side and a large file is not sorted in
-    one task.
+    one task. ``keep`` names columns that follow from file and line number; lines already
+    partitioned by them need no further exchange.
     """
     best = F.max_by(F.struct(column, "line_id"), F.struct("arrived_at", "line_id"))
-    return lines.groupBy("file_name", "line_no").agg(best.alias("b")).select("file_name", "line_no", "b.*")
+    return lines.groupBy("file_name", "line_no", *keep).agg(best.alias("b")).select("file_name", "line_no", *keep, "b.*")

@@ -18,16 +18,30 @@ from tallyho.session import scratch_folder
 from tallyho.sources import tables
 
 GENERATIONS = 5
+# Lines of a text file whose names are counted together.
+BLOCK_LINES = 4096
 DECADES = (C.LAST_YEAR - C.FIRST_YEAR) // 10 + 1
 
 
+def _summed(df: DataFrame, key: str, values: str) -> DataFrame:
+    """``key`` and its array ``values``: the sums, year by year, of the arrays in ``values``.
+
+    One row for each key leaves a task, not one for each key and year.
+    """
+    return df.groupBy(key).agg(F.array(*(F.sum(F.get(values, F.lit(i))) for i in range(C.N_YEARS))).alias(values))
+
+
+def yearly_births(lines: DataFrame) -> DataFrame:
+    """``name, births`` (an array with one sum for each year) over all data lines; names as stored."""
+    fields = wide.with_fields(wide.data_lines(lines))
+    count = lambda cell: F.when(F.trim(cell).rlike(r"^[0-9]+\z"), F.trim(cell).try_cast("bigint"))
+    return _summed(fields.select("name", F.transform(C.year_cells(F.col("fields")), count).alias("births")), "name", "births")
+
+
 def births(lines: DataFrame) -> DataFrame:
     """``name, year, births`` summed over all data lines, where positive; names as stored."""
-    fields = wide.with_fields(wide.data_lines(lines))
-    cells = fields.select("name", F.posexplode(C.year_cells(F.col("fields"))).alias("at", "cell"))
-    count = F.when(F.trim("cell").rlike(r"^[0-9]+\z"), F.trim("cell").try_cast("bigint"))
-    counted = cells.select("name", (F.col("at") + C.FIRST_YEAR).cast("int").alias("year"), count.alias("births")).filter("births > 0")
-    return counted.groupBy("name", "year").agg(F.sum("births").alias("births"))
+    cells = yearly_births(lines).select("name", F.posexplode("births").alias("at", "births"))
+    return cells.filter("births > 0").select("name", (F.col("at") + C.FIRST_YEAR).cast("int").alias("year"), "births")
 
 
 # ------------------------------------------------------------------------- generations
@@ -72,27 +86,32 @@ def name_generations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def birth_year_shares(lines: DataFrame) -> DataFrame:
-    """``name, years``: for each name the ``(year, share)`` of its bearers born in that year.
+    """``name, shares``: for each name with births, the share of its bearers born in each year.
 
     Names are trimmed, upper-cased and in Unicode NFC.
     """
-    known = births(lines).select(folded(F.trim("name")).alias("name"), "year", "births")
-    known = known.groupBy("name", "year").agg(F.sum("births").alias("births"))
-    listed = known.groupBy("name").agg(F.sum("births").alias("total"), F.collect_list(F.struct("year", "births")).alias("years"))
-    share = lambda y: F.struct(y["year"].alias("year"), (y["births"] / F.col("total")).alias("share"))
-    return listed.select("name", F.transform("years", share).alias("years"))
+    known = _summed(yearly_births(lines).select(folded(F.trim("name")).alias("name"), "births"), "name", "births")
+    total = F.aggregate("births", F.lit(0).cast("long"), lambda total, n: total + F.coalesce(n, F.lit(0)))
+    listed = known.select("name", "births", total.alias("total")).filter("total > 0")
+    return listed.select("name", F.transform("births", lambda n: n / F.col("total")).alias("shares"))
 
 
 def birth_years_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """``file_name, year, people``: people expected to be born in each year, for each text file.
 
-    Every token that is a known name is one person. Tokens are counted for each file before
-    they meet the names, so a name in every line of a file costs one row.
+    Every token that is a known name is one person. Lines are folded before they are split, which
+    changes no token's bounds, so that only names are counted. A file's lines stay together in
+    blocks of :data:`BLOCK_LINES`, so that each block adds one row of sums by year.
     """
-    tokens = ops.tokenize(ops.latest_delivery(texts), keep=("file_name",))
-    counted = ops.count_by(tokens, ["file_name", "token"], "n").select("file_name", folded(F.col("token")).alias("name"), "n")
-    born = counted.join(birth_year_shares(lines), "name").select("file_name", "n", F.inline("years"))
-    return born.groupBy("file_name", "year").agg(F.sum(F.col("n") * F.col("share")).alias("people"))
+    shares = _stored(birth_year_shares(lines), "birth-years")
+    # Folding comes first: Spark forgets how rows are partitioned where they pass through Python.
+    blocks = texts.withColumns({"line": folded(F.col("line")), "block": F.floor(F.col("line_no") / BLOCK_LINES)})
+    latest = ops.latest_delivery(blocks.repartition("file_name", "block"), keep=("block",))
+    tokens = ops.tokenize(latest, keep=("file_name", "block")).withColumnRenamed("token", "name")
+    counted = ops.count_by(tokens.join(F.broadcast(shares.select("name")), "name", "left_semi"), ["file_name", "block", "name"], "n")
+    born = counted.join(shares, "name").select("file_name", F.transform("shares", lambda share: F.col("n") * share).alias("people"))
+    years = _summed(born, "file_name", "people").select("file_name", F.posexplode("people").alias("at", "people"))
+    return years.filter("people > 0").select("file_name", (F.col("at") + C.FIRST_YEAR).cast("int").alias("year"), "people")
 
 
 def file_birth_years(spark: SparkSession, folder: str) -> DataFrame:

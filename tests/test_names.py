@@ -64,6 +64,15 @@ def test_birth_years(spark):
     assert got == {("a.txt", 1950, 0.75), ("a.txt", 1960, 1.25), ("a.txt", 2000, 1.0)}
 
 
+def test_birth_years_shuffle_no_single_years(spark):
+    day = dt.datetime(2024, 11, 1)
+    df = spark.createDataFrame([(1, "a.txt", 1, day, "jan")], "line_id bigint, file_name string, line_no int, arrived_at timestamp, line string")
+    out = names.birth_years_of(df, count_lines(spark, [("JAN", {1950: 3, 1960: 1})]))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Texts move once, and the sums of each file once.
+    assert plan.count("Exchange hashpartitioning") == 2 and "hashpartitioning(file_name#" in plan
+
+
 @pytest.mark.parametrize("folder_name", ["small", "odd"])
 def test_birth_years_match_duckdb_sql(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
