@@ -6,7 +6,7 @@ cells add nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.functions import cells as C
@@ -23,25 +23,16 @@ BLOCK_LINES = 4096
 DECADES = (C.LAST_YEAR - C.FIRST_YEAR) // 10 + 1
 
 
-def _summed(df: DataFrame, key: str, values: str) -> DataFrame:
-    """``key`` and its array ``values``: the sums, year by year, of the arrays in ``values``.
-
-    One row for each key leaves a task, not one for each key and year.
-    """
-    return df.groupBy(key).agg(F.array(*(F.sum(F.get(values, F.lit(i))) for i in range(C.N_YEARS))).alias(values))
-
-
-def yearly_births(lines: DataFrame) -> DataFrame:
-    """``name, births`` (an array with one sum for each year) over all data lines; names as stored."""
-    fields = wide.with_fields(wide.data_lines(lines))
-    count = lambda cell: F.when(F.trim(cell).rlike(r"^[0-9]+\z"), F.trim(cell).try_cast("bigint"))
-    return _summed(fields.select("name", F.transform(C.year_cells(F.col("fields")), count).alias("births")), "name", "births")
+def _count(cell: Column) -> Column:
+    return F.when(F.trim(cell).rlike(r"^[0-9]+\z"), F.trim(cell).try_cast("bigint"))
 
 
 def births(lines: DataFrame) -> DataFrame:
     """``name, year, births`` summed over all data lines, where positive; names as stored."""
-    cells = yearly_births(lines).select("name", F.posexplode("births").alias("at", "births"))
-    return cells.filter("births > 0").select("name", (F.col("at") + C.FIRST_YEAR).cast("int").alias("year"), "births")
+    fields = wide.with_fields(wide.data_lines(lines))
+    cells = fields.select("name", F.posexplode(C.year_cells(F.col("fields"))).alias("at", "cell"))
+    counted = cells.select("name", (F.col("at") + C.FIRST_YEAR).cast("int").alias("year"), _count(F.col("cell")).alias("births")).filter("births > 0")
+    return counted.groupBy("name", "year").agg(F.sum("births").alias("births"))
 
 
 # ------------------------------------------------------------------------- generations
@@ -85,6 +76,20 @@ def name_generations(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------------- birth years
 
 
+def _summed(df: DataFrame, key: str, values: str) -> DataFrame:
+    """``key`` and its array ``values``: the sums, year by year, of the arrays in ``values``.
+
+    One row for each key leaves a task, not one for each key and year.
+    """
+    return df.groupBy(key).agg(F.array(*(F.sum(F.get(values, F.lit(i))) for i in range(C.N_YEARS))).alias(values))
+
+
+def yearly_births(lines: DataFrame) -> DataFrame:
+    """``name, births`` (an array with one sum for each year) over all data lines; names as stored."""
+    fields = wide.with_fields(wide.data_lines(lines))
+    return _summed(fields.select("name", F.transform(C.year_cells(F.col("fields")), _count).alias("births")), "name", "births")
+
+
 def birth_year_shares(lines: DataFrame) -> DataFrame:
     """``name, shares``: for each name with births, the share of its bearers born in each year.
 
