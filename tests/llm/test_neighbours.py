@@ -47,3 +47,23 @@ def test_isolated_cluster_gets_all_its_neighbours(spark):
         exact[q, q] = -np.inf
         found = out[out.query_id == q].vec_id
         assert len(found) == 20 and len(set(found) & set(np.argsort(-exact[q])[:20])) >= 18
+
+
+def test_nearest_are_exact_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 22, raising=False)
+    monkeypatch.setattr(neighbours, "BLOCK", 100, raising=False)
+    x = np.random.default_rng(11).standard_normal((4000, 48)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    out = neighbours.nearest(df, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").toPandas()
+    exact = x[::20].astype(float) @ x.astype(float).T
+    exact[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    assert (out.vec_id.to_numpy().reshape(200, 20) == np.argsort(-exact, axis=1)[:, :20]).all()
+
+
+def test_walks_find_most_by_themselves():
+    x = np.random.default_rng(3).standard_normal((4000, 32)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    places, scores = neighbours._walk(x[:100], x, neighbours._linked(x), neighbours.BEAM)
+    found = np.take_along_axis(places, np.argsort(-scores, axis=1)[:, :20], 1)
+    best = np.argsort(-(x[:100] @ x.T), axis=1)[:, :20]
+    assert np.mean([len(set(f) & set(b)) / 20 for f, b in zip(found, best)]) >= 0.9
