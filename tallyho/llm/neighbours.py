@@ -32,9 +32,10 @@ DESCENTS = 3
 # The first links come from this many divisions into groups of at most GROUP vectors.
 GROUPINGS = 8
 GROUP = 1500
-# A shard holds about this many times the square root of the number of vectors, so that neither the
-# shards nor their number grow as fast as the table.
+# A shard holds about this many times the square root of the number of vectors, up to SHARD_ROWS:
+# few shards mean few walks, and a task holds one whole shard in memory.
 SHARD = 75
+SHARD_ROWS = 50_000
 # Queries that one task takes through a shard, and how many of them walk at once.
 BLOCK = 16_000
 ABREAST = 128
@@ -113,20 +114,25 @@ def _descend(x: np.ndarray, links: np.ndarray, scores: np.ndarray, rng: np.rando
     node, column, other = _listed(near.ravel()[mixed], MEET, n, mixed // near.shape[1])
     back = np.repeat(np.arange(n, dtype=np.int32)[:, None], MEET, 1)
     back[node, column] = other
-    guests, worst = np.hstack([near, back]), scores[:, -1]
-    met = []
-    for i in range(0, n, 512):
-        g = guests[i : i + 512]
-        s = x[g] @ x[g].transpose(0, 2, 1)
-        centre, a, b = np.nonzero(s > worst[g][:, :, None])
-        a, b, s = g[centre, a], g[centre, b], s[centre, a, b]
-        met.append((a[a != b], b[a != b], s[a != b]))
-    a, b, s = (np.concatenate(c) for c in zip(*met))
-    order = np.argsort(-s)
-    node, column, b, s = _listed(a[order], 2 * LINKS, n, b[order], s[order])
-    new, new_scores = np.repeat(np.arange(n, dtype=np.int32)[:, None], 2 * LINKS, 1), np.full((n, 2 * LINKS), -np.inf, np.float32)
-    new[node, column], new_scores[node, column] = b, s
-    return _merged(np.hstack([links, new]), np.hstack([scores, new_scores]))
+    guests = np.hstack([near, back])
+    # Meetings are taken in parts, for the pairs that come of them take much memory.
+    for part in np.split(guests, range(16_384, n, 16_384)):
+        met, worst = [], scores[:, -1].copy()
+        for i in range(0, len(part), 512):
+            g = part[i : i + 512]
+            s = x[g] @ x[g].transpose(0, 2, 1)
+            centre, a, b = np.nonzero(s > worst[g][:, :, None])
+            a, b, s = g[centre, a], g[centre, b], s[centre, a, b]
+            met.append((a[a != b], b[a != b], s[a != b]))
+        a, b, s = (np.concatenate(c) for c in zip(*met))
+        order = np.argsort(-s)
+        node, column, b, s = _listed(a[order], 2 * LINKS, n, b[order], s[order])
+        new, new_scores = np.repeat(np.arange(n, dtype=np.int32)[:, None], 2 * LINKS, 1), np.full((n, 2 * LINKS), -np.inf, np.float32)
+        new[node, column], new_scores[node, column] = b, s
+        for i in range(0, n, 4096):
+            some = slice(i, i + 4096)
+            links[some], scores[some] = _merged(np.hstack([links[some], new[some]]), np.hstack([scores[some], new_scores[some]]))
+    return links, scores
 
 
 def _linked(x: np.ndarray) -> np.ndarray:
@@ -182,7 +188,8 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     ``links`` holds the places of :data:`LINKS` near nodes of the same shard, nearest first. Vectors
     must have one length.
     """
-    shards = max(1, math.ceil(nodes.count() ** 0.5 / SHARD))
+    count = nodes.count()
+    shards = max(1, math.ceil(count**0.5 / SHARD), math.ceil(count / SHARD_ROWS))
 
     def link(shard: pa.Table) -> pa.Table:
         shard = shard.take(np.random.default_rng(0).permutation(len(shard)))
@@ -293,7 +300,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, id_col: str
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks")).filter("id IS NOT NULL").filter(usable(F.col("vector")))
     nodes = stored(nodes_of(vectors, id_col, vector_col), "vectors")
     graph = stored(neighbour_graph(nodes), "graph")
-    named = stored(rows.join(nodes, "vector").select("id", "node", "asks").distinct(), "named")
+    # Rows sort much faster by a hash than by whole vectors.
+    same = F.xxhash64("vector").alias("hash")
+    named = stored(rows.select("*", same).join(nodes.select("*", same), ["hash", "vector"]).select("id", "node", "asks").distinct(), "named")
     asked = named.filter("asks").select("node").distinct().join(nodes, "node").select(F.col("node").alias("query"), "vector")
     # A query's own node is among those found.
     found = search(asked, graph, k + 1).select(F.col("query").alias("start"), F.explode("found").alias("f")).select("start", "f.*")
